@@ -1,0 +1,60 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+An event log can have one account (a monitoring client, a crawler) that owns a
+large share of all rows. A plain shuffle join on ``user_id`` sends all of that
+account's rows to one task. ``balanced_join`` finds such keys with Spark's
+single-pass frequent-items aggregate and spreads only their rows over several
+tasks; the per-key side is copied once per spread bucket for those keys only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_spread"
+
+
+def heavy_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
+    """Keys that may hold more than ``support`` of the rows of ``df``.
+
+    Uses ``DataFrame.freqItems``, a distributed one-pass count that returns every
+    key above the support (plus possibly a few false positives) and at most
+    ``1/support`` keys, so the list that reaches the driver has a fixed bound.
+    """
+    row = df.select(key).freqItems([key], support).first()
+    items = row[0] if row is not None else []
+    return sorted(v for v in (items or []) if v is not None)
+
+
+def balanced_join(
+    big: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    *,
+    buckets: int = 32,
+    support: float = 0.01,
+    hot: list | None = None,
+) -> DataFrame:
+    """Inner join of ``big`` with ``per_key`` (one row per key) on ``key``.
+
+    Rows of heavy keys in ``big`` are assigned to ``buckets`` spread buckets by a
+    hash of their whole content (deterministic, so a retried task sees the same
+    split); the matching ``per_key`` row is repeated for each bucket. Other keys
+    join as usual with bucket 0.
+    """
+    hot = heavy_keys(big, key, support) if hot is None else hot
+    if not hot:
+        return big.join(per_key, key, "inner")
+    is_hot = F.col(key).isin(hot)
+    spread_big = big.withColumn(
+        SALT,
+        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0)),
+    )
+    spread_keys = per_key.withColumn(
+        SALT,
+        F.explode(
+            F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    )
+    return spread_big.join(spread_keys, [key, SALT], "inner").drop(SALT)
