@@ -62,3 +62,13 @@ def normalized_name(name: str | Column = "event_name") -> Column:
     """Event name with leading and trailing Unicode white space removed and
     lower-cased; used to spot misspelt step names."""
     return F.lower(F.regexp_replace(col(name), r"(?U)^\s+|\s+$", ""))
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive Python datetime (no session time
+    zone involved), constant-folded so it can reach the Parquet scan."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def date_literal(value) -> Column:
+    return F.lit(value.isoformat()).cast("date")

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplytics.operators import activity, funnel, north_star, retention
 from shoplytics.operators import anchor as anchor_ops
-from shoplytics.operators import funnel
 from shoplytics.sources.events import EVENTS_TABLE, USERS_TABLE, read_events, read_users, table_path
 
 
@@ -53,3 +53,80 @@ def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_weekly_trend(funnel.funnel_user_stages(events_of(spark, data_dir)))
+
+
+# --- activity ---------------------------------------------------------------
+
+
+def user_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_active_days(events_of(spark, data_dir))
+
+
+def user_active_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_active_weeks(events_of(spark, data_dir))
+
+
+def power_user_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.power_user_curve(events_of(spark, data_dir), days=28)
+
+
+def power_user_curve_l7(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.power_user_curve(events_of(spark, data_dir), days=7)
+
+
+def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_kpis(events_of(spark, data_dir))
+
+
+# --- retention --------------------------------------------------------------
+
+
+def signup_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.signup_cohort_sizes(users_of(spark, data_dir))
+
+
+def retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_weekly(events_of(spark, data_dir), users_of(spark, data_dir))
+
+
+def retention_weekly_censored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_weekly_censored(events_of(spark, data_dir), users_of(spark, data_dir))
+
+
+def week4_retention_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.week4_retention_guardrail(retention_weekly_censored(spark, data_dir))
+
+
+def retention_curve_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_curve_pooled(retention_weekly_censored(spark, data_dir))
+
+
+# --- weekly buyers ----------------------------------------------------------
+
+
+def wpau_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return north_star.wpau_daily(events_of(spark, data_dir))
+
+
+def wpau_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return north_star.latest_rows(north_star.wpau_daily(events_of(spark, data_dir)), 14)
+
+
+def wpau_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return north_star.wpau_decomposition(events_of(spark, data_dir))
+
+
+def wau_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return north_star.wau_new_returning(events_of(spark, data_dir))
+
+
+def conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return north_star.conversion_drivers(events_of(spark, data_dir))
+
+
+def wpau_revenue_weighted_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return north_star.wpau_revenue_weighted_daily(events_of(spark, data_dir))
+
+
+def wpau_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return north_star.wpau_revenue_correlation(north_star.wpau_revenue_weighted_daily(events_of(spark, data_dir)))
