@@ -10,15 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import activity, funnel, north_star, retention
+from shoplytics.operators import activity, funnel, north_star, quality, retention, revenue, rfm
 from shoplytics.operators import anchor as anchor_ops
-from shoplytics.sources.events import EVENTS_TABLE, USERS_TABLE, read_events, read_users, table_path
+from shoplytics.sources.events import (
+    EVENTS_TABLE,
+    USERS_TABLE,
+    read_events,
+    read_raw_events,
+    read_users,
+    table_path,
+)
 
 
 def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, table_path(data_dir, EVENTS_TABLE))
 
 
+def raw_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw_events(spark, table_path(data_dir, EVENTS_TABLE))
+
+
 def users_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_users(spark, table_path(data_dir, USERS_TABLE))
 
@@ -130,3 +141,67 @@ def wpau_revenue_weighted_daily(spark: SparkSession, data_dir: str) -> DataFrame
 
 def wpau_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return north_star.wpau_revenue_correlation(north_star.wpau_revenue_weighted_daily(events_of(spark, data_dir)))
+
+
+# --- RFM and revenue --------------------------------------------------------
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_metrics(events_of(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_scores(rfm.rfm_metrics(events_of(spark, data_dir)))
+
+
+def rfm_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_top_users(rfm_scores(spark, data_dir), 100)
+
+
+def rfm_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_champions(rfm_scores(spark, data_dir))
+
+
+def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_segment_counts(rfm_scores(spark, data_dir))
+
+
+def rfm_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = events_of(spark, data_dir)
+    today = anchor_ops.anchor_date(events)
+    return rfm.rfm_tenure(rfm.rfm_metrics(events, as_of=today), users_of(spark, data_dir), today)
+
+
+def user_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.user_revenue_deciles(events_of(spark, data_dir))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_concentration(revenue.user_revenue_deciles(events_of(spark, data_dir)))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.approx_revenue_quantiles(events_of(spark, data_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_events(raw_events_of(spark, data_dir))
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_events(raw_events_of(spark, data_dir))
+
+
+def event_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_name_variants(raw_events_of(spark, data_dir))
+
+
+def event_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_quality_summary(raw_events_of(spark, data_dir))
+
+
+def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_events(events_of(spark, data_dir), users_of(spark, data_dir))
