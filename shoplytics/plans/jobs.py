@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import activity, funnel, north_star, quality, retention, revenue, rfm
+from shoplytics.operators import activity, clustering, engagement, funnel, north_star, quality, retention, revenue, rfm
 from shoplytics.operators import anchor as anchor_ops
 from shoplytics.sources.events import (
     EVENTS_TABLE,
@@ -205,3 +205,46 @@ def event_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_events(events_of(spark, data_dir), users_of(spark, data_dir))
+
+
+# --- engagement segmentation ------------------------------------------------
+
+
+def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.engagement_features(events_of(spark, data_dir))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.standardize_features(engagement_features(spark, data_dir))
+
+
+def segment_users(spark: SparkSession, data_dir: str) -> clustering.Segmentation:
+    return clustering.kmeans_segments(engagement_features(spark, data_dir))
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_users(spark, data_dir).users
+
+
+def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_summary(kmeans_segments(spark, data_dir))
+
+
+def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.label_clusters(kmeans_segments(spark, data_dir))
+
+
+def champions_cluster_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.champions_cluster_spread(rfm_champions(spark, data_dir), kmeans_segments(spark, data_dir))
+
+
+def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.kmeans_elbow(engagement_features(spark, data_dir))
+
+
+def kmeans_silhouette_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.kmeans_silhouette_k(engagement_features(spark, data_dir))
+
+
+def gmm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.gmm_segments(engagement_features(spark, data_dir))
