@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import activity, clustering, engagement, funnel, north_star, quality, retention, revenue, rfm
+from shoplytics.operators import activity, approx, clustering, engagement, funnel, north_star, quality, retention, revenue, rfm
 from shoplytics.operators import anchor as anchor_ops
+from shoplytics.functions.workspace import run_folder
+from shoplytics.plans import incremental, reports
+from shoplytics.sources.store import EventStore, merge_late_batch
 from shoplytics.sources.events import (
     EVENTS_TABLE,
+    LATE_EVENTS_TABLE,
     USERS_TABLE,
+    apply_load_rules,
     read_events,
     read_raw_events,
     read_users,
@@ -248,3 +253,67 @@ def kmeans_silhouette_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.gmm_segments(engagement_features(spark, data_dir))
+
+
+# --- approximate counts -----------------------------------------------------
+
+
+def approx_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_dau(events_of(spark, data_dir))
+
+
+def approx_wpau_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_wpau_daily(events_of(spark, data_dir))
+
+
+def approx_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_retention_weekly(events_of(spark, data_dir), users_of(spark, data_dir))
+
+
+# --- stored tables, late batches and reports --------------------------------
+
+
+def store_events(spark: SparkSession, data_dir: str, root: str | None = None) -> EventStore:
+    """Load the raw files under the load rules into a fresh event store."""
+    raw = raw_events_of(spark, data_dir)
+    users = users_of(spark, data_dir)
+    store = EventStore(spark, root or run_folder(spark, "event-store"))
+    store.replace(apply_load_rules(raw), users)
+    return store
+
+
+def load_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_events(spark, data_dir).events()
+
+
+def late_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = store_events(spark, data_dir)
+    merge_late_batch(store, read_raw_events(spark, table_path(data_dir, LATE_EVENTS_TABLE)))
+    return store.events()
+
+
+def wpau_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = store_events(spark, data_dir)
+    series = incremental.WpauSeries(spark, f"{store.root}/wpau_daily")
+    series.replace(north_star.wpau_daily(store.events()))
+    late = read_raw_events(spark, table_path(data_dir, LATE_EVENTS_TABLE))
+    return incremental.refresh_wpau(store, series, late)
+
+
+def _report(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    store = store_events(spark, data_dir)
+    report = build(store)
+    report.write(f"{store.root}/reports")
+    return report.main
+
+
+def funnel_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, reports.funnel_retention_report)
+
+
+def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, reports.segmentation_report)
+
+
+def north_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, reports.north_star_report)

@@ -90,3 +90,27 @@ def merge_late_batch(store: EventStore, late_raw: DataFrame) -> DataFrame:
     delta = materialize(new_rows(store.events_on(dates), batch))
     store.write_events(delta, mode="append")
     return delta
+
+
+# DuckDB statement of the stored events table.
+LOAD_EVENT_STORE_SQL = """
+SELECT user_id, event_name, event_time, product_id, coalesce(revenue_cents, 0) AS revenue_cents
+FROM shop_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+"""
+
+# DuckDB statement of the stored events after merging the late batch.
+LATE_EVENTS_MERGE_SQL = f"""
+WITH s AS ({LOAD_EVENT_STORE_SQL}),
+l AS (
+  SELECT DISTINCT user_id, event_name, event_time, product_id, coalesce(revenue_cents, 0) AS revenue_cents
+  FROM late_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT * FROM s
+UNION ALL
+SELECT * FROM l WHERE NOT EXISTS (
+  SELECT 1 FROM s
+  WHERE s.user_id IS NOT DISTINCT FROM l.user_id AND s.event_name IS NOT DISTINCT FROM l.event_name
+    AND s.event_time IS NOT DISTINCT FROM l.event_time AND s.product_id IS NOT DISTINCT FROM l.product_id
+    AND s.revenue_cents IS NOT DISTINCT FROM l.revenue_cents
+)
+"""
