@@ -14,6 +14,8 @@ from shoplytics.operators import activity, approx, clustering, engagement, funne
 from shoplytics.operators import anchor as anchor_ops
 from shoplytics.functions.workspace import run_folder
 from shoplytics.plans import incremental, reports
+from shoplytics.streaming import ingest, maintained
+from shoplytics.streaming.source import event_stream, run_to_end, write_changes
 from shoplytics.sources.store import EventStore, merge_late_batch
 from shoplytics.sources.events import (
     EVENTS_TABLE,
@@ -317,3 +319,42 @@ def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def north_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, reports.north_star_report)
+
+
+# --- streaming ----------------------------------------------------------------
+# Each job streams the folder's shop_events file to its end (available-now
+# trigger) into a fresh run folder, then reads the maintained table.
+
+_EVENTS_FILE = f"{EVENTS_TABLE}.parquet"
+
+
+def events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = ingest.IngestPaths(run_folder(spark, "events-ingest"))
+    run_to_end(*ingest.start_ingest(spark, data_dir, paths, file_glob=_EVENTS_FILE))
+    return spark.read.parquet(paths.events).select(*ingest.INGEST_KEY)
+
+
+def _maintain(spark: SparkSession, data_dir: str, name: str, build):
+    root = run_folder(spark, name)
+    updates = build(event_stream(spark, data_dir, _EVENTS_FILE))
+    run_to_end(write_changes(updates, f"{root}/table", f"{root}/_checkpoint"))
+    return f"{root}/table"
+
+
+def dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintained.read_dau(spark, _maintain(spark, data_dir, "dau-stream", maintained.dau_updates))
+
+
+def wpau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintained.read_wpau(spark, _maintain(spark, data_dir, "wpau-stream", maintained.wpau_updates))
+
+
+def retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = users_of(spark, data_dir)
+    table = _maintain(spark, data_dir, "retention-stream", lambda raw: maintained.retention_updates(raw, users))
+    return maintained.read_retention(spark, table, users)
+
+
+def funnel_stages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = _maintain(spark, data_dir, "funnel-stages-stream", maintained.funnel_stage_updates)
+    return maintained.read_funnel_stages(spark, table)
