@@ -94,25 +94,40 @@ def event_name_variants(raw: DataFrame) -> DataFrame:
 
 def event_quality_summary(raw: DataFrame) -> DataFrame:
     """One row of counts: nulls, repeats, step and variant names, late arrivals
-    and purchases without revenue; all zero for an empty delivery."""
-    copies = dedupe_events(raw)
+    and purchases without revenue; all zero for an empty delivery.
+
+    Rows are first collapsed to distinct rows with their copy counts, then to one
+    row per event name, so name checks (white-space trimming) run once per name.
+    """
     name, n = F.col("event_name"), F.col("copies")
 
-    def rows_where(cond: F.Column) -> F.Column:
+    def copies_where(cond: F.Column) -> F.Column:
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
 
     late = F.col("event_time").isNotNull() & (
         F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 24 HOURS")
     )
-    return copies.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("total_rows"),
-        rows_where(F.col("user_id").isNull()).alias("null_user_id_rows"),
-        rows_where(F.col("event_time").isNull()).alias("null_event_time_rows"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("long").alias("repeated_rows"),
-        rows_where(_is_step(name)).alias("step_rows"),
-        rows_where(_is_variant(name)).alias("variant_rows"),
-        rows_where(late).alias("late_rows"),
-        rows_where((name == PURCHASE) & F.col("revenue_cents").isNull()).alias("purchase_null_revenue_rows"),
+    per_name = dedupe_events(raw).groupBy("event_name").agg(
+        F.sum(n).alias("total"),
+        copies_where(F.col("user_id").isNull()).alias("null_user"),
+        copies_where(F.col("event_time").isNull()).alias("null_time"),
+        F.sum(n - 1).alias("repeated"),
+        copies_where(late).alias("late"),
+        copies_where(F.col("revenue_cents").isNull()).alias("null_revenue"),
+    )
+
+    def total(c) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    return per_name.agg(
+        total("total").alias("total_rows"),
+        total("null_user").alias("null_user_id_rows"),
+        total("null_time").alias("null_event_time_rows"),
+        total("repeated").alias("repeated_rows"),
+        total(F.when(_is_step(name), F.col("total"))).alias("step_rows"),
+        total(F.when(_is_variant(name), F.col("total"))).alias("variant_rows"),
+        total("late").alias("late_rows"),
+        total(F.when(name == PURCHASE, F.col("null_revenue"))).alias("purchase_null_revenue_rows"),
     )
 
 

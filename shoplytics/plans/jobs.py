@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import activity, approx, clustering, engagement, funnel, north_star, quality, retention, revenue, rfm
+from shoplytics.operators import activity, approx, clustering, clv, engagement, funnel, north_star, quality, retention, revenue, rfm
 from shoplytics.operators import anchor as anchor_ops
 from shoplytics.functions.workspace import run_folder
 from shoplytics.plans import incremental, reports
@@ -257,6 +257,11 @@ def gmm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.gmm_segments(engagement_features(spark, data_dir))
 
 
+
+def clv_bgnbd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv.clv_bgnbd(events_of(spark, data_dir))
+
+
 # --- approximate counts -----------------------------------------------------
 
 
