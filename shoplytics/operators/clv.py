@@ -7,8 +7,8 @@ anchor date. The four model parameters (r, α, a, b) are fitted by maximum
 likelihood. Purchasers are first reduced to distinct (x, t_x, T) triples with
 counts; each optimizer step evaluates the log-likelihood at a batch of
 parameter points in one Spark aggregation over those triples (the Gamma-function
-ratios are sums of logs over 0..x−1, computed with SQL higher-order
-functions), so no per-customer data reaches the driver. Expected purchases
+ratios use a Stirling series written as column arithmetic), so no
+per-customer data reaches the driver. Expected purchases
 over a horizon use the model's conditional expectation, with the Gauss
 hypergeometric series summed the same way.
 """
@@ -70,11 +70,29 @@ def purchase_history(events: DataFrame, as_of: dt.date | None = None) -> DataFra
     )
 
 
+def _log_gamma(z: Column) -> Column:
+    """ln Γ(z) for z > 0 as plain column arithmetic (kept in generated code):
+    Stirling's series at z + 7, shifted back by ln(z(z+1)…(z+6)). Absolute
+    error below 1e-10."""
+    w = z + F.lit(7.0)
+    product = z
+    for i in range(1, 7):
+        product = product * (z + F.lit(float(i)))
+    series = (
+        (w - 0.5) * F.log(w)
+        - w
+        + F.lit(0.5 * math.log(2 * math.pi))
+        + F.lit(1.0) / (12.0 * w)
+        - F.lit(1.0) / (360.0 * F.pow(w, 3))
+        + F.lit(1.0) / (1260.0 * F.pow(w, 5))
+        - F.lit(1.0) / (1680.0 * F.pow(w, 7))
+    )
+    return series - F.log(product)
+
+
 def _log_rising(c: Column, x: Column) -> Column:
-    """ln Γ(c + x) − ln Γ(c) for integer x ≥ 0, as a sum of logs."""
-    return F.when(
-        x > 0, F.aggregate(F.sequence(F.lit(0), (x - 1).cast("int")), F.lit(0.0), lambda acc, i: acc + F.log(c + i))
-    ).otherwise(F.lit(0.0))
+    """ln Γ(c + x) − ln Γ(c), zero when x = 0."""
+    return F.when(x > 0, _log_gamma(c + x.cast("double")) - _log_gamma(c)).otherwise(F.lit(0.0))
 
 
 def _log_likelihood(r: Column, alpha: Column, a: Column, b: Column) -> Column:
@@ -102,8 +120,10 @@ def _evaluate(triples: DataFrame, points: list[np.ndarray]) -> np.ndarray:
         ]
     )
     per_point = triples.select("frequency", "recency_days", "tenure_days", "n", F.explode(batch).alias("p"))
-    ll = _log_likelihood(*(F.col(f"p.{n}") for n in PARAMS))
-    rows = per_point.groupBy(F.col("p.pid").alias("pid")).agg(F.sum(F.col("n") * ll).alias("ll")).collect()
+    # Evaluate in a projection (where repeated sub-terms are computed once) before summing.
+    params = per_point.select("frequency", "recency_days", "tenure_days", "n", *[F.col(f"p.{n}").alias(n) for n in ("pid", *PARAMS)])
+    terms = params.select("pid", (F.col("n") * _log_likelihood(*(F.col(n) for n in PARAMS))).alias("ll"))
+    rows = terms.groupBy("pid").agg(F.sum("ll").alias("ll")).collect()
     out = np.full(len(points), -np.inf)
     for row in rows:
         if row["ll"] is not None and not math.isnan(row["ll"]):
