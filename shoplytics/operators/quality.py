@@ -68,6 +68,16 @@ def validate_events(raw: DataFrame) -> DataFrame:
     return split_events(raw)[1]
 
 
+def write_validated(raw: DataFrame, folder: str) -> tuple[str, str]:
+    """Write accepted rows (unchanged) and the quarantine as two tables under
+    ``folder``; returns their paths. Each row lands in exactly one of them."""
+    accepted, quarantine = split_events(raw)
+    root = folder.rstrip("/")
+    accepted.write.mode("overwrite").parquet(f"{root}/accepted")
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return f"{root}/accepted", f"{root}/quarantine"
+
+
 def dedupe_events(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row with the number of copies received."""
     return raw.groupBy(*RAW_EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -36,12 +36,21 @@ class WpauSeries:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    # The series has one row per date, so clustering it by date before writing
+    # costs nothing and leaves one file per date.
     def replace(self, series: DataFrame) -> None:
-        series.select("wpau", "report_date").write.mode("overwrite").partitionBy("report_date").parquet(self.path)
+        (
+            series.select("wpau", "report_date")
+            .repartition("report_date")
+            .write.mode("overwrite")
+            .partitionBy("report_date")
+            .parquet(self.path)
+        )
 
     def overwrite_dates(self, rows: DataFrame) -> None:
         (
             rows.select("wpau", "report_date")
+            .repartition("report_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_date")

@@ -195,7 +195,9 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_events(raw_events_of(spark, data_dir))
+    """Writes accepted rows and the quarantine apart, and returns the quarantine."""
+    _, quarantine = quality.write_validated(raw_events_of(spark, data_dir), run_folder(spark, "validated-events"))
+    return spark.read.parquet(quarantine)
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,14 +40,14 @@ class EventStore:
         self.write_events(events, mode="overwrite")
         users.select(*USER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.users_path)
 
-    def write_events(self, events: DataFrame, mode: str) -> None:
-        (
-            events.select(*STORED_EVENT_COLUMNS)
-            .withColumn(PARTITION_COLUMN, F.to_date("event_time"))
-            .write.mode(mode)
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.events_path)
-        )
+    def write_events(self, events: DataFrame, mode: str, files: int | None = None) -> None:
+        """Write events partitioned by date. With ``files``, rows are first
+        range-partitioned on (date, time) into that many tasks, so each date is
+        written by few tasks (few files) and a very busy date is still split."""
+        rows = events.select(*STORED_EVENT_COLUMNS).withColumn(PARTITION_COLUMN, F.to_date("event_time"))
+        if files:
+            rows = rows.repartitionByRange(files, PARTITION_COLUMN, "event_time")
+        rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(self.events_path)
 
     def events(self) -> DataFrame:
         """The stored events; raises if the table does not exist."""
@@ -91,7 +91,7 @@ def merge_late_batch(store: EventStore, late_raw: DataFrame) -> DataFrame:
     batch = apply_load_rules(late_raw)
     dates = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()]
     delta = materialize(new_rows(store.events_on(dates), batch))
-    store.write_events(delta, mode="append")
+    store.write_events(delta, mode="append", files=max(1, min(len(dates), delta.rdd.getNumPartitions())))
     return delta
 
 

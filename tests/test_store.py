@@ -84,3 +84,15 @@ def test_wrong_column_type_fails_before_writing(spark):
         store.replace(bad, users)
     with pytest.raises(AnalysisException):
         store.events()
+
+
+def test_validation_splits_every_row_once(spark, data_dir):
+    from shoplytics.operators import quality
+
+    raw = jobs.raw_events_of(spark, data_dir)
+    accepted, quarantine = quality.write_validated(raw, tempfile.mkdtemp(prefix="validated-"))
+    a, q = spark.read.parquet(accepted), spark.read.parquet(quarantine)
+    assert a.count() + q.count() == raw.count()
+    assert a.columns == raw.columns and q.columns == raw.columns + ["reason"]
+    assert a.filter("user_id IS NULL OR event_time IS NULL").count() == 0
+    assert a.exceptAll(raw.filter("user_id IS NOT NULL AND event_time IS NOT NULL")).count() == 0
