@@ -1,0 +1,66 @@
+"""One account holding a third of all rows: the spread join finds it and the
+funnel stays exact (checked against a brute-force computation)."""
+
+import datetime as dt
+import random
+
+import pandas as pd
+
+from shoplytics.functions.skew import balanced_join, heavy_keys
+from shoplytics.operators import funnel
+from shoplytics.sources.schemas import STORED_EVENT_SCHEMA
+
+STEPS = ["view_product", "add_to_cart", "checkout", "purchase", "search"]
+
+
+def made_up_log(spark):
+    # Made-up events: account 1 emits a third of the rows, spread over 20 days.
+    rnd = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(3000):
+        rows.append((1, rnd.choice(STEPS), base + dt.timedelta(minutes=rnd.randrange(20 * 1440)), 1, 0))
+    for u in range(2, 602):
+        for _ in range(10):
+            rows.append((u, rnd.choice(STEPS), base + dt.timedelta(minutes=rnd.randrange(3 * 1440)), 1, 0))
+    return spark.createDataFrame(rows, STORED_EVENT_SCHEMA).repartition(8), pd.DataFrame(rows, columns=STORED_EVENT_SCHEMA.fieldNames())
+
+
+def brute_force_stages(pdf):
+    out = {}
+    for uid, g in pdf.groupby("user_id"):
+        views = g[g.event_name == "view_product"].event_time
+        if views.empty:
+            continue
+        v = views.min()
+        w = g[(g.event_time >= v) & (g.event_time < v + pd.Timedelta(hours=24))]
+
+        def first(name):
+            t = w[w.event_name == name].event_time
+            return None if t.empty else t.min().to_pydatetime()
+
+        out[uid] = (v.to_pydatetime(), first("add_to_cart"), first("checkout"), first("purchase"))
+    return out
+
+
+def test_hot_account_is_found(spark):
+    events, _ = made_up_log(spark)
+    assert 1 in heavy_keys(events, "user_id", 0.05)
+
+
+def test_funnel_exact_with_a_hot_account(spark):
+    events, pdf = made_up_log(spark)
+    got = {r.user_id: (r.viewed_at, r.carted_at, r.checkout_at, r.purchased_at) for r in funnel.funnel_user_stages(events, heavy_share=0.05).collect()}
+    assert got == brute_force_stages(pdf)
+
+
+def test_balanced_join_equals_plain_join(spark):
+    events, _ = made_up_log(spark)
+    per_user = events.groupBy("user_id").count()
+    cols = [*events.columns, "count"]
+    plain = sorted((tuple(r) for r in events.join(per_user, "user_id").select(*cols).collect()), key=str)
+    spread = sorted(
+        (tuple(r) for r in balanced_join(events, per_user, "user_id", buckets=8, support=0.05).select(*cols).collect()),
+        key=str,
+    )
+    assert plain == spread

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_root
@@ -80,3 +81,37 @@ def test_maintained_report_across_restart(spark, chunks, build, read, sql):
     _write_chunks(source, chunks, range(6, 12), 0)
     run_to_end(write_changes(build(event_stream(spark, source, max_files_per_trigger=4)), f"{root}/t", f"{root}/c"))
     assert_same(read(spark, f"{root}/t"), sql, f"{data_root()}/sf0.01")
+
+
+def test_funnel_stream_reanchors_on_an_earlier_view(spark):
+    import datetime as dt
+
+    from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
+
+    def batch(rows):
+        # Made-up client events; received_at follows arrival order.
+        return spark.createDataFrame(
+            [(u, n, t, 1, 0, t + dt.timedelta(days=5), None) for u, n, t in rows], RAW_EVENT_SCHEMA
+        )
+
+    def d(day, h, m=0):
+        return dt.datetime(2025, 1, day, h, m)
+
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    root = tempfile.mkdtemp(prefix="stream-table-")
+    first = batch([(1, "view_product", d(2, 10)), (1, "add_to_cart", d(1, 10, 5)), (1, "checkout", d(2, 11))])
+    second = batch([(1, "view_product", d(1, 10)), (1, "purchase", d(3, 9))])
+    pq.write_table(pa.Table.from_pandas(first.toPandas()), f"{source}/b1.parquet", coerce_timestamps="us")
+    def run():
+        updates = maintained.funnel_stage_updates(event_stream(spark, source, "*.parquet"))
+        run_to_end(write_changes(updates, f"{root}/t", f"{root}/c"))
+
+    run()
+    after_first = maintained.read_funnel_stages(spark, f"{root}/t").first()
+    assert (after_first.viewed_at, after_first.carted_at, after_first.checkout_at) == (d(2, 10), None, d(2, 11))
+    pq.write_table(pa.Table.from_pandas(second.toPandas()), f"{source}/b2.parquet", coerce_timestamps="us")
+    run()
+    row = maintained.read_funnel_stages(spark, f"{root}/t").first()
+    # The earlier view moves the window to [01-01 10:00, 01-02 10:00): the cart
+    # enters it, the checkout and the purchase fall outside.
+    assert (row.viewed_at, row.carted_at, row.checkout_at, row.purchased_at) == (d(1, 10), d(1, 10, 5), None, None)
