@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import STEP_NAMES, pct, week_start
 from shoplytics.functions.skew import balanced_join
+from shoplytics.operators.sql_common import pct_sql
 
 STAGE_COLUMNS = ("viewed_at", "carted_at", "checkout_at", "purchased_at")
 
 
-def _pct_sql(a: str, b: str) -> str:
-    return f"round(100.0::DOUBLE * ({a}) / NULLIF({b}, 0) * 100) / 100"
-
-
 # DuckDB statement of the per-user funnel stages over the raw table.
 FUNNEL_USER_STAGES_SQL = """
 WITH kept AS (
@@ -58,9 +55,9 @@ _STEP_COUNTS_SQL = """
 FUNNEL_OVERALL_SQL = f"""
 WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (SELECT {_STEP_COUNTS_SQL} FROM stages)
 SELECT viewed, carted, checkout, purchased,
-  {_pct_sql('carted', 'viewed')} AS pct_view_to_cart,
-  {_pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
-  {_pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase
+  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
+  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
+  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase
 FROM counts
 """
 
@@ -73,10 +70,10 @@ WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (
   FROM stages s JOIN shop_users u ON u.user_id = s.user_id GROUP BY u.{dimension}
 )
 SELECT {dimension}, viewed,
-  {_pct_sql('carted', 'viewed')} AS pct_view_to_cart,
-  {_pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
-  {_pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
-  {_pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
+  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
+  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
+  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
+  {pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
 FROM counts ORDER BY viewed DESC, {dimension} ASC NULLS LAST
 """
 
@@ -91,10 +88,10 @@ WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (
   FROM stages GROUP BY 1
 )
 SELECT week_start, viewed, carted, checkout, purchased,
-  {_pct_sql('carted', 'viewed')} AS pct_view_to_cart,
-  {_pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
-  {_pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
-  {_pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
+  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
+  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
+  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
+  {pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
 FROM counts ORDER BY week_start
 """
 
@@ -184,3 +181,31 @@ def funnel_weekly_trend(stages: DataFrame) -> DataFrame:
     return counts.select(
         "week_start", "viewed", "carted", "checkout", "purchased", *_step_rates(True)
     ).orderBy("week_start")
+
+
+# DuckDB statement of the funnel grouped by the viewer's signup week.
+FUNNEL_BY_SIGNUP_WEEK_SQL = f"""
+WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (
+  SELECT CAST(date_trunc('week', u.signup_date) AS DATE) AS cohort_week, {_STEP_COUNTS_SQL}
+  FROM stages s JOIN shop_users u ON u.user_id = s.user_id
+  WHERE u.signup_date IS NOT NULL GROUP BY 1
+)
+SELECT cohort_week, viewed, carted, checkout, purchased,
+  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
+  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
+  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
+  {pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
+FROM counts ORDER BY cohort_week
+"""
+
+
+def funnel_by_signup_week(stages: DataFrame, users: DataFrame) -> DataFrame:
+    """Funnel counts and rates per signup week (Monday start) of the viewer, to
+    separate acquisition cohorts; viewers without a signup date are left out."""
+    cohorts = users.filter(F.col("signup_date").isNotNull()).select(
+        "user_id", week_start("signup_date").alias("cohort_week")
+    )
+    counts = stages.join(cohorts, "user_id", "inner").groupBy("cohort_week").agg(*_step_counts())
+    return counts.select(
+        "cohort_week", "viewed", "carted", "checkout", "purchased", *_step_rates(True)
+    ).orderBy("cohort_week")

@@ -10,13 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplytics.functions.workspace import run_folder
 from shoplytics.operators import activity, approx, clustering, clv, engagement, funnel, north_star, quality, retention, revenue, rfm
 from shoplytics.operators import anchor as anchor_ops
-from shoplytics.functions.workspace import run_folder
 from shoplytics.plans import incremental, reports
-from shoplytics.streaming import ingest, maintained
-from shoplytics.streaming.source import event_stream, run_to_end, write_changes
-from shoplytics.sources.store import EventStore, merge_late_batch
 from shoplytics.sources.events import (
     EVENTS_TABLE,
     LATE_EVENTS_TABLE,
@@ -27,6 +24,9 @@ from shoplytics.sources.events import (
     read_users,
     table_path,
 )
+from shoplytics.sources.store import EventStore, merge_late_batch
+from shoplytics.streaming import ingest, maintained
+from shoplytics.streaming.source import event_stream, run_to_end, write_changes
 
 
 def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,11 @@ def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_by_dimension(stages, users_of(spark, data_dir), "country")
 
 
+def funnel_by_signup_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    stages = funnel.funnel_user_stages(events_of(spark, data_dir))
+    return funnel.funnel_by_signup_week(stages, users_of(spark, data_dir))
+
+
 def funnel_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_weekly_trend(funnel.funnel_user_stages(events_of(spark, data_dir)))
 
@@ -111,6 +116,10 @@ def retention_weekly_censored(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_weekly_censored(events_of(spark, data_dir), users_of(spark, data_dir))
 
 
+def retention_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_by_dimension(events_of(spark, data_dir), users_of(spark, data_dir), "device")
+
+
 def week4_retention_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.week4_retention_guardrail(retention_weekly_censored(spark, data_dir))
 

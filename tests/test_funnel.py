@@ -16,6 +16,7 @@ from shoplytics.sources.schemas import STORED_EVENT_SCHEMA, USER_SCHEMA
         (jobs.funnel_by_device, funnel.FUNNEL_BY_DEVICE_SQL, True),
         (jobs.funnel_by_country, funnel.FUNNEL_BY_COUNTRY_SQL, True),
         (jobs.funnel_weekly_trend, funnel.FUNNEL_WEEKLY_TREND_SQL, True),
+        (jobs.funnel_by_signup_week, funnel.FUNNEL_BY_SIGNUP_WEEK_SQL, True),
     ],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
