@@ -240,6 +240,20 @@ def _hyp2f1(a: Column, b: Column, c: Column, z: Column, terms: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(terms - 1)), init, step)["total"]
 
 
+def predict_purchases(history: DataFrame, fit: BgNbdFit, horizon_days: int, series_terms: int = 400) -> DataFrame:
+    """``history`` plus ``p_alive`` and ``expected_purchases`` (purchase days in
+    the next ``horizon_days``) under fitted BG/NBD parameters."""
+    r, alpha, a, b = (F.lit(v) for v in (fit.r, fit.alpha, fit.a, fit.b))
+    x, tx, t = (F.col(c).cast("double") for c in ("frequency", "recency_days", "tenure_days"))
+    horizon = F.lit(float(horizon_days))
+    death = F.when(F.col("frequency") > 0, a / (b + x - 1) * F.pow((alpha + t) / (alpha + tx), r + x)).otherwise(0.0)
+    series = _hyp2f1(r + x, b + x, a + b + x - 1, horizon / (alpha + t + horizon), series_terms)
+    expected = (
+        (a + b + x - 1) / (a - 1) * (F.lit(1.0) - F.pow((alpha + t) / (alpha + t + horizon), r + x) * series) / (F.lit(1.0) + death)
+    )
+    return history.withColumn("p_alive", F.lit(1.0) / (F.lit(1.0) + death)).withColumn("expected_purchases", expected)
+
+
 def clv_bgnbd(
     events: DataFrame, horizon_days: int = 90, as_of: dt.date | None = None, series_terms: int = 400
 ) -> DataFrame:
@@ -253,23 +267,56 @@ def clv_bgnbd(
             "user_id", "frequency", "recency_days", "tenure_days", "avg_order_cents",
             *[F.lit(None).cast("double").alias(c) for c in ("p_alive", "expected_purchases", "clv_cents")],
         )
-    r, alpha, a, b = (F.lit(v) for v in (fit.r, fit.alpha, fit.a, fit.b))
-    x, tx, t = (F.col(c).cast("double") for c in ("frequency", "recency_days", "tenure_days"))
-    horizon = F.lit(float(horizon_days))
-    death = F.when(F.col("frequency") > 0, a / (b + x - 1) * F.pow((alpha + t) / (alpha + tx), r + x)).otherwise(0.0)
-    p_alive = F.lit(1.0) / (F.lit(1.0) + death)
-    series = _hyp2f1(r + x, b + x, a + b + x - 1, horizon / (alpha + t + horizon), series_terms)
-    expected = (
-        (a + b + x - 1) / (a - 1) * (F.lit(1.0) - F.pow((alpha + t) / (alpha + t + horizon), r + x) * series) / (F.lit(1.0) + death)
-    )
+    predicted = predict_purchases(history, fit, horizon_days, series_terms)
     meta = {"bgnbd": json.dumps({**fit.as_dict(), "horizon_days": horizon_days})}
-    return history.select(
+    return predicted.select(
         "user_id",
         "frequency",
         "recency_days",
         "tenure_days",
         "avg_order_cents",
-        p_alive.alias("p_alive"),
-        expected.alias("expected_purchases"),
-        (expected * F.col("avg_order_cents")).alias("clv_cents", metadata=meta),
+        "p_alive",
+        "expected_purchases",
+        (F.col("expected_purchases") * F.col("avg_order_cents")).alias("clv_cents", metadata=meta),
+    )
+
+
+def clv_holdout_accuracy(events: DataFrame, holdout_days: int = 28, max_bucket: int = 7) -> DataFrame:
+    """Held-out check of the BG/NBD purchase forecast.
+
+    The model is fitted on events before the last ``holdout_days`` dates (the
+    calibration period) and predicts each calibration purchaser's purchase days
+    in the holdout; the actual purchase days there are counted. One row per
+    calibration frequency (repeat purchase days, capped at ``max_bucket``):
+    purchasers, mean predicted and mean actual purchase days.
+    """
+    today = anchor_date(events)
+    if today is None:
+        return events.sparkSession.createDataFrame(
+            [], "frequency_bucket int, users long, predicted_mean double, actual_mean double"
+        )
+    cutoff = today - dt.timedelta(days=holdout_days - 1)
+    calibration = events.filter(event_date() < date_literal(cutoff))
+    history = purchase_history(calibration, as_of=cutoff - dt.timedelta(days=1))
+    fit = fit_bgnbd(history)
+    actual = (
+        events.filter((F.col("event_name") == PURCHASE) & (event_date() >= date_literal(cutoff)))
+        .select("user_id", event_date().alias("d"))
+        .distinct()
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("actual"))
+    )
+    if math.isnan(fit.r):
+        predicted = history.withColumn("expected_purchases", F.lit(None).cast("double"))
+    else:
+        predicted = predict_purchases(history, fit, holdout_days)
+    joined = predicted.join(actual, "user_id", "left").withColumn("actual", F.coalesce("actual", F.lit(0)))
+    return (
+        joined.groupBy(F.least(F.col("frequency"), F.lit(max_bucket)).cast("int").alias("frequency_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.avg("expected_purchases").alias("predicted_mean"),
+            F.avg(F.col("actual").cast("double")).alias("actual_mean"),
+        )
+        .orderBy("frequency_bucket")
     )

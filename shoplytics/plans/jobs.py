@@ -273,6 +273,10 @@ def clv_bgnbd(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.clv_bgnbd(events_of(spark, data_dir))
 
 
+def clv_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv.clv_holdout_accuracy(events_of(spark, data_dir))
+
+
 # --- approximate counts -----------------------------------------------------
 
 

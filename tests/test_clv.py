@@ -78,3 +78,16 @@ def test_clv_values_are_sane(spark):
     out = jobs.clv_bgnbd(spark, f"{data_root()}/sf0.01").collect()
     assert out and all(0.0 <= r.p_alive <= 1.0 and r.expected_purchases >= 0 for r in out)
     assert all(r.clv_cents == pytest.approx(r.expected_purchases * r.avg_order_cents) for r in out)
+
+
+def test_holdout_forecast_beats_a_flat_guess(spark):
+    rows = jobs.clv_holdout_accuracy(spark, f"{data_root()}/sf0.01").collect()
+    assert [r.frequency_bucket for r in rows] == sorted(r.frequency_bucket for r in rows)
+    users = sum(r.users for r in rows)
+    predicted = sum(r.users * r.predicted_mean for r in rows)
+    actual = sum(r.users * r.actual_mean for r in rows)
+    assert abs(predicted / actual - 1) < 0.15
+    flat = actual / users
+    model_error = sum(r.users * (r.predicted_mean - r.actual_mean) ** 2 for r in rows)
+    flat_error = sum(r.users * (flat - r.actual_mean) ** 2 for r in rows)
+    assert model_error < flat_error
