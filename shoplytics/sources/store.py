@@ -33,11 +33,18 @@ class EventStore:
     def users_path(self) -> str:
         return f"{self.root}/users"
 
-    def replace(self, events: DataFrame, users: DataFrame) -> None:
-        """Overwrite both tables. Both inputs are checked before anything is written."""
+    def replace(self, events: DataFrame, users: DataFrame, files: int | None = None) -> None:
+        """Overwrite both tables. Both inputs are checked before anything is written.
+
+        Events are range-clustered on (date, time) into ``files`` write tasks
+        (default: the session's shuffle partitions), so every date holds a few
+        time-sorted files whose row-group statistics let time-bounded reads skip
+        most of the table.
+        """
         require_columns(events, STORED_EVENT_SCHEMA, "stored events")
         require_columns(users, USER_SCHEMA, "stored users")
-        self.write_events(events, mode="overwrite")
+        files = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.write_events(events, mode="overwrite", files=files)
         users.select(*USER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.users_path)
 
     def write_events(self, events: DataFrame, mode: str, files: int | None = None) -> None:
