@@ -107,6 +107,38 @@ def _log_likelihood(r: Column, alpha: Column, a: Column, b: Column) -> Column:
     return a1 + a2 + F.when(xi > 0, with_death).otherwise(a3)
 
 
+def _log_gamma_np(z: np.ndarray) -> np.ndarray:
+    w = z + 7.0
+    product = z.copy()
+    for i in range(1, 7):
+        product = product * (z + i)
+    series = (w - 0.5) * np.log(w) - w + 0.5 * math.log(2 * math.pi) + 1 / (12 * w) - 1 / (360 * w**3)
+    series = series + 1 / (1260 * w**5) - 1 / (1680 * w**7)
+    return series - np.log(product)
+
+
+def _rising_np(c: float, x: np.ndarray) -> np.ndarray:
+    return np.where(x > 0, _log_gamma_np(c + x) - _log_gamma_np(np.full_like(x, c)), 0.0)
+
+
+def _evaluate_local(arrays: tuple[np.ndarray, ...], points: list[np.ndarray]) -> np.ndarray:
+    """The same total log-likelihood as :func:`_evaluate`, on collected triples."""
+    x, tx, t, n = arrays
+    out = []
+    for r, alpha, a, b in points:
+        with np.errstate(all="ignore"):
+            a1 = _rising_np(r, x) + r * math.log(alpha)
+            a2 = _rising_np(b, x) - _rising_np(a + b, x)
+            a3 = -(r + x) * np.log(alpha + t)
+            a4 = math.log(a) - np.log(b + x - 1) - (r + x) * np.log(alpha + tx)
+            top = np.maximum(a3, a4)
+            with_death = top + np.log(np.exp(a3 - top) + np.exp(a4 - top))
+            ll = a1 + a2 + np.where(x > 0, with_death, a3)
+            total = float(np.sum(n * ll))
+        out.append(total if np.isfinite(total) else -np.inf)
+    return np.array(out)
+
+
 def _evaluate(triples: DataFrame, points: list[np.ndarray]) -> np.ndarray:
     """Total log-likelihood at each parameter point (natural scale), one job.
 
@@ -165,11 +197,16 @@ def _derivatives(vals: np.ndarray, h: float) -> tuple[float, np.ndarray, np.ndar
     return f0, g, hess
 
 
-def fit_bgnbd(history: DataFrame, max_iter: int = 40, tol: float = 1e-9) -> BgNbdFit:
+def fit_bgnbd(history: DataFrame, max_iter: int = 40, tol: float = 1e-9, local_limit: int = 100_000) -> BgNbdFit:
     """Maximum-likelihood BG/NBD parameters: damped Newton steps on the
-    log-parameters with finite-difference derivatives. Each step is two
-    aggregations over the distinct history triples: one evaluates the 33 points
-    of the gradient and Hessian stencil, one a batch of step lengths."""
+    log-parameters with finite-difference derivatives.
+
+    The likelihood depends on purchasers only through the distinct
+    (x, t_x, T) triples and their counts, whose number is bounded by the
+    calendar span, not by the number of purchasers. When there are at most
+    ``local_limit`` triples they are collected once and every step is evaluated
+    with NumPy; otherwise each step is two Spark aggregations over the triples
+    (the 33-point gradient and Hessian stencil, then a batch of step lengths)."""
     triples = (
         history.groupBy("frequency", "recency_days", "tenure_days")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -181,9 +218,22 @@ def fit_bgnbd(history: DataFrame, max_iter: int = 40, tol: float = 1e-9) -> BgNb
         if n_total == 0:
             return BgNbdFit(float("nan"), float("nan"), float("nan"), float("nan"), float("nan"), 0)
         mean_tenure = max(1.0, float(totals[1]) / n_total)
+        if triples.count() <= local_limit:
+            rows = triples.collect()
+            arrays = tuple(
+                np.array([row[c] for row in rows], dtype=float) for c in ("frequency", "recency_days", "tenure_days", "n")
+            )
+
+            def evaluate(pts):
+                return _evaluate_local(arrays, pts)
+
+        else:
+
+            def evaluate(pts):
+                return _evaluate(triples, pts)
 
         def objective(thetas: list[np.ndarray]) -> np.ndarray:
-            return -_evaluate(triples, [np.exp(t) for t in thetas]) / n_total
+            return -evaluate([np.exp(t) for t in thetas]) / n_total
 
         # Start at r = a = b = 1 with the time scale at the mean tenure; steps are
         # capped and parameters kept within e^±12 so a flat start cannot diverge.

@@ -91,3 +91,14 @@ def test_holdout_forecast_beats_a_flat_guess(spark):
     model_error = sum(r.users * (r.predicted_mean - r.actual_mean) ** 2 for r in rows)
     flat_error = sum(r.users * (flat - r.actual_mean) ** 2 for r in rows)
     assert model_error < flat_error
+
+
+def test_local_and_distributed_fits_agree(spark, history):
+    local = clv.fit_bgnbd(history)
+    distributed = clv.fit_bgnbd(history, local_limit=0)
+    assert local.log_likelihood == pytest.approx(distributed.log_likelihood, rel=1e-7)
+    triples = history.groupBy("frequency", "recency_days", "tenure_days").count().withColumnRenamed("count", "n")
+    rows = triples.collect()
+    arrays = tuple(np.array([r[c] for r in rows], dtype=float) for c in ("frequency", "recency_days", "tenure_days", "n"))
+    points = [np.array([0.8, 30.0, 0.5, 2.0]), np.array([2.0, 45.0, 3.0, 10.0])]
+    assert clv._evaluate_local(arrays, points) == pytest.approx(clv._evaluate(triples, points), rel=1e-10)
