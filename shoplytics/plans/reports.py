@@ -23,12 +23,18 @@ NORTH_STAR_REPORT_SQL = north_star.WPAU_RECENT_SQL
 
 @dataclass
 class Report:
+    """A report's main table (``name``) and its companion tables."""
+
+    name: str
     main: DataFrame
     parts: dict[str, DataFrame] = field(default_factory=dict)
 
     def write(self, folder: str) -> None:
-        for name, df in self.parts.items():
-            df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        """Write every table of the report under ``folder``, one Parquet table
+        per name, replacing that report's tables from an earlier run."""
+        root = folder.rstrip("/")
+        for name, df in {self.name: self.main, **self.parts}.items():
+            df.write.mode("overwrite").parquet(f"{root}/{name}")
 
 
 def _open(store: EventStore, with_users: bool):
@@ -44,6 +50,7 @@ def funnel_retention_report(store: EventStore) -> Report:
     events, users = _open(store, with_users=True)
     stages = funnel.funnel_user_stages(events)
     return Report(
+        name="funnel_overall",
         main=funnel.funnel_overall(stages),
         parts={
             "retention_weekly": retention.retention_weekly(events, users),
@@ -58,6 +65,7 @@ def segmentation_report(store: EventStore) -> Report:
     events, _ = _open(store, with_users=False)
     segments = clustering.kmeans_segments(engagement.engagement_features(events)).users
     return Report(
+        name="rfm_top_users",
         main=rfm.rfm_top_users(rfm.rfm_scores(rfm.rfm_metrics(events)), 100),
         parts={
             "power_user_curve": activity.power_user_curve(events, 28),
@@ -72,6 +80,7 @@ def north_star_report(store: EventStore) -> Report:
     first), with the this-week versus last-week decomposition."""
     events, _ = _open(store, with_users=False)
     return Report(
+        name="wpau_recent",
         main=north_star.latest_rows(north_star.wpau_daily(events), 14),
         parts={"wpau_decomposition": north_star.wpau_decomposition(events)},
     )
