@@ -4,11 +4,13 @@ Per purchaser, with purchase days as transaction periods: ``frequency`` x is the
 number of repeat purchase days, ``recency`` t_x the days from the first to the
 last purchase day, and ``tenure`` T the days from the first purchase to the
 anchor date. The four model parameters (r, α, a, b) are fitted by maximum
-likelihood. Purchasers are first reduced to distinct (x, t_x, T) triples with
-counts; each optimizer step evaluates the log-likelihood at a batch of
-parameter points in one Spark aggregation over those triples (the Gamma-function
-ratios use a Stirling series written as column arithmetic), so no
-per-customer data reaches the driver. Expected purchases
+likelihood. Purchasers are first reduced by Spark to distinct (x, t_x, T)
+triples with counts, a table bounded by the calendar span rather than by the
+number of purchasers. A small triple table is collected once and the optimizer
+evaluates it with NumPy; a large one stays distributed, and each optimizer step
+evaluates the log-likelihood at a batch of parameter points in one Spark
+aggregation (the Gamma-function ratios use a Stirling series written as column
+arithmetic). No per-customer row reaches the driver. Expected purchases
 over a horizon use the model's conditional expectation, with the Gauss
 hypergeometric series summed the same way.
 """
