@@ -3,8 +3,9 @@
 Each group keeps a mergeable HyperLogLog sketch (Apache DataSketches, through
 Spark's ``hll_sketch_agg``); sketches of single dates are unioned into any
 coarser window (seven trailing dates, a cohort week) without rescanning the
-events. With ``lg_k = 16`` the relative standard error is about 0.4%, and small
-groups are counted exactly by the sketch's list mode.
+events. With ``lg_k = 14`` (8 KB per sketch) the relative standard error is
+about 0.8%, so a 5% bound is about six standard errors; small groups are
+counted exactly by the sketch's list mode.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from shoplytics.operators.north_star import report_dates
 from shoplytics.operators.retention import signup_cohorts
 from shoplytics.operators.activity import user_active_weeks
 
-LG_K = 16
+LG_K = 14
 
 
 def daily_user_sketches(events: DataFrame, lg_k: int = LG_K) -> DataFrame:
