@@ -27,10 +27,11 @@ def global_rank(
 ) -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total ``order`` (which must be
     a strict order, e.g. end with a unique key); also return the row count."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge adjacent ranges of
+    # a small input; merged ranges stay in order, so positions remain global.
+    shuffled = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     laid_out = (
-        df.repartitionByRange(n_parts, *order)
+        shuffled
         .sortWithinPartitions(*order)
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
     )
