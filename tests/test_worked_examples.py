@@ -106,3 +106,22 @@ def test_empty_log(spark):
     ]
     assert activity.power_user_curve(ev).count() == 0
     assert rfm.rfm_scores(rfm.rfm_metrics(ev)).count() == 0
+
+
+def test_variant_names_trim_unicode_white_space(spark):
+    from shoplytics.operators import quality
+    from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
+
+    # Made-up raw rows with misspelt step names.
+    names = ["purchase", "Purchase", "purchase\t", " checkout", "ADD_TO_CART ", "view product", "search", "Search"]
+    rows = [(1, n, ts(1, 1), None, None, ts(1, 1), None) for n in names] + [(2, "Purchase", ts(1, 2), None, None, ts(1, 2), None)]
+    raw = spark.createDataFrame(rows, RAW_EVENT_SCHEMA)
+    got = [tuple(r) for r in quality.event_name_variants(raw).collect()]
+    assert got == [
+        ("ADD_TO_CART ", "add_to_cart", 1),
+        (" checkout", "checkout", 1),
+        ("Purchase", "purchase", 2),
+        ("purchase\t", "purchase", 1),
+    ]
+    summary = quality.event_quality_summary(raw).first()
+    assert (summary.total_rows, summary.step_rows, summary.variant_rows, summary.purchase_null_revenue_rows) == (9, 1, 5, 1)
