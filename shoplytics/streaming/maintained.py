@@ -123,13 +123,14 @@ def _stage_update(window_micros: int):
             if len(views):
                 first = int(views.min())
                 viewed = first if viewed is None else min(viewed, first)
+            # Views only move earlier, so step times at or after the current
+            # window's end can never enter a window again; pruning after every
+            # Arrow chunk keeps a busy account's memory to the times that matter.
             for name, idx in _STEP_INDEX.items():
-                steps[idx].extend(int(t) for t in pdf.loc[pdf["event_name"] == name, "t"])
-        # Views only move earlier, so step times at or after the current window's
-        # end can never enter a window again.
-        for idx in (1, 2, 3):
-            kept = set(steps[idx]) if viewed is None else {t for t in steps[idx] if t < viewed + window_micros}
-            steps[idx] = sorted(kept)
+                times = set(steps[idx]) | {int(t) for t in pdf.loc[pdf["event_name"] == name, "t"]}
+                if viewed is not None:
+                    times = {t for t in times if t < viewed + window_micros}
+                steps[idx] = sorted(times)
         state.update((viewed, steps[1], steps[2], steps[3]))
         if viewed is not None:
             hi = viewed + window_micros
