@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.columns import PURCHASE, event_date, ntz_literal, pct, week_start
+from shoplytics.functions.columns import PURCHASE, date_literal, event_date, ntz_literal, pct, week_start
 from shoplytics.operators.anchor import anchor_time
 from shoplytics.operators.sql_common import KEPT_EVENTS_SQL, pct_sql
 
@@ -82,12 +82,18 @@ def trailing_window(events: DataFrame, days: int, as_of: dt.datetime | None = No
     """Kept events with ``event_time >= anchor − days`` (inclusive bound).
 
     The bound is a literal, so it reaches the Parquet scan as a pushed filter.
+    When the frame carries the stored ``event_date`` partition column, the
+    matching date bound is added so that older partitions are never opened.
     ``as_of`` overrides the anchor (the latest event time).
     """
     t0 = anchor_time(events) if as_of is None else as_of
     if t0 is None:
         return events.filter(F.lit(False))
-    return events.filter(F.col("event_time") >= ntz_literal(t0 - dt.timedelta(days=days)))
+    lower = t0 - dt.timedelta(days=days)
+    window = events.filter(F.col("event_time") >= ntz_literal(lower))
+    if "event_date" in events.columns:
+        window = window.filter(F.col("event_date") >= date_literal(lower.date()))
+    return window
 
 
 def power_user_curve(events: DataFrame, days: int = 28, as_of: dt.datetime | None = None) -> DataFrame:

@@ -29,7 +29,17 @@ def analysis_anchor(events: DataFrame) -> DataFrame:
 
 
 def anchor_time(events: DataFrame) -> dt.datetime | None:
-    """The latest event time as a Python value (a one-row aggregate)."""
+    """The latest event time as a Python value (a one-row aggregate).
+
+    On stored events that carry the ``event_date`` partition column, the latest
+    date is found first (a scan of the partition column only) and the latest
+    time is then read from that one partition.
+    """
+    if "event_date" in events.columns:
+        last_day = events.agg(F.max("event_date")).first()[0]
+        if last_day is None:
+            return None
+        events = events.filter(F.col("event_date") == F.lit(last_day.isoformat()).cast("date"))
     return events.agg(F.max("event_time")).first()[0]
 
 

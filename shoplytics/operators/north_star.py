@@ -197,6 +197,8 @@ def tag_periods(events: DataFrame, today: dt.date | None, days: int = 7) -> Data
     d = event_date()
     recent = events.filter(F.col("event_time") >= ntz_literal(dt.datetime.combine(start, dt.time())))
     recent = recent.filter(d <= date_literal(today))
+    if "event_date" in events.columns:
+        recent = recent.filter(F.col("event_date").between(date_literal(start), date_literal(today)))
     return recent.withColumn("period", F.when(d >= date_literal(split), "this_week").otherwise("prev_week"))
 
 

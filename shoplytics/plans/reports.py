@@ -39,8 +39,9 @@ class Report:
 
 def _open(store: EventStore, with_users: bool):
     """Resolve the stored tables; reading a missing table raises here, before
-    any report is computed."""
-    events = store.events()
+    any report is computed. The date partition column comes along so trailing
+    windows skip old partitions."""
+    events = store.events(with_date=True)
     users = store.users() if with_users else None
     return events, users
 

@@ -56,10 +56,18 @@ class EventStore:
             rows = rows.repartitionByRange(files, PARTITION_COLUMN, "event_time")
         rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(self.events_path)
 
-    def events(self) -> DataFrame:
-        """The stored events; raises if the table does not exist."""
+    def events(self, with_date: bool = False) -> DataFrame:
+        """The stored events; raises if the table does not exist.
+
+        With ``with_date`` the partition column ``event_date`` is kept, so that
+        time-bounded operators can add a date bound Spark uses to skip whole
+        partitions.
+        """
         df = self.spark.read.parquet(self.events_path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in STORED_EVENT_SCHEMA.fields])
+        cols = [F.col(f.name).cast(f.dataType) for f in STORED_EVENT_SCHEMA.fields]
+        if with_date:
+            cols.append(F.col(PARTITION_COLUMN).cast("date").alias(PARTITION_COLUMN))
+        return df.select(*cols)
 
     def events_on(self, dates: list) -> DataFrame:
         """Stored events of the given dates only (partition pruning)."""

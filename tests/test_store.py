@@ -96,3 +96,27 @@ def test_validation_splits_every_row_once(spark, data_dir):
     assert a.columns == raw.columns and q.columns == raw.columns + ["reason"]
     assert a.filter("user_id IS NULL OR event_time IS NULL").count() == 0
     assert a.exceptAll(raw.filter("user_id IS NOT NULL AND event_time IS NOT NULL")).count() == 0
+
+
+def test_trailing_windows_prune_stored_partitions(spark):
+    from shoplytics.operators import activity, north_star
+
+    d = f"{data_root()}/sf0.01"
+    store = jobs.store_events(spark, d, tempfile.mkdtemp(prefix="store-"))
+    with_date, plain = store.events(with_date=True), store.events()
+    curve = activity.power_user_curve(with_date, 28)
+    plan = curve._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(curve.collect()) == sorted(activity.power_user_curve(plain, 28).collect())
+    assert north_star.wpau_decomposition(with_date).collect() == north_star.wpau_decomposition(plain).collect()
+    assert sorted(jobs.engagement.engagement_features(with_date).collect()) == sorted(
+        jobs.engagement.engagement_features(plain).collect()
+    )
+
+
+def test_anchor_from_latest_partition(spark):
+    from shoplytics.operators import anchor
+
+    d = f"{data_root()}/odd"
+    store = jobs.store_events(spark, d, tempfile.mkdtemp(prefix="store-"))
+    assert anchor.anchor_time(store.events(with_date=True)) == anchor.anchor_time(store.events())
