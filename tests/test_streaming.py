@@ -115,3 +115,20 @@ def test_funnel_stream_reanchors_on_an_earlier_view(spark):
     # The earlier view moves the window to [01-01 10:00, 01-02 10:00): the cart
     # enters it, the checkout and the purchase fall outside.
     assert (row.viewed_at, row.carted_at, row.checkout_at, row.purchased_at) == (d(1, 10), d(1, 10, 5), None, None)
+
+
+def test_retention_stream_across_restart(spark, chunks):
+    d = f"{data_root()}/sf0.01"
+    users = jobs.users_of(spark, d)
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    root = tempfile.mkdtemp(prefix="stream-table-")
+
+    def run(files_per_trigger):
+        updates = maintained.retention_updates(event_stream(spark, source, max_files_per_trigger=files_per_trigger), users)
+        run_to_end(write_changes(updates, f"{root}/t", f"{root}/c"))
+
+    _write_chunks(source, chunks, range(0, 7), 0)
+    run(3)
+    _write_chunks(source, chunks, range(7, 12), 0)
+    run(2)
+    assert_same(maintained.read_retention(spark, f"{root}/t", users), retention.RETENTION_WEEKLY_SQL, d)
