@@ -36,14 +36,14 @@ class EventStore:
     def replace(self, events: DataFrame, users: DataFrame, files: int | None = None) -> None:
         """Overwrite both tables. Both inputs are checked before anything is written.
 
-        Events are range-clustered on (date, time) into ``files`` write tasks
-        (default: the session's shuffle partitions), so every date holds a few
-        time-sorted files whose row-group statistics let time-bounded reads skip
-        most of the table.
+        Raw event files arrive in time order, so each write task already covers
+        few dates and events are written by date without a shuffle. For input in
+        no particular order, ``files`` range-clusters the events on (date, time)
+        into that many write tasks first (one sampling pass and one shuffle),
+        giving a few time-sorted files per date.
         """
         require_columns(events, STORED_EVENT_SCHEMA, "stored events")
         require_columns(users, USER_SCHEMA, "stored users")
-        files = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.write_events(events, mode="overwrite", files=files)
         users.select(*USER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.users_path)
 
