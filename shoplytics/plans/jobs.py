@@ -305,16 +305,21 @@ def store_events(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def load_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored events and users with the raw files under the load
+    rules; returns the stored events."""
     return store_events(spark, data_dir).events()
 
 
 def late_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events, append the late batch's new rows, return the merged table."""
     store = store_events(spark, data_dir)
     merge_late_batch(store, read_raw_events(spark, table_path(data_dir, LATE_EVENTS_TABLE)))
     return store.events()
 
 
 def wpau_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events and their daily WPAU series, merge the late batch and
+    restate only the report dates it can change; returns the refreshed series."""
     store = store_events(spark, data_dir)
     series = incremental.WpauSeries(spark, f"{store.root}/wpau_daily")
     series.replace(north_star.wpau_daily(store.events()))
@@ -323,6 +328,8 @@ def wpau_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    """Store the events, run a scheduled report over the stored tables, write all
+    of its tables next to the store and return its main table."""
     store = store_events(spark, data_dir)
     report = build(store)
     report.write(f"{store.root}/reports")
@@ -349,12 +356,16 @@ _EVENTS_FILE = f"{EVENTS_TABLE}.parquet"
 
 
 def events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events file into a stored table (repeats once, bad rows to
+    quarantine) and return the stored table."""
     paths = ingest.IngestPaths(run_folder(spark, "events-ingest"))
     run_to_end(*ingest.start_ingest(spark, data_dir, paths, file_glob=_EVENTS_FILE))
     return spark.read.parquet(paths.events).select(*ingest.INGEST_KEY)
 
 
 def _maintain(spark: SparkSession, data_dir: str, name: str, build):
+    """Run a maintained stream report over the events file to its end; returns
+    the change-log table's folder."""
     root = run_folder(spark, name)
     updates = build(event_stream(spark, data_dir, _EVENTS_FILE))
     run_to_end(write_changes(updates, f"{root}/table", f"{root}/_checkpoint"))
