@@ -120,3 +120,15 @@ def test_anchor_from_latest_partition(spark):
     d = f"{data_root()}/odd"
     store = jobs.store_events(spark, d, tempfile.mkdtemp(prefix="store-"))
     assert anchor.anchor_time(store.events(with_date=True)) == anchor.anchor_time(store.events())
+
+
+def test_missing_column_fails_before_anything_is_written(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    raw = jobs.raw_events_of(spark, f"{data_root()}/sf0.001").drop("client_context")
+    raw.write.mode("overwrite").parquet(f"{folder}/shop_events.parquet")
+    jobs.users_of(spark, f"{data_root()}/sf0.001").write.mode("overwrite").parquet(f"{folder}/shop_users.parquet")
+    root = tempfile.mkdtemp(prefix="store-")
+    with pytest.raises(SchemaMismatch, match="client_context"):
+        jobs.store_events(spark, folder, root)
+    with pytest.raises(AnalysisException):
+        EventStore(spark, root).events()
