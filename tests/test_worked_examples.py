@@ -125,3 +125,20 @@ def test_variant_names_trim_unicode_white_space(spark):
     ]
     summary = quality.event_quality_summary(raw).first()
     assert (summary.total_rows, summary.step_rows, summary.variant_rows, summary.purchase_null_revenue_rows) == (9, 1, 5, 1)
+
+
+def test_weekly_levers_and_new_users(spark):
+    rows = [
+        (1, "purchase", ts(1, 10), 100),  # buys before carting, same week
+        (1, "add_to_cart", ts(1, 11), 0),
+        (2, "add_to_cart", ts(1, 12), 0),  # carts, never pays
+        (3, "search", ts(1, 2), 0),  # first seen the week before
+        (3, "search", ts(1, 14), 0),
+        (4, "add_to_cart", ts(1, 5), 0),  # carts last week, pays this week
+        (4, "purchase", ts(1, 9), 100),
+    ]
+    ev = events(spark, rows)
+    drivers = [tuple(r) for r in north_star.conversion_drivers(ev).collect()]
+    assert drivers == [("this_week", 4, 2, 1, 50.0, 50.0), ("prev_week", 2, 1, 0, 50.0, 0.0)]
+    fresh = [tuple(r) for r in north_star.wau_new_returning(ev).collect()]
+    assert fresh == [("this_week", 4, 2, 2), ("prev_week", 2, 2, 0)]
