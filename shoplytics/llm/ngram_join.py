@@ -69,11 +69,11 @@ def similar_sets(docs: DataFrame, total_shingles: int, percent: int) -> DataFram
     packed = docs.select("text").mapInPandas(
         _pack_slices(slices), "slice int, ids binary, sizes binary, counts binary, shingles binary"
     )
-    shared = packed.groupBy("slice").applyInPandas(_shared_shingles, "node long, n int, grams array<long>")
+    shared = packed.groupBy("slice").applyInPandas(_shared_shingles, "node long, n int, gram long")
     least = F.ceil(F.col("n") * percent / 100).cast("int")
     sets = (
         shared.groupBy("node", "n")
-        .agg(F.flatten(F.collect_list("grams")).alias("grams"))
+        .agg(F.collect_list("gram").alias("grams"))
         .withColumn("least", least)
         .filter(F.size("grams") >= F.col("least"))
         .select("node", "n", "least", F.array_sort("grams").alias("grams"))
@@ -201,7 +201,7 @@ def _packed(sets: dict[int, np.ndarray], slices: int) -> pd.DataFrame:
 
 
 def _shared_shingles(part: pd.DataFrame) -> pd.DataFrame:
-    """Of one slice, the shingles that several sets hold, per set and as numbers that sort from rare to frequent."""
+    """Of one slice, every shingle that several sets hold, as a number that sorts from rare to frequent."""
     ids, sizes, counts, shingles = (
         np.frombuffer(b"".join(part[name]), kind)
         for name, kind in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32), ("shingles", np.uint64))
@@ -217,10 +217,7 @@ def _shared_shingles(part: pd.DataFrame) -> pd.DataFrame:
     rarity = np.minimum(8 * np.log2(holders[several]), 255).astype(np.uint64)
     ordered = (rarity << np.uint64(_HASH_BITS)) | (shingles[several] & np.uint64((1 << _HASH_BITS) - 1))
     owner = np.repeat(np.arange(len(ids)), counts)[several]
-    begins = np.flatnonzero(np.diff(owner, prepend=-1))
-    owners = owner[begins]
-    grams = np.split(ordered.astype(np.int64), begins[1:]) if len(begins) else []
-    return pd.DataFrame({"node": ids[owners], "n": sizes[owners], "grams": grams})
+    return pd.DataFrame({"node": ids[owner], "n": sizes[owner], "gram": ordered.astype(np.int64)})
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
