@@ -116,7 +116,7 @@ def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     return (
         windows.select("window", "fingerprint", blocks("fingerprint"))
-        .join(index.drop("flip"), ["block", "value"])
+        .join(index.drop("flip").hint("merge"), ["block", "value"])
         .filter(distance <= RADIUS)
         .select("window", "item")
         .distinct()
