@@ -86,10 +86,3 @@ def ntz_micros(name: str) -> Column:
 def micros_to_ntz(name: str) -> Column:
     """Inverse of :func:`ntz_micros`."""
     return F.expr(f"timestampadd(MICROSECOND, `{name}`, {_EPOCH_NTZ})")
-
-
-def ntz_as_instant(name: str) -> Column:
-    """A ``timestamp`` whose UTC instant has the same wall-clock reading as a
-    ``timestamp_ntz`` column: order-preserving and independent of the session
-    time zone (Structured Streaming watermarks need this type)."""
-    return F.timestamp_micros(ntz_micros(name))

@@ -21,81 +21,10 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import STEP_NAMES, pct, week_start
 from shoplytics.functions.skew import balanced_join
-from shoplytics.operators.sql_common import pct_sql
 
 STAGE_COLUMNS = ("viewed_at", "carted_at", "checkout_at", "purchased_at")
 
 
-# DuckDB statement of the per-user funnel stages over the raw table.
-FUNNEL_USER_STAGES_SQL = """
-WITH kept AS (
-  SELECT user_id, event_name, event_time FROM shop_events
-  WHERE user_id IS NOT NULL AND event_time IS NOT NULL
-), first_view AS (
-  SELECT user_id, min(event_time) AS viewed_at FROM kept
-  WHERE event_name = 'view_product' GROUP BY user_id
-)
-SELECT f.user_id, f.viewed_at,
-  min(CASE WHEN k.event_name = 'add_to_cart' THEN k.event_time END) AS carted_at,
-  min(CASE WHEN k.event_name = 'checkout' THEN k.event_time END) AS checkout_at,
-  min(CASE WHEN k.event_name = 'purchase' THEN k.event_time END) AS purchased_at
-FROM first_view f
-LEFT JOIN kept k ON k.user_id = f.user_id
-  AND k.event_time >= f.viewed_at AND k.event_time < f.viewed_at + INTERVAL 24 HOUR
-GROUP BY f.user_id, f.viewed_at
-"""
-
-_STEP_COUNTS_SQL = """
-  count(*) AS viewed,
-  count(*) FILTER (WHERE carted_at > viewed_at) AS carted,
-  count(*) FILTER (WHERE checkout_at > carted_at) AS checkout,
-  count(*) FILTER (WHERE purchased_at > checkout_at) AS purchased"""
-
-# DuckDB statement of the overall funnel.
-FUNNEL_OVERALL_SQL = f"""
-WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (SELECT {_STEP_COUNTS_SQL} FROM stages)
-SELECT viewed, carted, checkout, purchased,
-  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
-  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
-  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase
-FROM counts
-"""
-
-
-def funnel_by_dimension_sql(dimension: str) -> str:
-    """DuckDB statement of the funnel split by a ``shop_users`` column."""
-    return f"""
-WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (
-  SELECT u.{dimension}, {_STEP_COUNTS_SQL}
-  FROM stages s JOIN shop_users u ON u.user_id = s.user_id GROUP BY u.{dimension}
-)
-SELECT {dimension}, viewed,
-  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
-  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
-  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
-  {pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
-FROM counts ORDER BY viewed DESC, {dimension} ASC NULLS LAST
-"""
-
-
-FUNNEL_BY_DEVICE_SQL = funnel_by_dimension_sql("device")
-FUNNEL_BY_COUNTRY_SQL = funnel_by_dimension_sql("country")
-
-# DuckDB statement of the funnel grouped by the week of the first view.
-FUNNEL_WEEKLY_TREND_SQL = f"""
-WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (
-  SELECT CAST(date_trunc('week', CAST(viewed_at AS DATE)) AS DATE) AS week_start, {_STEP_COUNTS_SQL}
-  FROM stages GROUP BY 1
-)
-SELECT week_start, viewed, carted, checkout, purchased,
-  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
-  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
-  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
-  {pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
-FROM counts ORDER BY week_start
-"""
-
-
 def funnel_user_stages(
     events: DataFrame,
     steps: Sequence[str] = STEP_NAMES,
@@ -183,22 +112,6 @@ def funnel_weekly_trend(stages: DataFrame) -> DataFrame:
     ).orderBy("week_start")
 
 
-# DuckDB statement of the funnel grouped by the viewer's signup week.
-FUNNEL_BY_SIGNUP_WEEK_SQL = f"""
-WITH stages AS ({FUNNEL_USER_STAGES_SQL}), counts AS (
-  SELECT CAST(date_trunc('week', u.signup_date) AS DATE) AS cohort_week, {_STEP_COUNTS_SQL}
-  FROM stages s JOIN shop_users u ON u.user_id = s.user_id
-  WHERE u.signup_date IS NOT NULL GROUP BY 1
-)
-SELECT cohort_week, viewed, carted, checkout, purchased,
-  {pct_sql('carted', 'viewed')} AS pct_view_to_cart,
-  {pct_sql('checkout', 'carted')} AS pct_cart_to_checkout,
-  {pct_sql('purchased', 'checkout')} AS pct_checkout_to_purchase,
-  {pct_sql('purchased', 'viewed')} AS pct_view_to_purchase
-FROM counts ORDER BY cohort_week
-"""
-
-
 def funnel_by_signup_week(stages: DataFrame, users: DataFrame) -> DataFrame:
     """Funnel counts and rates per signup week (Monday start) of the viewer, to
     separate acquisition cohorts; viewers without a signup date are left out."""

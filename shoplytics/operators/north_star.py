@@ -18,91 +18,9 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import CART, PURCHASE, date_literal, event_date, ntz_literal, pct
 from shoplytics.operators.anchor import anchor_date
-from shoplytics.operators.sql_common import KEPT_EVENTS_SQL, pct_sql
 
 PERIODS = ("this_week", "prev_week")
 
-_WPAU_CTE = f"""
-kept AS ({KEPT_EVENTS_SQL}),
-days AS (SELECT DISTINCT CAST(event_time AS DATE) AS report_date FROM kept),
-buys AS (SELECT user_id, CAST(event_time AS DATE) AS d, revenue_cents FROM kept WHERE event_name = 'purchase'),
-daily AS (
-  SELECT days.report_date, count(DISTINCT buys.user_id) AS wpau,
-    CAST(coalesce(sum(buys.revenue_cents), 0) AS BIGINT) AS weekly_revenue_cents
-  FROM days LEFT JOIN buys ON buys.d BETWEEN days.report_date - 6 AND days.report_date
-  GROUP BY 1
-)"""
-
-# DuckDB statement of the daily WPAU series.
-WPAU_DAILY_SQL = f"WITH {_WPAU_CTE} SELECT report_date, wpau FROM daily ORDER BY report_date"
-
-# DuckDB statement of the last 14 rows of the daily series.
-WPAU_RECENT_SQL = f"""WITH {_WPAU_CTE}
-SELECT * FROM (SELECT report_date, wpau FROM daily ORDER BY report_date DESC LIMIT 14) ORDER BY report_date
-"""
-
-# DuckDB statement of WPAU with the revenue of the same trailing window.
-WPAU_REVENUE_WEIGHTED_DAILY_SQL = f"WITH {_WPAU_CTE} SELECT * FROM daily ORDER BY report_date"
-
-# DuckDB statement of the correlation of WPAU with weekly revenue.
-WPAU_REVENUE_CORRELATION_SQL = f"""WITH {_WPAU_CTE}
-SELECT count(*) AS n_days,
-  CASE WHEN count(*) < 2 OR stddev_pop(wpau) = 0 OR stddev_pop(weekly_revenue_cents) = 0 THEN NULL
-       ELSE corr(wpau, weekly_revenue_cents) END AS correlation
-FROM daily
-"""
-
-_PERIOD_CTE = f"""
-kept AS ({KEPT_EVENTS_SQL}),
-today AS (SELECT CAST(max(event_time) AS DATE) AS d FROM kept),
-periods AS (SELECT * FROM (VALUES ('this_week', 0, 6, 0), ('prev_week', 1, 13, 7)) p(period, ord, lo, hi)),
-tagged AS (
-  SELECT p.period, k.user_id, k.event_name, CAST(k.event_time AS DATE) AS d
-  FROM kept k, today t, periods p
-  WHERE CAST(k.event_time AS DATE) BETWEEN t.d - p.lo AND t.d - p.hi
-)"""
-
-# DuckDB statement of the this-week / last-week decomposition.
-WPAU_DECOMPOSITION_SQL = f"""WITH {_PERIOD_CTE}, agg AS (
-  SELECT period, count(DISTINCT user_id) AS wau,
-    count(DISTINCT CASE WHEN event_name = 'purchase' THEN user_id END) AS wpau
-  FROM tagged GROUP BY 1
-)
-SELECT p.period, coalesce(wau, 0) AS wau, coalesce(wpau, 0) AS wpau,
-  {pct_sql('wpau', 'wau')} AS purchase_conversion_pct
-FROM periods p LEFT JOIN agg USING (period) ORDER BY p.ord
-"""
-
-# DuckDB statement of new and returning weekly users.
-WAU_NEW_RETURNING_SQL = f"""WITH {_PERIOD_CTE},
-first_seen AS (SELECT user_id, min(CAST(event_time AS DATE)) AS f FROM kept GROUP BY 1),
-agg AS (
-  SELECT t.period, count(DISTINCT t.user_id) AS wau,
-    count(DISTINCT CASE WHEN fs.f BETWEEN td.d - p.lo AND td.d - p.hi THEN t.user_id END) AS new_users
-  FROM tagged t JOIN first_seen fs USING (user_id) JOIN periods p USING (period), today td
-  GROUP BY 1
-)
-SELECT p.period, coalesce(wau, 0) AS wau, coalesce(new_users, 0) AS new_users,
-  coalesce(wau, 0) - coalesce(new_users, 0) AS returning_users
-FROM periods p LEFT JOIN agg USING (period) ORDER BY p.ord
-"""
-
-# DuckDB statement of the cart-start and cart-to-pay rates.
-CONVERSION_DRIVERS_SQL = f"""WITH {_PERIOD_CTE}, per_user AS (
-  SELECT period, user_id, bool_or(event_name = 'add_to_cart') AS carted, bool_or(event_name = 'purchase') AS bought
-  FROM tagged GROUP BY 1, 2
-), agg AS (
-  SELECT period, count(*) AS wau, count(*) FILTER (WHERE carted) AS cart_users,
-    count(*) FILTER (WHERE carted AND bought) AS carted_buyers
-  FROM per_user GROUP BY 1
-)
-SELECT p.period, coalesce(wau, 0) AS wau, coalesce(cart_users, 0) AS cart_users,
-  coalesce(carted_buyers, 0) AS carted_buyers,
-  {pct_sql('cart_users', 'wau')} AS pct_cart_start,
-  {pct_sql('carted_buyers', 'cart_users')} AS pct_cart_to_pay
-FROM periods p LEFT JOIN agg USING (period) ORDER BY p.ord
-"""
-
 
 def report_dates(events: DataFrame) -> DataFrame:
     """Distinct dates with any kept event."""

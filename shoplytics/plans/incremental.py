@@ -5,28 +5,21 @@ the event store, only report dates whose trailing window [d − 6, d] holds a
 newly stored row can change; those dates are recomputed from the stored events
 of the dates their windows cover (partition-pruned reads) and written with a
 dynamic partition overwrite, so every other report date's files stay untouched.
-A rerun with the same batch merges nothing and therefore rewrites nothing.
+A rerun with the same batch merges nothing and therefore rewrites nothing. The
+dates to restate are stored before the merge and cleared after the rewrite, so a
+job that stops in between finishes its work when it runs again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators.north_star import wpau_daily
-from shoplytics.sources.store import LATE_EVENTS_MERGE_SQL, EventStore, merge_late_batch
-
-# DuckDB statement of the daily WPAU series over the merged table.
-WPAU_INCREMENTAL_REFRESH_SQL = f"""
-WITH m AS ({LATE_EVENTS_MERGE_SQL}),
-days AS (SELECT DISTINCT CAST(event_time AS DATE) AS report_date FROM m),
-buys AS (SELECT user_id, CAST(event_time AS DATE) AS d FROM m WHERE event_name = 'purchase')
-SELECT days.report_date, count(DISTINCT buys.user_id) AS wpau
-FROM days LEFT JOIN buys ON buys.d BETWEEN days.report_date - 6 AND days.report_date
-GROUP BY 1 ORDER BY 1
-"""
+from shoplytics.sources.store import EventStore, rows_to_add
 
 
 class WpauSeries:
@@ -57,6 +50,23 @@ class WpauSeries:
             .parquet(self.path)
         )
 
+    @property
+    def pending_path(self) -> str:
+        return f"{self.path}_pending"
+
+    def pending_dates(self) -> set[dt.date]:
+        """Dates of stored events that the series does not reflect yet."""
+        try:
+            return {r[0] for r in self.spark.read.schema("event_date date").parquet(self.pending_path).collect()}
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return set()
+            raise
+
+    def set_pending(self, dates: set[dt.date]) -> None:
+        rows = self.spark.createDataFrame([(d,) for d in sorted(dates)], "event_date date")
+        rows.coalesce(1).write.mode("overwrite").parquet(self.pending_path)
+
     def read(self) -> DataFrame:
         df = self.spark.read.parquet(self.path)
         return df.select(F.col("report_date").cast("date"), F.col("wpau").cast("long")).orderBy("report_date")
@@ -70,11 +80,15 @@ def affected_report_dates(new_dates: list[dt.date], days: int = 7) -> list[dt.da
 def refresh_wpau(store: EventStore, series: WpauSeries, late_raw: DataFrame, days: int = 7) -> DataFrame:
     """Merge ``late_raw`` into ``store`` and restate the affected report dates of
     ``series``; returns the full refreshed series."""
-    delta = merge_late_batch(store, late_raw)
-    new_dates = [r[0] for r in delta.select(F.to_date("event_time")).distinct().collect()]
-    affected = affected_report_dates(new_dates, days)
+    delta = rows_to_add(store, late_raw)
+    new_dates = {r[0] for r in delta.select(F.to_date("event_time")).distinct().collect()}
+    new_dates |= series.pending_dates()
+    series.set_pending(new_dates)
+    store.write_events(delta, mode="append")
+    affected = affected_report_dates(sorted(new_dates), days)
     if affected:
         needed = sorted({a - dt.timedelta(days=i) for a in affected for i in range(days)})
         recomputed = wpau_daily(store.events_on(needed), days).filter(F.col("report_date").isin(affected))
         series.overwrite_dates(recomputed)
+        series.set_pending(set())
     return series.read()

@@ -15,11 +15,6 @@ from pyspark.sql import DataFrame
 from shoplytics.operators import activity, clustering, engagement, funnel, north_star, retention, revenue, rfm
 from shoplytics.sources.store import EventStore
 
-# DuckDB statements of each report's main result.
-FUNNEL_RETENTION_REPORT_SQL = funnel.FUNNEL_OVERALL_SQL
-SEGMENTATION_REPORT_SQL = rfm.RFM_TOP_USERS_SQL
-NORTH_STAR_REPORT_SQL = north_star.WPAU_RECENT_SQL
-
 
 @dataclass
 class Report:

@@ -33,28 +33,21 @@ class EventStore:
     def users_path(self) -> str:
         return f"{self.root}/users"
 
-    def replace(self, events: DataFrame, users: DataFrame, files: int | None = None) -> None:
-        """Overwrite both tables. Both inputs are checked before anything is written.
-
-        Raw event files arrive in time order, so each write task already covers
-        few dates and events are written by date without a shuffle. For input in
-        no particular order, ``files`` range-clusters the events on (date, time)
-        into that many write tasks first (one sampling pass and one shuffle),
-        giving a few time-sorted files per date.
-        """
+    def replace(self, events: DataFrame, users: DataFrame) -> None:
+        """Overwrite both tables. Both inputs are checked before anything is written."""
         require_columns(events, STORED_EVENT_SCHEMA, "stored events")
         require_columns(users, USER_SCHEMA, "stored users")
-        self.write_events(events, mode="overwrite", files=files)
+        self.write_events(events, mode="overwrite")
         users.select(*USER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.users_path)
 
-    def write_events(self, events: DataFrame, mode: str, files: int | None = None) -> None:
-        """Write events partitioned by date. With ``files``, rows are first
-        range-partitioned on (date, time) into that many tasks, so each date is
-        written by few tasks (few files) and a very busy date is still split."""
+    def write_events(self, events: DataFrame, mode: str) -> None:
+        """Write events partitioned by date.
+
+        Rows are rebalanced on the date first: adaptive execution splits a busy date over several tasks and gives
+        one task many quiet dates, so late or wrongly dated rows do not make every task open a file for every date.
+        """
         rows = events.select(*STORED_EVENT_COLUMNS).withColumn(PARTITION_COLUMN, F.to_date("event_time"))
-        if files:
-            rows = rows.repartitionByRange(files, PARTITION_COLUMN, "event_time")
-        rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(self.events_path)
+        rows.hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(self.events_path)
 
     def events(self, with_date: bool = False) -> DataFrame:
         """The stored events; raises if the table does not exist.
@@ -96,17 +89,21 @@ def new_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.join(stored, cond, "left_anti")
 
 
-def merge_late_batch(store: EventStore, late_raw: DataFrame) -> DataFrame:
-    """Append to ``store`` the late rows it does not hold yet and return them.
+def rows_to_add(store: EventStore, late_raw: DataFrame) -> DataFrame:
+    """The late rows that ``store`` does not hold yet, under the load rules.
 
-    The batch gets the load rules; only stored partitions of the batch's own
-    event dates are compared (the list of dates is bounded by the calendar span
-    of the batch), and only the new rows are written, never the whole table.
+    Only stored partitions of the batch's own event dates are compared; the list of dates is bounded by the
+    calendar span of the batch.
     """
     batch = apply_load_rules(late_raw)
     dates = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()]
-    delta = materialize(new_rows(store.events_on(dates), batch))
-    store.write_events(delta, mode="append", files=max(1, min(len(dates), delta.rdd.getNumPartitions())))
+    return materialize(new_rows(store.events_on(dates), batch))
+
+
+def merge_late_batch(store: EventStore, late_raw: DataFrame) -> DataFrame:
+    """Append to ``store`` the late rows it does not hold yet and return them."""
+    delta = rows_to_add(store, late_raw)
+    store.write_events(delta, mode="append")
     return delta
 
 

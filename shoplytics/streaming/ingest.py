@@ -1,28 +1,27 @@
 """Streaming ingest of the raw event log into the stored events table.
 
 Accepted rows (non-null ``user_id`` and ``event_time``, null revenue read as 0)
-are de-duplicated on all stored columns plus ``received_at``: a repeated
-delivery is the same row received at the same instant. Because files arrive in
-``received_at`` order, a watermark on ``received_at`` bounds the de-duplication
-state; ``max_disorder`` is how far arrival order may run backwards. Rejected
-rows go, with all columns and a reason, to a quarantine table. Both sinks are
-file sinks with their own checkpoints, so a stopped job resumes where it left
-off with no row lost or stored twice.
+are stored once: a repeated delivery is the same row received at the same
+instant. Every micro-batch is compared with the stored rows of the same
+``received_at`` dates, so rows may arrive in any order and however late, and no
+state has to be kept in memory. A batch has a folder of its own, which a retry
+replaces. Rejected rows go, with all columns and a reason, to a quarantine table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoplytics.functions.columns import ntz_as_instant
 from shoplytics.sources.events import is_accepted, quarantine_reason
 from shoplytics.streaming.source import event_stream
 
 INGEST_KEY = ("user_id", "event_name", "event_time", "product_id", "revenue_cents", "received_at")
+RECEIVED_DATE = "received_date"
 
 # DuckDB statement of the table the ingest leaves after the whole stream.
 EVENTS_STREAM_INGEST_SQL = """
@@ -47,17 +46,25 @@ class IngestPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def accepted_stream(raw: DataFrame, max_disorder: str = "1 day") -> DataFrame:
-    rows = raw.filter(is_accepted()).select(
-        "user_id",
-        "event_name",
-        "event_time",
-        "product_id",
-        F.coalesce("revenue_cents", F.lit(0).cast("long")).alias("revenue_cents"),
-        "received_at",
-        ntz_as_instant("received_at").alias("_arrival"),
-    )
-    return rows.withWatermark("_arrival", max_disorder).dropDuplicates([*INGEST_KEY, "_arrival"]).drop("_arrival")
+def accepted_rows(raw: DataFrame) -> DataFrame:
+    revenue = F.coalesce("revenue_cents", F.lit(0).cast("long")).alias("revenue_cents")
+    return raw.filter(is_accepted()).select(*[revenue if c == "revenue_cents" else F.col(c) for c in INGEST_KEY])
+
+
+def store_batch(paths: IngestPaths, batch: DataFrame, batch_id: int) -> None:
+    """Write the distinct rows of a micro-batch that no other batch has stored."""
+    spark = batch.sparkSession
+    rows = batch.distinct().withColumn(RECEIVED_DATE, F.to_date("received_at"))
+    dates = [r[0] for r in rows.select(RECEIVED_DATE).distinct().collect()]
+    if batch_id:
+        stored = spark.read.schema(rows.schema.add("batch", "long")).parquet(paths.events)
+        same_dates = F.col(RECEIVED_DATE).isin([d for d in dates if d]) | F.col(RECEIVED_DATE).isNull()
+        stored = stored.filter((F.col("batch") != batch_id) & same_dates).select(*INGEST_KEY)
+        stored = stored.withColumnsRenamed({c: f"_stored_{c}" for c in INGEST_KEY})
+        same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in INGEST_KEY]
+        rows = rows.join(stored, reduce(Column.__and__, same), "left_anti")
+    rows = rows.hint("rebalance", RECEIVED_DATE)
+    rows.write.mode("overwrite").partitionBy(RECEIVED_DATE).parquet(f"{paths.events}/batch={batch_id}")
 
 
 def start_ingest(
@@ -67,18 +74,17 @@ def start_ingest(
     *,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    max_disorder: str = "1 day",
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the accepted-rows and quarantine streams."""
     raw = event_stream(spark, source_folder, file_glob, max_files_per_trigger)
 
-    def sink(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        w = df.writeStream.format("parquet").outputMode("append").option("path", path)
-        w = w.option("checkpointLocation", paths.checkpoint(name))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+    def start(writer: DataStreamWriter, name: str) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", paths.checkpoint(name))
+        return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start()
 
-    accepted = sink(accepted_stream(raw, max_disorder), paths.events, "events")
-    quarantined = sink(raw.filter(~is_accepted()).withColumn("reason", quarantine_reason()), paths.quarantine, "quarantine")
-    return accepted, quarantined
+    rejected = raw.filter(~is_accepted()).withColumn("reason", quarantine_reason())
+    return (
+        start(accepted_rows(raw).writeStream.foreachBatch(partial(store_batch, paths)), "events"),
+        start(rejected.writeStream.format("parquet").option("path", paths.quarantine), "quarantine"),
+    )

@@ -1,13 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from shop_data import data_root
 
 
 @pytest.fixture(scope="session")
@@ -35,10 +31,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    for t in ("shop_events", "shop_users", "late_events"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

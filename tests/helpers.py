@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from conftest import duck
+from shop_data import duck
 
 
 def _norm(v):

@@ -1,7 +1,7 @@
 """Approximate jobs stay within their stated error of the exact jobs."""
 
 import pytest
-from conftest import data_root
+from shop_data import data_root
 
 from shoplytics.plans import jobs
 

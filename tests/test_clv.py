@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import data_root
+from shop_data import data_root
 
 from shoplytics.operators import clv
 from shoplytics.plans import jobs

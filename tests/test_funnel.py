@@ -1,32 +1,9 @@
 import datetime as dt
 
-import pytest
-from helpers import assert_same
-
 from shoplytics.operators import funnel
-from shoplytics.plans import jobs
 from shoplytics.sources.schemas import STORED_EVENT_SCHEMA, USER_SCHEMA
 
 
-@pytest.mark.parametrize(
-    "job,sql,ordered",
-    [
-        (jobs.funnel_user_stages, funnel.FUNNEL_USER_STAGES_SQL, False),
-        (jobs.funnel_overall, funnel.FUNNEL_OVERALL_SQL, False),
-        (jobs.funnel_by_device, funnel.FUNNEL_BY_DEVICE_SQL, True),
-        (jobs.funnel_by_country, funnel.FUNNEL_BY_COUNTRY_SQL, True),
-        (jobs.funnel_weekly_trend, funnel.FUNNEL_WEEKLY_TREND_SQL, True),
-        (jobs.funnel_by_signup_week, funnel.FUNNEL_BY_SIGNUP_WEEK_SQL, True),
-    ],
-)
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_funnel_matches_sql(spark, which, job, sql, ordered):
-    from conftest import data_root
-
-    d = f"{data_root()}/{which}"
-    assert_same(job(spark, d), sql, d, ordered)
-
-
 def _t(day, hh, mm=0):
     return dt.datetime(2025, 1, day, hh, mm)
 

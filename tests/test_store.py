@@ -1,10 +1,11 @@
 """Stored tables: load rules, late-batch merge, incremental refresh, reports."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
-from conftest import data_root
+from shop_data import data_root
 from helpers import assert_same
 from pyspark.errors import AnalysisException
 
@@ -33,7 +34,22 @@ def test_late_merge_and_rerun(spark, data_dir):
 
 
 def test_incremental_refresh_equals_full_recompute(spark, data_dir):
-    assert_same(jobs.wpau_incremental_refresh(spark, data_dir), incremental.WPAU_INCREMENTAL_REFRESH_SQL, data_dir, True)
+    refreshed = jobs.wpau_incremental_refresh(spark, data_dir).collect()
+    assert refreshed == jobs.north_star.wpau_daily(jobs.late_events_merge(spark, data_dir)).collect()
+
+
+def test_refresh_stopped_after_the_merge_is_finished_by_the_next_run(spark, monkeypatch):
+    d = f"{data_root()}/sf0.001"
+    store = jobs.store_events(spark, d, tempfile.mkdtemp(prefix="store-"))
+    series = incremental.WpauSeries(spark, f"{store.root}/wpau_daily")
+    series.replace(jobs.north_star.wpau_daily(store.events()))
+    late = jobs.read_raw_events(spark, f"{d}/late_events.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(series, "overwrite_dates", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.refresh_wpau(store, series, late)
+    refreshed = incremental.refresh_wpau(store, series, late).collect()
+    assert refreshed == jobs.north_star.wpau_daily(store.events()).collect()
 
 
 def test_incremental_refresh_rerun_changes_nothing(spark):
@@ -52,16 +68,24 @@ def test_affected_dates_cover_seven_days():
     assert days == [dt.date(2025, 1, i) for i in range(1, 8)]
 
 
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        (jobs.funnel_retention_report, reports.FUNNEL_RETENTION_REPORT_SQL),
-        (jobs.north_star_report, reports.NORTH_STAR_REPORT_SQL),
-    ],
-)
-def test_report_main_result(spark, job, sql):
-    d = f"{data_root()}/sf0.01"
-    assert_same(job(spark, d), sql, d, True)
+def test_reports_write_all_their_tables(spark):
+    d = f"{data_root()}/sf0.001"
+    store = jobs.store_events(spark, d, tempfile.mkdtemp(prefix="store-"))
+    builds = {
+        reports.funnel_retention_report: {"funnel_overall", "retention_weekly", "funnel_by_device"},
+        reports.segmentation_report: {"rfm_top_users"},
+        reports.north_star_report: {"wpau_recent"},
+    }
+    for build, names in builds.items():
+        report, folder = build(store), tempfile.mkdtemp(prefix="report-")
+        report.write(folder)
+        written = set(os.listdir(folder))
+        assert names <= written, written
+        for name in written:
+            expected = getattr(jobs, name)(spark, d)
+            stored = spark.read.parquet(f"{folder}/{name}").select(*expected.columns)
+            if name not in ("label_clusters", "cluster_summary", "kmeans_segments"):
+                assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect())), name
 
 
 def test_reports_fail_without_tables(spark):

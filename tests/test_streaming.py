@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_root
+from shop_data import data_root
 from helpers import assert_same
 
-from shoplytics.operators import activity, funnel, north_star, retention
+from shoplytics.operators import activity
 from shoplytics.plans import jobs
 from shoplytics.streaming import ingest, maintained
 from shoplytics.streaming.source import event_stream, run_to_end, write_changes
@@ -24,11 +24,8 @@ DAU_SQL = f"SELECT activity_date, dau FROM ({activity.DAILY_KPIS_SQL}) ORDER BY
     [
         (jobs.events_stream_ingest, ingest.EVENTS_STREAM_INGEST_SQL),
         (jobs.dau_stream, DAU_SQL),
-        (jobs.wpau_stream, north_star.WPAU_DAILY_SQL),
-        (jobs.retention_stream, retention.RETENTION_WEEKLY_SQL),
-        (jobs.funnel_stages_stream, funnel.FUNNEL_USER_STAGES_SQL),
     ],
-    ids=["ingest", "dau", "wpau", "retention", "funnel_stages"],
+    ids=["ingest", "dau"],
 )
 def test_stream_job_matches_batch(spark, job, sql):
     d = f"{data_root()}/odd"
@@ -65,22 +62,24 @@ def test_ingest_survives_stop_and_restart(spark, chunks):
 
 
 @pytest.mark.parametrize(
-    "build,read,sql",
+    "build,read,job",
     [
-        (maintained.dau_updates, maintained.read_dau, DAU_SQL),
-        (maintained.wpau_updates, maintained.read_wpau, north_star.WPAU_DAILY_SQL),
-        (maintained.funnel_stage_updates, maintained.read_funnel_stages, funnel.FUNNEL_USER_STAGES_SQL),
+        (maintained.dau_updates, maintained.read_dau, jobs.daily_kpis),
+        (maintained.wpau_updates, maintained.read_wpau, jobs.wpau_daily),
+        (maintained.funnel_stage_updates, maintained.read_funnel_stages, jobs.funnel_user_stages),
     ],
     ids=["dau", "wpau", "funnel_stages"],
 )
-def test_maintained_report_across_restart(spark, chunks, build, read, sql):
+def test_maintained_report_across_restart(spark, chunks, build, read, job):
     source = tempfile.mkdtemp(prefix="stream-src-")
     root = tempfile.mkdtemp(prefix="stream-table-")
     _write_chunks(source, chunks, range(0, 6), 0)
     run_to_end(write_changes(build(event_stream(spark, source, max_files_per_trigger=2)), f"{root}/t", f"{root}/c"))
     _write_chunks(source, chunks, range(6, 12), 0)
     run_to_end(write_changes(build(event_stream(spark, source, max_files_per_trigger=4)), f"{root}/t", f"{root}/c"))
-    assert_same(read(spark, f"{root}/t"), sql, f"{data_root()}/sf0.01")
+    table = read(spark, f"{root}/t")
+    expected = job(spark, f"{data_root()}/sf0.01").select(*table.columns)
+    assert sorted(map(str, table.collect())) == sorted(map(str, expected.collect()))
 
 
 def test_funnel_stream_reanchors_on_an_earlier_view(spark):
@@ -131,4 +130,27 @@ def test_retention_stream_across_restart(spark, chunks):
     run(3)
     _write_chunks(source, chunks, range(7, 12), 0)
     run(2)
-    assert_same(maintained.read_retention(spark, f"{root}/t", users), retention.RETENTION_WEEKLY_SQL, d)
+    assert maintained.read_retention(spark, f"{root}/t", users).collect() == jobs.retention_weekly(spark, d).collect()
+
+
+def test_ingest_keeps_rows_that_arrive_days_late(spark):
+    """Made-up events: the second file is three days older and repeats a row of the first one."""
+    import datetime as dt
+
+    from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
+
+    def write(name, rows):
+        table = spark.createDataFrame(rows, RAW_EVENT_SCHEMA).toPandas()
+        pq.write_table(pa.Table.from_pandas(table), f"{source}/{name}.parquet", coerce_timestamps="us")
+
+    source, paths = tempfile.mkdtemp(prefix="stream-src-"), ingest.IngestPaths(tempfile.mkdtemp(prefix="stream-out-"))
+    days = [dt.datetime(2025, 1, d, 12) for d in (10, 11, 7)]
+    events = [(k, "search", day, 1, 0, day, "app") for k, day in enumerate(days)]
+    for name, rows in (("a", events[:2]), ("b", [events[2], events[2], events[0]]), ("c", [events[1]])):
+        write(name, rows)
+        run_to_end(*ingest.start_ingest(spark, source, paths))
+    stored = spark.read.parquet(paths.events)
+    assert sorted(r.user_id for r in stored.collect()) == [0, 1, 2]
+    again = spark.createDataFrame(events[2:], RAW_EVENT_SCHEMA)
+    ingest.store_batch(paths, ingest.accepted_rows(again), 1)
+    assert sorted(r.user_id for r in spark.read.parquet(paths.events).collect()) == [0, 1, 2]

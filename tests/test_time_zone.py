@@ -1,7 +1,7 @@
 """Results do not depend on the session time zone (timestamps are naive)."""
 
 import pytest
-from conftest import data_root
+from shop_data import data_root
 from helpers import spark_rows
 
 from shoplytics.plans import jobs
