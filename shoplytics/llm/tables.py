@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.shingles import mix, words_by_text
+from shoplytics.llm.shingles import mix, shingle_hashes, words_by_text
 
 # Labelled rows that a classifier is fitted on at most, apart from the spread of the draw.
 MOST_LABELLED = 30_000
@@ -51,10 +51,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = M
 
 
 def _add_sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Two MinHash values of a text's words; texts that share most words mostly share at least one of the two."""
+    """Two MinHash values of a text's shingles; near copies mostly share at least one of the two."""
     for batch in batches:
-        words = list(words_by_text(batch["text"].tolist()))
+        sets = [shingle_hashes(words) for words in words_by_text(batch["text"].tolist())]
         for name, seed in (("first", 1), ("second", 2)):
-            lowest = [mix(w ^ np.uint64(seed)).min(initial=np.uint64(2**64 - 1)) for w in words]
+            lowest = [mix(s ^ np.uint64(seed)).min(initial=np.uint64(2**64 - 1)) for s in sets]
             batch[name] = np.array(lowest, np.uint64).view(np.int64)
         yield batch

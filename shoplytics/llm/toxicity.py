@@ -77,15 +77,21 @@ def votes(text: str | None, found: Set[str]) -> int:
     return mask | sum(1 << (WORD_VOTERS + STEM_VOTERS + k) for k, fires in enumerate(patterns) if fires)
 
 
-def posterior_labels(fired: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def posterior_labels(
+    fired: np.ndarray, counts: np.ndarray, labelled: np.ndarray | None = None, rounds: int = 100
+) -> np.ndarray:
     """The probability that each vote pattern means a toxic document, by expectation maximisation.
 
     ``fired`` has a row of zeros and ones for each pattern, ``counts`` its documents. A voter's evidence is divided by
     one plus its correlations with the other voters within a class, so voters that repeat each other count once.
+    ``labelled``, the documents of each pattern that are labelled toxic, counts as much as the votes and keeps the two
+    classes apart where few voters fire.
     """
     posterior = np.where(fired[:, : WORD_VOTERS + STEM_VOTERS].any(axis=1), 0.9, 0.02)
     for _ in range(rounds):
         toxic, clean = posterior * counts, (1 - posterior) * counts
+        if labelled is not None:
+            toxic, clean = toxic + labelled, clean + counts - labelled
         if_toxic = (toxic @ fired + 0.5) / (toxic.sum() + 1)
         if_clean = (clean @ fired + 0.5) / (clean.sum() + 1)
         rest = fired - np.outer(posterior, if_toxic) - np.outer(1 - posterior, if_clean)
@@ -127,10 +133,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     lexicon = sorted({row.term for row in marking.collect()}.union(INSULTS))
     if not toxic:
         return base
-    voted = materialize(sample.mapInPandas(_vote(frozenset(lexicon)), "terms array<string>, votes long"))
-    patterns = voted.groupBy("votes").count().toPandas()
+    voted = sample.mapInPandas(_vote(frozenset(lexicon)), "terms array<string>, votes long, label double")
+    voted = materialize(voted)
+    patterns = voted.groupBy("votes").agg(F.count("*").alias("count"), F.sum("label").alias("labelled")).toPandas()
     fired = (patterns["votes"].to_numpy()[:, None] >> np.arange(VOTERS)) & 1
-    patterns["toxic"] = posterior_labels(fired.astype(float), patterns["count"].to_numpy(float))
+    patterns["toxic"] = posterior_labels(fired.astype(float), *patterns[["count", "labelled"]].to_numpy(float).T)
     posterior = docs.sparkSession.createDataFrame(patterns[["votes", "toxic"]])
     sides = [(1.0, F.col("toxic")), (0.0, 1 - F.col("toxic"))]
     sides = F.array(*[F.struct(F.lit(label).alias("label"), weight.alias("weight")) for label, weight in sides])
@@ -157,7 +164,7 @@ def _vote(lexicon: frozenset[str]):
         for batch in batches:
             found = [evidence(text, lexicon) for text in batch["text"]]
             masks = [votes(text, f) for text, f in zip(batch["text"], found, strict=True)]
-            yield pd.DataFrame({"terms": [sorted(f) for f in found], "votes": masks})
+            yield pd.DataFrame({"terms": [sorted(f) for f in found], "votes": masks, "label": batch["label"]})
 
     return vote
 
