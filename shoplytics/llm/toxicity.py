@@ -77,9 +77,7 @@ def votes(text: str | None, found: Set[str]) -> int:
     return mask | sum(1 << (WORD_VOTERS + STEM_VOTERS + k) for k, fires in enumerate(patterns) if fires)
 
 
-def posterior_labels(
-    fired: np.ndarray, counts: np.ndarray, labelled: np.ndarray | None = None, rounds: int = 100
-) -> np.ndarray:
+def posterior_labels(fired: np.ndarray, counts: np.ndarray, labelled: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The probability that each vote pattern means a toxic document, by expectation maximisation.
 
     ``fired`` has a row of zeros and ones for each pattern, ``counts`` its documents. A voter's evidence is divided by
@@ -87,11 +85,9 @@ def posterior_labels(
     ``labelled``, the documents of each pattern that are labelled toxic, counts as much as the votes and keeps the two
     classes apart where few voters fire.
     """
-    posterior = np.where(fired[:, : WORD_VOTERS + STEM_VOTERS].any(axis=1), 0.9, 0.02)
+    posterior = (labelled + labelled.sum() / counts.sum()) / (counts + 1)
     for _ in range(rounds):
-        toxic, clean = posterior * counts, (1 - posterior) * counts
-        if labelled is not None:
-            toxic, clean = toxic + labelled, clean + counts - labelled
+        toxic, clean = posterior * counts + labelled, (1 - posterior) * counts + counts - labelled
         if_toxic = (toxic @ fired + 0.5) / (toxic.sum() + 1)
         if_clean = (clean @ fired + 0.5) / (clean.sum() + 1)
         rest = fired - np.outer(posterior, if_toxic) - np.outer(1 - posterior, if_clean)

@@ -23,7 +23,7 @@ def test_held_out_accuracy(spark):
 
 
 def test_label_model_recovers_voter_quality():
-    """Made-up votes: good voters, one that fires at random, and one good voter present five times over."""
+    """Made-up votes: good voters, one that fires at random, and one good voter many times over; 3% of labels are wrong."""
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.1
     fired = np.zeros((len(truth), VOTERS))
@@ -31,7 +31,8 @@ def test_label_model_recovers_voter_quality():
         fired[:, k] = np.where(truth, rng.random(len(truth)) < 0.7, rng.random(len(truth)) < 0.02)
     fired[:, 6] = rng.random(len(truth)) < 0.3
     fired[:, 16:] = fired[:, :1]
-    posterior = posterior_labels(fired, np.ones(len(truth)))
+    labelled = (truth ^ (rng.random(len(truth)) < 0.03)).astype(float)
+    posterior = posterior_labels(fired, np.ones(len(truth)), labelled)
     assert ((posterior > 0.5) == truth).mean() > 0.98
 
 
