@@ -4,15 +4,10 @@ Per purchaser, with purchase days as transaction periods: ``frequency`` x is the
 number of repeat purchase days, ``recency`` t_x the days from the first to the
 last purchase day, and ``tenure`` T the days from the first purchase to the
 anchor date. The four model parameters (r, α, a, b) are fitted by maximum
-likelihood. Purchasers are first reduced by Spark to distinct (x, t_x, T)
-triples with counts, a table bounded by the calendar span rather than by the
-number of purchasers. A small triple table is collected once and the optimizer
-evaluates it with NumPy; a large one stays distributed, and each optimizer step
-evaluates the log-likelihood at a batch of parameter points in one Spark
-aggregation (the Gamma-function ratios use a Stirling series written as column
-arithmetic). No per-customer row reaches the driver. Expected purchases
-over a horizon use the model's conditional expectation, with the Gauss
-hypergeometric series summed the same way.
+likelihood. Purchasers are first reduced to distinct (x, t_x, T) triples with
+counts; every step of the optimizer sums their likelihood in one Spark job, and
+only one row per partition reaches the driver. Expected purchases over a horizon
+are the model's conditional expectation, integrated over the dropout probability.
 """
 
 from __future__ import annotations
@@ -20,19 +15,24 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import PURCHASE, date_literal, event_date
+from shoplytics.functions.workspace import materialize
 from shoplytics.operators.anchor import anchor_date
 
 PARAMS = ("r", "alpha", "a", "b")
+TRIPLE = ("frequency", "recency_days", "tenure_days")
 # Log-parameters are kept within ±BOUND, i.e. parameters within e^±12.
 BOUND = 12.0
+# Nodes of the integral over the dropout probability.
+NODES = np.linspace(-10, 10, 801)
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,11 @@ class BgNbdFit:
     log_likelihood: float
     iterations: int
 
+    @property
+    def at_bound(self) -> list[str]:
+        """Parameters that ended on the edge of the allowed range, where the data do not determine them."""
+        return [name for name in PARAMS if abs(math.log(getattr(self, name))) > BOUND - 1e-6]
+
     def as_dict(self) -> dict:
         return {"r": self.r, "alpha": self.alpha, "a": self.a, "b": self.b, "log_likelihood": self.log_likelihood}
 
@@ -72,44 +77,8 @@ def purchase_history(events: DataFrame, as_of: dt.date | None = None) -> DataFra
     )
 
 
-def _log_gamma(z: Column) -> Column:
-    """ln Γ(z) for z > 0 as plain column arithmetic (kept in generated code):
-    Stirling's series at z + 7, shifted back by ln(z(z+1)…(z+6)). Absolute
-    error below 1e-10."""
-    w = z + F.lit(7.0)
-    product = z
-    for i in range(1, 7):
-        product = product * (z + F.lit(float(i)))
-    series = (
-        (w - 0.5) * F.log(w)
-        - w
-        + F.lit(0.5 * math.log(2 * math.pi))
-        + F.lit(1.0) / (12.0 * w)
-        - F.lit(1.0) / (360.0 * F.pow(w, 3))
-        + F.lit(1.0) / (1260.0 * F.pow(w, 5))
-        - F.lit(1.0) / (1680.0 * F.pow(w, 7))
-    )
-    return series - F.log(product)
-
-
-def _log_rising(c: Column, x: Column) -> Column:
-    """ln Γ(c + x) − ln Γ(c), zero when x = 0."""
-    return F.when(x > 0, _log_gamma(c + x.cast("double")) - _log_gamma(c)).otherwise(F.lit(0.0))
-
-
-def _log_likelihood(r: Column, alpha: Column, a: Column, b: Column) -> Column:
-    x, tx, t = (F.col(c).cast("double") for c in ("frequency", "recency_days", "tenure_days"))
-    xi = F.col("frequency")
-    a1 = _log_rising(r, xi) + r * F.log(alpha)
-    a2 = _log_rising(b, xi) - _log_rising(a + b, xi)
-    a3 = -(r + x) * F.log(alpha + t)
-    a4 = F.log(a) - F.log(b + x - 1) - (r + x) * F.log(alpha + tx)
-    top = F.greatest(a3, a4)
-    with_death = top + F.log(F.exp(a3 - top) + F.exp(a4 - top))
-    return a1 + a2 + F.when(xi > 0, with_death).otherwise(a3)
-
-
-def _log_gamma_np(z: np.ndarray) -> np.ndarray:
+def _log_gamma(z: np.ndarray) -> np.ndarray:
+    """ln Γ(z) for z > 0: Stirling's series at z + 7, shifted back; the absolute error is below 1e-10."""
     w = z + 7.0
     product = z.copy()
     for i in range(1, 7):
@@ -119,50 +88,34 @@ def _log_gamma_np(z: np.ndarray) -> np.ndarray:
     return series - np.log(product)
 
 
-def _rising_np(c: float, x: np.ndarray) -> np.ndarray:
-    return np.where(x > 0, _log_gamma_np(c + x) - _log_gamma_np(np.full_like(x, c)), 0.0)
+def _log_rising(c: float, x: np.ndarray) -> np.ndarray:
+    """ln Γ(c + x) − ln Γ(c), zero when x = 0."""
+    return np.where(x > 0, _log_gamma(c + x) - _log_gamma(np.full_like(x, c)), 0.0)
 
 
-def _evaluate_local(arrays: tuple[np.ndarray, ...], points: list[np.ndarray]) -> np.ndarray:
-    """The same total log-likelihood as :func:`_evaluate`, on collected triples."""
-    x, tx, t, n = arrays
-    out = []
-    for r, alpha, a, b in points:
-        with np.errstate(all="ignore"):
-            a1 = _rising_np(r, x) + r * math.log(alpha)
-            a2 = _rising_np(b, x) - _rising_np(a + b, x)
-            a3 = -(r + x) * np.log(alpha + t)
-            a4 = math.log(a) - np.log(b + x - 1) - (r + x) * np.log(alpha + tx)
-            top = np.maximum(a3, a4)
-            with_death = top + np.log(np.exp(a3 - top) + np.exp(a4 - top))
-            ll = a1 + a2 + np.where(x > 0, with_death, a3)
-            total = float(np.sum(n * ll))
-        out.append(total if np.isfinite(total) else -np.inf)
-    return np.array(out)
+def _log_likelihood(x: np.ndarray, tx: np.ndarray, t: np.ndarray, point: np.ndarray) -> np.ndarray:
+    r, alpha, a, b = point
+    with np.errstate(all="ignore"):
+        a1 = _log_rising(r, x) + r * math.log(alpha)
+        a2 = _log_rising(b, x) - _log_rising(a + b, x)
+        a3 = -(r + x) * np.log(alpha + t)
+        a4 = math.log(a) - np.log(b + x - 1) - (r + x) * np.log(alpha + tx)
+        return a1 + a2 + np.where(x > 0, np.logaddexp(a3, a4), a3)
 
 
-def _evaluate(triples: DataFrame, points: list[np.ndarray]) -> np.ndarray:
-    """Total log-likelihood at each parameter point (natural scale), one job.
+def total_log_likelihood(triples: DataFrame, points: list[np.ndarray]) -> np.ndarray:
+    """Total log-likelihood of ``triples`` (with counts ``n``) at each parameter point, in one job."""
 
-    The points travel as one array literal, so the generated code is the same
-    for every step and is compiled once.
-    """
-    batch = F.array(
-        *[
-            F.struct(F.lit(i).alias("pid"), *[F.lit(float(v)).alias(n) for n, v in zip(PARAMS, p)])
-            for i, p in enumerate(points)
-        ]
-    )
-    per_point = triples.select("frequency", "recency_days", "tenure_days", "n", F.explode(batch).alias("p"))
-    # Evaluate in a projection (where repeated sub-terms are computed once) before summing.
-    params = per_point.select("frequency", "recency_days", "tenure_days", "n", *[F.col(f"p.{n}").alias(n) for n in ("pid", *PARAMS)])
-    terms = params.select("pid", (F.col("n") * _log_likelihood(*(F.col(n) for n in PARAMS))).alias("ll"))
-    rows = terms.groupBy("pid").agg(F.sum("ll").alias("ll")).collect()
-    out = np.full(len(points), -np.inf)
-    for row in rows:
-        if row["ll"] is not None and not math.isnan(row["ll"]):
-            out[row["pid"]] = row["ll"]
-    return out
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros(len(points))
+        for batch in batches:
+            x, tx, t, n = (batch[c].to_numpy(float) for c in (*TRIPLE, "n"))
+            totals += [np.sum(n * _log_likelihood(x, tx, t, point)) for point in points]
+        yield pd.DataFrame({"totals": [totals]})
+
+    parts = triples.select(*TRIPLE, "n").mapInPandas(add_up, "totals array<double>").collect()
+    totals = np.sum([row.totals for row in parts], axis=0)
+    return np.where(np.isfinite(totals), totals, -np.inf)
 
 
 def _derivative_points(theta: np.ndarray, h: float) -> list[np.ndarray]:
@@ -199,127 +152,117 @@ def _derivatives(vals: np.ndarray, h: float) -> tuple[float, np.ndarray, np.ndar
     return f0, g, hess
 
 
-def fit_bgnbd(history: DataFrame, max_iter: int = 40, tol: float = 1e-9, local_limit: int = 100_000) -> BgNbdFit:
+def fit_bgnbd(history: DataFrame, max_iter: int = 40, tol: float = 1e-9) -> BgNbdFit:
     """Maximum-likelihood BG/NBD parameters: damped Newton steps on the
     log-parameters with finite-difference derivatives.
 
     The likelihood depends on purchasers only through the distinct
     (x, t_x, T) triples and their counts, whose number is bounded by the
-    calendar span, not by the number of purchasers. When there are at most
-    ``local_limit`` triples they are collected once and every step is evaluated
-    with NumPy; otherwise each step is two Spark aggregations over the triples
-    (the 33-point gradient and Hessian stencil, then a batch of step lengths)."""
-    triples = (
-        history.groupBy("frequency", "recency_days", "tenure_days")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        totals = triples.agg(F.sum("n"), F.sum(F.col("n") * F.col("tenure_days"))).first()
-        n_total = totals[0] or 0
-        if n_total == 0:
-            return BgNbdFit(float("nan"), float("nan"), float("nan"), float("nan"), float("nan"), 0)
-        mean_tenure = max(1.0, float(totals[1]) / n_total)
-        if triples.count() <= local_limit:
-            rows = triples.collect()
-            arrays = tuple(
-                np.array([row[c] for row in rows], dtype=float) for c in ("frequency", "recency_days", "tenure_days", "n")
-            )
-
-            def evaluate(pts):
-                return _evaluate_local(arrays, pts)
-
-        else:
-
-            def evaluate(pts):
-                return _evaluate(triples, pts)
-
-        def objective(thetas: list[np.ndarray]) -> np.ndarray:
-            return -evaluate([np.exp(t) for t in thetas]) / n_total
-
-        # Start at r = a = b = 1 with the time scale at the mean tenure; steps are
-        # capped and parameters kept within e^±12 so a flat start cannot diverge.
-        theta, h, it = np.array([0.0, math.log(mean_tenure), 0.0, 0.0]), 1e-4, 0
-        f = float(objective([theta])[0])
-        for it in range(1, max_iter + 1):
-            f0, g, hess = _derivatives(objective(_derivative_points(theta, h)), h)
-            # Parameters pinned at a bound with the gradient pushing outward stay
-            # fixed (projected Newton); the step is solved on the others.
-            pinned = ((theta >= BOUND - 1e-9) & (g < 0)) | ((theta <= -BOUND + 1e-9) & (g > 0))
-            free = ~pinned
-            direction = np.zeros(4)
-            if free.any():
-                hf, gf = hess[np.ix_(free, free)], g[free]
-                lowest = float(np.linalg.eigvalsh(hf).min())
-                damp = 0.0 if lowest > 1e-8 else 1e-6 - lowest
-                direction[free] = -np.linalg.solve(hf + damp * np.eye(int(free.sum())), gf)
-            longest = float(np.max(np.abs(direction)))
-            if longest == 0.0:
-                break
-            if longest > 2.0:
-                direction *= 2.0 / longest
-            steps = [0.5**k for k in range(12)]
-            candidates = [np.clip(theta + s * direction, -BOUND, BOUND) for s in steps]
-            trial = objective(candidates)
-            ok = [
-                k
-                for k, v in enumerate(trial)
-                if np.isfinite(v) and v <= f0 + 1e-4 * (g @ (candidates[k] - theta))
-            ]
-            if not ok:
-                break
-            theta = candidates[ok[0]]
-            new_f = float(trial[ok[0]])
-            done = abs(f0 - new_f) <= tol * max(1.0, abs(f0))
-            f = new_f
-            if done:
-                break
-        r, alpha, a, b = (float(v) for v in np.exp(theta))
-        return BgNbdFit(r, alpha, a, b, float(-f * n_total), it)
-    finally:
-        triples.unpersist()
-
-
-def _hyp2f1(a: Column, b: Column, c: Column, z: Column, terms: int) -> Column:
-    """Gauss hypergeometric series 2F1(a, b; c; z) for |z| < 1, first ``terms`` terms."""
-    init = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-
-    def step(acc, j):
-        jd = j.cast("double")
-        term = acc["term"] * (a + jd) * (b + jd) / ((c + jd) * (jd + 1)) * z
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(terms - 1)), init, step)["total"]
-
-
-def predict_purchases(history: DataFrame, fit: BgNbdFit, horizon_days: int, series_terms: int = 400) -> DataFrame:
+    calendar span, not by the number of purchasers. Each step is two Spark jobs
+    over the triples: the 33-point gradient and Hessian stencil, then a batch of
+    step lengths."""
+    triples = materialize(history.groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("n")))
+    n_total, days = triples.agg(F.sum("n"), F.sum(F.col("n") * F.col("tenure_days"))).first()
+    if not n_total:
+        return BgNbdFit(float("nan"), float("nan"), float("nan"), float("nan"), float("nan"), 0)
+    mean_tenure = max(1.0, float(days) / n_total)
+
+    def objective(thetas: list[np.ndarray]) -> np.ndarray:
+        return -total_log_likelihood(triples, [np.exp(t) for t in thetas]) / n_total
+
+    # Start at r = a = b = 1 with the time scale at the mean tenure; steps are
+    # capped and parameters kept within e^±12 so a flat start cannot diverge.
+    theta, h, it = np.array([0.0, math.log(mean_tenure), 0.0, 0.0]), 1e-4, 0
+    f = float(objective([theta])[0])
+    for it in range(1, max_iter + 1):
+        f0, g, hess = _derivatives(objective(_derivative_points(theta, h)), h)
+        # Parameters pinned at a bound with the gradient pushing outward stay
+        # fixed (projected Newton); the step is solved on the others.
+        pinned = ((theta >= BOUND - 1e-9) & (g < 0)) | ((theta <= -BOUND + 1e-9) & (g > 0))
+        free = ~pinned
+        direction = np.zeros(4)
+        if free.any():
+            hf, gf = hess[np.ix_(free, free)], g[free]
+            lowest = float(np.linalg.eigvalsh(hf).min())
+            damp = 0.0 if lowest > 1e-8 else 1e-6 - lowest
+            direction[free] = -np.linalg.solve(hf + damp * np.eye(int(free.sum())), gf)
+        longest = float(np.max(np.abs(direction)))
+        if longest == 0.0:
+            break
+        if longest > 2.0:
+            direction *= 2.0 / longest
+        steps = [0.5**k for k in range(12)]
+        candidates = [np.clip(theta + s * direction, -BOUND, BOUND) for s in steps]
+        trial = objective(candidates)
+        ok = [
+            k
+            for k, v in enumerate(trial)
+            if np.isfinite(v) and v <= f0 + 1e-4 * (g @ (candidates[k] - theta))
+        ]
+        if not ok:
+            break
+        theta = candidates[ok[0]]
+        new_f = float(trial[ok[0]])
+        done = abs(f0 - new_f) <= tol * max(1.0, abs(f0))
+        f = new_f
+        if done:
+            break
+    r, alpha, a, b = (float(v) for v in np.exp(theta))
+    return BgNbdFit(r, alpha, a, b, float(-f * n_total), it)
+
+
+def purchases_if_alive(x: np.ndarray, t: np.ndarray, fit: BgNbdFit, horizon_days: float) -> np.ndarray:
+    """Expected purchase days in the horizon of buyers with ``x`` repeats and tenure ``t`` who are still active.
+
+    Given the dropout probability p, that is (1 − (1 + p·h)^−(r + x)) / p with h = horizon / (α + T); p follows
+    a Beta(a, b + x) distribution. The integral runs over the log-odds of p, spread around their mode.
+    """
+    pairs, place = np.unique(np.column_stack([x, t]), axis=0, return_inverse=True)
+    expected = np.empty(len(pairs))
+    for repeats in np.unique(pairs[:, 0]):
+        chosen = pairs[:, 0] == repeats
+        left, right = fit.a, fit.b + repeats
+        odds = math.log(left / right) + math.sqrt(1 / left + 1 / right) * np.sinh(NODES)
+        log_p = -np.logaddexp(0, -odds)
+        log_weight = left * log_p - right * np.logaddexp(0, odds)
+        weight = np.exp(log_weight - log_weight.max()) * np.cosh(NODES)
+        p = np.maximum(np.exp(log_p), 1e-200)
+        h = horizon_days / (fit.alpha + pairs[chosen, 1])
+        bought = -np.expm1(-(fit.r + repeats) * np.log1p(np.outer(h, p))) / p
+        expected[chosen] = bought @ weight / weight.sum()
+    return expected[place.reshape(-1)]
+
+
+def predict_purchases(history: DataFrame, fit: BgNbdFit, horizon_days: int) -> DataFrame:
     """``history`` plus ``p_alive`` and ``expected_purchases`` (purchase days in
     the next ``horizon_days``) under fitted BG/NBD parameters."""
+
+    @F.pandas_udf("double")
+    def if_alive(frequency: pd.Series, tenure: pd.Series) -> pd.Series:
+        return pd.Series(purchases_if_alive(frequency.to_numpy(float), tenure.to_numpy(float), fit, horizon_days))
+
     r, alpha, a, b = (F.lit(v) for v in (fit.r, fit.alpha, fit.a, fit.b))
-    x, tx, t = (F.col(c).cast("double") for c in ("frequency", "recency_days", "tenure_days"))
-    horizon = F.lit(float(horizon_days))
+    x, tx, t = (F.col(c).cast("double") for c in TRIPLE)
     death = F.when(F.col("frequency") > 0, a / (b + x - 1) * F.pow((alpha + t) / (alpha + tx), r + x)).otherwise(0.0)
-    series = _hyp2f1(r + x, b + x, a + b + x - 1, horizon / (alpha + t + horizon), series_terms)
-    expected = (
-        (a + b + x - 1) / (a - 1) * (F.lit(1.0) - F.pow((alpha + t) / (alpha + t + horizon), r + x) * series) / (F.lit(1.0) + death)
+    return history.withColumn("p_alive", F.lit(1.0) / (F.lit(1.0) + death)).withColumn(
+        "expected_purchases", F.col("p_alive") * if_alive("frequency", "tenure_days")
     )
-    return history.withColumn("p_alive", F.lit(1.0) / (F.lit(1.0) + death)).withColumn("expected_purchases", expected)
 
 
-def clv_bgnbd(
-    events: DataFrame, horizon_days: int = 90, as_of: dt.date | None = None, series_terms: int = 400
-) -> DataFrame:
+def clv_bgnbd(events: DataFrame, horizon_days: int = 90, as_of: dt.date | None = None) -> DataFrame:
     """Per purchaser: BG/NBD probability of being active, expected purchase days
     in the next ``horizon_days`` and lifetime value at their average order value.
-    The fitted parameters are kept in the metadata of ``clv_cents``."""
+    ``at_bound`` names the parameters that the data leave open and that ended on the edge of their range. The
+    fitted parameters are kept in the metadata of ``clv_cents``."""
     history = purchase_history(events, as_of)
     fit = fit_bgnbd(history)
     if math.isnan(fit.r):
         return history.select(
             "user_id", "frequency", "recency_days", "tenure_days", "avg_order_cents",
             *[F.lit(None).cast("double").alias(c) for c in ("p_alive", "expected_purchases", "clv_cents")],
+            F.lit(None).cast("array<string>").alias("at_bound"),
         )
-    predicted = predict_purchases(history, fit, horizon_days, series_terms)
+    predicted = predict_purchases(history, fit, horizon_days)
     meta = {"bgnbd": json.dumps({**fit.as_dict(), "horizon_days": horizon_days})}
     return predicted.select(
         "user_id",
@@ -330,6 +273,7 @@ def clv_bgnbd(
         "p_alive",
         "expected_purchases",
         (F.col("expected_purchases") * F.col("avg_order_cents")).alias("clv_cents", metadata=meta),
+        F.lit(fit.at_bound).cast("array<string>").alias("at_bound"),
     )
 
 

@@ -1,5 +1,5 @@
-"""BG/NBD lifetime value: the Spark log-likelihood against a direct NumPy
-evaluation, and the fitted point against its neighbours."""
+"""BG/NBD lifetime value: the log-likelihood against its formula, the fitted point against
+its neighbours, and the expected purchases against the closed form."""
 
 import math
 
@@ -35,7 +35,7 @@ def test_log_likelihood_matches_direct_formula(spark, history):
     triples = history.groupBy("frequency", "recency_days", "tenure_days").count().withColumnRenamed("count", "n")
     rows = [tuple(r) for r in triples.collect()]
     points = [np.array(p) for p in ([0.8, 30.0, 0.5, 2.0], [2.0, 45.0, 3.0, 10.0])]
-    got = clv._evaluate(triples, points)
+    got = clv.total_log_likelihood(triples, points)
     for p, value in zip(points, got):
         assert value == pytest.approx(brute_force_ll(rows, *p), rel=1e-9)
 
@@ -93,12 +93,25 @@ def test_holdout_forecast_beats_a_flat_guess(spark):
     assert model_error < flat_error
 
 
-def test_local_and_distributed_fits_agree(spark, history):
-    local = clv.fit_bgnbd(history)
-    distributed = clv.fit_bgnbd(history, local_limit=0)
-    assert local.log_likelihood == pytest.approx(distributed.log_likelihood, rel=1e-7)
-    triples = history.groupBy("frequency", "recency_days", "tenure_days").count().withColumnRenamed("count", "n")
-    rows = triples.collect()
-    arrays = tuple(np.array([r[c] for r in rows], dtype=float) for c in ("frequency", "recency_days", "tenure_days", "n"))
-    points = [np.array([0.8, 30.0, 0.5, 2.0]), np.array([2.0, 45.0, 3.0, 10.0])]
-    assert clv._evaluate_local(arrays, points) == pytest.approx(clv._evaluate(triples, points), rel=1e-10)
+@pytest.mark.parametrize("alpha", [0.1, 0.3, 5.0, 38.0, 100.0])
+@pytest.mark.parametrize("a, b", [(0.4, 2.5), (1.7, 3.0), (3.0, 160_000.0)])
+def test_expected_purchases_match_the_converged_series(alpha, a, b):
+    """The closed form has a hypergeometric series, summed here until its terms vanish."""
+    r, horizon = 0.8, 90
+    fit = clv.BgNbdFit(r, alpha, a, b, 0.0, 0)
+    buyers = [(0, 0), (0, 80), (3, 10), (25, 60)]
+    got = clv.purchases_if_alive(*np.array(buyers, float).T, fit, horizon)
+    for (x, t), value in zip(buyers, got, strict=True):
+        z = horizon / (alpha + t + horizon)
+        term = total = 1.0
+        j = 0
+        while abs(term) > 1e-17 * abs(total) or j < 100:
+            term *= (a + b - 1 - r + j) * (a - 1 + j) / ((a + b + x - 1 + j) * (j + 1)) * z
+            total += term
+            j += 1
+        expected = (a + b + x - 1) / (a - 1) * (1 - (1 - z) ** (a - 1) * total)
+        assert value == pytest.approx(expected, rel=1e-6)
+
+
+def test_parameters_on_their_bound_are_named():
+    assert clv.BgNbdFit(1.0, 30.0, 2.0, math.exp(clv.BOUND), 0.0, 5).at_bound == ["b"]
