@@ -4,11 +4,14 @@ An event log can have one account (a monitoring client, a crawler) that owns a
 large share of all rows. A plain shuffle join on ``user_id`` sends all of that
 account's rows to one task. ``balanced_join`` finds such keys with Spark's
 single-pass frequent-items aggregate and spreads only their rows over several
-tasks; the per-key side is copied once per spread bucket for those keys only.
+tasks; the per-key side is copied once per spread bucket for those keys only. Adaptive execution does not
+split such a key where a side of the join is an aggregate or an aggregate follows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +35,12 @@ def balanced_join(
     per_key: DataFrame,
     key: str,
     *,
+    also_on: Sequence[str] = (),
     buckets: int = 32,
     support: float = 0.01,
     hot: list | None = None,
 ) -> DataFrame:
-    """Inner join of ``big`` with ``per_key`` (one row per key) on ``key``.
+    """Inner join of ``big`` with ``per_key`` (one row per key) on ``key`` and the columns ``also_on``.
 
     Rows of heavy keys in ``big`` are assigned to ``buckets`` spread buckets by a
     hash of their whole content (deterministic, so a retried task sees the same
@@ -45,7 +49,7 @@ def balanced_join(
     """
     hot = heavy_keys(big, key, support) if hot is None else hot
     if not hot:
-        return big.join(per_key, key, "inner")
+        return big.join(per_key, [key, *also_on], "inner")
     is_hot = F.col(key).isin(hot)
     spread_big = big.withColumn(
         SALT,
@@ -57,4 +61,4 @@ def balanced_join(
             F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
         ),
     )
-    return spread_big.join(spread_keys, [key, SALT], "inner").drop(SALT)
+    return spread_big.join(spread_keys, [key, *also_on, SALT], "inner").drop(SALT)

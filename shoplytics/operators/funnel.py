@@ -16,56 +16,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import STEP_NAMES, pct, week_start
 from shoplytics.functions.skew import balanced_join
+from shoplytics.functions.workspace import materialize
 
 STAGE_COLUMNS = ("viewed_at", "carted_at", "checkout_at", "purchased_at")
+TIME_PERCENTS = (25, 50, 75, 90)
+COMPARED_DEVICES = ("mobile", "desktop")
 
 
-def funnel_user_stages(
+def first_view_stages(
     events: DataFrame,
+    keys: Sequence[str],
     steps: Sequence[str] = STEP_NAMES,
     window: str = "24 hours",
     *,
     spread_buckets: int = 32,
     heavy_share: float = 0.01,
 ) -> DataFrame:
-    """Per viewer: first view and the earliest later-step times in its window.
-
-    ``events`` are kept events (non-null user and time). ``steps`` are the four
-    step names in funnel order; names compare exactly.
-    """
-    view, cart, checkout, purchase = steps
-    named = events.select("user_id", "event_name", "event_time")
-    first_view = (
-        named.filter(F.col("event_name") == view)
-        .groupBy("user_id")
-        .agg(F.min("event_time").alias("viewed_at"))
+    """Per combination of ``keys`` with a view: the first view and the earliest
+    later-step times in its window. Keys must not be null; the first one may be heavy."""
+    view, *later_steps = steps
+    named = events.select(*keys, "event_name", "event_time")
+    first_view = named.filter(F.col("event_name") == view).groupBy(*keys).agg(F.min("event_time").alias("viewed_at"))
+    later = named.filter(F.col("event_name").isin(later_steps))
+    joined = balanced_join(
+        later, first_view, keys[0], also_on=keys[1:], buckets=spread_buckets, support=heavy_share
     )
-    later = named.filter(F.col("event_name").isin(cart, checkout, purchase))
-    joined = balanced_join(later, first_view, "user_id", buckets=spread_buckets, support=heavy_share)
     t, name = F.col("event_time"), F.col("event_name")
     in_window = joined.filter((t >= F.col("viewed_at")) & (t < F.col("viewed_at") + F.expr(f"INTERVAL {window}")))
+    nothing = F.lit(None).cast("timestamp_ntz")
+    columns = list(zip(STAGE_COLUMNS[1:], later_steps, strict=True))
     step_times = in_window.select(
-        "user_id",
-        F.lit(None).cast("timestamp_ntz").alias("viewed_at"),
-        F.when(name == cart, t).alias("carted_at"),
-        F.when(name == checkout, t).alias("checkout_at"),
-        F.when(name == purchase, t).alias("purchased_at"),
-    )
-    anchors = first_view.select(
-        "user_id",
-        "viewed_at",
-        *[F.lit(None).cast("timestamp_ntz").alias(c) for c in STAGE_COLUMNS[1:]],
-    )
-    return (
-        anchors.unionByName(step_times)
-        .groupBy("user_id")
-        .agg(*[F.min(c).alias(c) for c in STAGE_COLUMNS])
+        *keys, nothing.alias("viewed_at"), *[F.when(name == step, t).alias(column) for column, step in columns]
     )
+    anchors = first_view.select(*keys, "viewed_at", *[nothing.alias(column) for column, _ in columns])
+    return anchors.unionByName(step_times).groupBy(*keys).agg(*[F.min(c).alias(c) for c in STAGE_COLUMNS])
+
+
+def funnel_user_stages(
+    events: DataFrame, steps: Sequence[str] = STEP_NAMES, window: str = "24 hours", **spread
+) -> DataFrame:
+    """Per viewer: first view and the earliest later-step times in its window.
+
+    ``events`` are kept events (non-null user and time). ``steps`` are the four
+    step names in funnel order; names compare exactly. ``spread`` tunes how heavy
+    accounts are spread (``spread_buckets``, ``heavy_share``).
+    """
+    return first_view_stages(events, ["user_id"], steps, window, **spread)
+
+
+def product_funnel(events: DataFrame, steps: Sequence[str] = STEP_NAMES, window: str = "24 hours") -> DataFrame:
+    """Conversion per product: each user's first view of a product starts an
+    attempt, and only later steps of that user on that same product count."""
+    stages = first_view_stages(events.filter("product_id is not null"), ["user_id", "product_id"], steps, window)
+    counts = stages.groupBy("product_id").agg(*_step_counts())
+    return counts.select(
+        "product_id", "viewed", "carted", "checkout", "purchased", *_step_rates(True)
+    ).orderBy(F.col("viewed").desc(), "product_id")
 
 
 def _step_counts() -> list[Column]:
@@ -122,3 +133,79 @@ def funnel_by_signup_week(stages: DataFrame, users: DataFrame) -> DataFrame:
     return counts.select(
         "cohort_week", "viewed", "carted", "checkout", "purchased", *_step_rates(True)
     ).orderBy("cohort_week")
+
+
+def funnel_time_to_purchase(stages: DataFrame, users: DataFrame) -> DataFrame:
+    """Per device: how many viewers bought, and after how many minutes a quarter,
+    half, three quarters and nine tenths of them had.
+
+    The quantiles are exact times that occur. A first count per second (at most
+    86,400 per device) tells in which second each one lies, and only the buyers of
+    that second are ranked, so no task sorts all buyers of a device.
+    """
+    micros = F.expr("timestampdiff(MICROSECOND, viewed_at, purchased_at)")
+    bought = F.when(F.col("purchased_at") > F.col("checkout_at"), micros)
+    viewers = stages.join(users.select("user_id", "device"), "user_id").select("device", bought.alias("micros"))
+    times = materialize(
+        viewers.groupBy("device", "micros").agg(F.count("*").alias("n")).withColumn("second", F.expr("micros div 1000000"))
+    )
+    devices = times.groupBy("device").agg(F.coalesce(F.sum(F.when(F.col("micros").isNotNull(), F.col("n"))), F.lit(0)).alias("converters"))
+    bought_times = times.filter("micros is not null")
+    per_second = bought_times.groupBy("device", "second").agg(F.sum("n").alias("n"))
+    whole, so_far = Window.partitionBy("device"), Window.partitionBy("device").orderBy("second")
+    percents = F.explode(F.array(*[F.lit(p) for p in TIME_PERCENTS])).alias("percent")
+    seconds = (
+        per_second.withColumn("total", F.sum("n").over(whole))
+        .withColumn("before", F.sum("n").over(so_far) - F.col("n"))
+        .select(F.col("device").alias("device_"), F.col("second").alias("second_"), "n", "total", "before", percents)
+        .withColumn("rank", F.expr("(percent * total + 99) div 100 - before"))
+        .filter("rank > 0 and rank <= n")
+        .drop("n")
+    )
+    same = F.col("device").eqNullSafe(F.col("device_")) & (F.col("second") == F.col("second_"))
+    within = Window.partitionBy("device", "percent").orderBy("micros")
+    found = (
+        bought_times.join(seconds, same)
+        .withColumn("reached", F.sum("n").over(within))
+        .filter("reached >= rank")
+        .groupBy(F.col("device").alias("device_"))
+        .agg(*[F.min(F.when(F.col("percent") == p, F.col("micros") / 60e6)).alias(f"at_{p}") for p in TIME_PERCENTS])
+    )
+    names = {"at_25": "p25_minutes", "at_50": "median_minutes", "at_75": "p75_minutes", "at_90": "p90_minutes"}
+    return (
+        devices.join(found, F.col("device").eqNullSafe(F.col("device_")), "left")
+        .select("device", "converters", *[F.col(old).alias(new) for old, new in names.items()])
+        .orderBy(F.col("converters").desc(), F.col("device").asc_nulls_last())
+    )
+
+
+def mobile_gap_adjusted(stages: DataFrame, users: DataFrame) -> DataFrame:
+    """Purchase conversion on mobile and desktop, as it is and at an equal mix of users.
+
+    Users are compared within their country and signup week; groups with viewers on
+    both devices weigh as much as they have viewers. If the adjusted rates still
+    differ, the device is worse, not its users.
+    """
+    viewers = stages.join(users.filter(F.col("device").isin(*COMPARED_DEVICES)), "user_id")
+    counts = []
+    for device in COMPARED_DEVICES:
+        on_device = F.col("device") == device
+        counts += [
+            F.count_if(on_device).alias(f"{device}_viewers"),
+            F.count_if(on_device & (F.col("purchased_at") > F.col("checkout_at"))).alias(f"{device}_buyers"),
+        ]
+    strata = viewers.groupBy("country", week_start("signup_date").alias("cohort_week")).agg(*counts)
+    weight = F.when(F.least("mobile_viewers", "desktop_viewers") > 0, F.col("mobile_viewers") + F.col("desktop_viewers"))
+    rows = []
+    for device in COMPARED_DEVICES:
+        seen, buyers = F.col(f"{device}_viewers"), F.col(f"{device}_buyers")
+        rows.append(
+            F.struct(
+                F.lit(device).alias("device"),
+                F.coalesce(F.sum(seen), F.lit(0)).alias("viewers"),
+                F.try_divide(100.0 * F.sum(buyers), F.sum(seen)).alias("pct_view_to_purchase"),
+                F.coalesce(F.sum(F.when(weight.isNotNull(), seen)), F.lit(0)).alias("compared_viewers"),
+                F.try_divide(100.0 * F.sum(F.try_divide(weight * buyers, seen)), F.sum(weight)).alias("adjusted_pct"),
+            )
+        )
+    return strata.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

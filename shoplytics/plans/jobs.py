@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.functions.workspace import run_folder
-from shoplytics.operators import activity, approx, clustering, clv, engagement, funnel, north_star, quality, retention, revenue, rfm
+from shoplytics.operators import activity, approx, clustering, clv, engagement, funnel, north_star, quality, retention, revenue, rfm, visits
 from shoplytics.operators import anchor as anchor_ops
 from shoplytics.plans import incremental, reports
 from shoplytics.sources.events import (
@@ -78,6 +78,29 @@ def funnel_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_weekly_trend(funnel.funnel_user_stages(events_of(spark, data_dir)))
 
 
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.product_funnel(events_of(spark, data_dir))
+
+
+def funnel_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_time_to_purchase(funnel_user_stages(spark, data_dir), users_of(spark, data_dir))
+
+
+def mobile_gap_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.mobile_gap_adjusted(funnel_user_stages(spark, data_dir), users_of(spark, data_dir))
+
+
+# --- visits and purchase gaps -------------------------------------------------
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.user_sessions(events_of(spark, data_dir))
+
+
+def purchase_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.purchase_gap_trend(events_of(spark, data_dir))
+
+
 # --- activity ---------------------------------------------------------------
 
 
