@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shoplytics.llm.licenses import NOTICES, scan_licenses
+from shoplytics.llm.licenses import NOTICES, known_licenses, scan_licenses
 
 
 def found(spark, rows, **options):
@@ -40,3 +40,23 @@ def test_empty_table_and_short_notice(spark):
     assert found(spark, []) == []
     with pytest.raises(ValueError):
         found(spark, [], notices={"short": "only three words"})
+
+
+def test_license_texts_and_headers(spark):
+    """Every known text is found under its own name alone, also as a comment with other quotation marks."""
+    texts = [(name, text) for name, own in known_licenses().items() for text in own]
+    rows = [(k, "// " + text.replace(' "', " \u201c").replace("\n", "\n// ")) for k, (_, text) in enumerate(texts)]
+    assert found(spark, rows) == sorted(((k, name, 1.0) for k, (name, _) in enumerate(texts)), key=str)
+
+
+def test_usual_wordings(spark):
+    both = "\n\n".join(known_licenses()[name][-1] for name in ("BSD-3-Clause", "MIT"))
+    rows = [
+        (1, 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'),
+        (2, "(Released under the MIT License)"),
+        (3, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+         "documentation files (the 'Software'), to deal in the Software without restriction, including"),
+        (4, both),
+    ]
+    names = [(doc_id, name) for doc_id, name, _ in found(spark, rows)]
+    assert names == [(1, "Apache-2.0"), (2, "MIT"), (3, "MIT"), (4, "BSD-3-Clause"), (4, "MIT")]
