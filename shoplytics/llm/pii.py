@@ -22,16 +22,43 @@ ROUNDS = 8
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
+# Month names; a date keeps its language.
+MONTHS = {
+    language: names.split()
+    for language, names in {
+        "en": "january february march april may june july august september october november december",
+        "short": "jan feb mar apr may jun jul aug sep oct nov dec",
+        "de": "januar februar märz april mai juni juli august september oktober november dezember",
+        "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    }.items()
+}
+_MONTH = "|".join(sorted({m for names in MONTHS.values() for m in names}, key=lambda m: (-len(m), m)))
+_MONTH = re.sub("[äéû]", lambda m: f"[{m[0]}{m[0].upper()}]", _MONTH)
+# Country calling codes; none begins another one.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 PATTERN = re.compile(
-    r"""(?<![\w.%+-])(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-    |\b(?P<access>AKIA[A-Z0-9]{16})\b
-    |(?P<secret>(?<=password=)[0-9a-f]{8,}|(?<=token\ =\ ")[0-9a-f]{16,})
-    |(?<![\w.-])(?P<date>\d{4}-\d\d-\d\d)(?![\w-])
-    |(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)
-    |(?<!\w)(?P<phone>(?:\+1[ .-]?)?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})(?!\w)
-    |(?<![\w.-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])""",
+    rf"""(?<![\w.%+-])(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    |\b(?P<access>AKIA[A-Z0-9]{{16}})\b
+    |(?P<secret>(?<=password=)[0-9a-f]{{8,}}|(?<=token\ =\ ")[0-9a-f]{{16,}})
+    |(?=[0-9+(])(?:
+        (?<![\w.-])(?P<date>\d{{4}}-\d\d-\d\d)(?![\w-])
+        |(?<![\w./-])(?P<day_first>\d{{1,2}}(?P<mark>[./-])\d{{1,2}}(?P=mark)\d{{4}}|\d{{1,2}}/\d{{1,2}}/\d\d|\d\d(?P<dash>[.-])\d\d(?P=dash)\d\d)(?!\w|[./-]\d)
+        |(?<![\w./-])(?P<day_month>\d{{1,2}}(?:st|nd|rd|th|er|\.)?\s(?:of\s|de\s)?(?:{_MONTH})\.?,?\s(?:del?\s)?\d{{4}})(?!\w)
+        |(?<![\w.])(?P<address>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w]|\.\d)
+        |(?<!\w)(?P<phone>(?:\+1[ .-]?)?(?:\(\d{{3}}\)[ ]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}})(?!\w)
+        |(?<![\w+])(?P<abroad>(?:\+{_COUNTRY}|00{_COUNTRY}(?=[ ./(-]))(?:[ ]?\(0\))?(?:[ ./()-]{{0,2}}\d){{6,12}})(?!\w|[.-]\d)
+        |(?<![\w.,:/+-])(?P<national>\(?0(?:[ ./()-]{{0,2}}\d){{8,11}})(?!\w|[.,:/-]\d)
+        |(?<![\w.,:/+-])(?<!\d[ ])(?P<nine>[6-9]\d\d(?:(?:[ -]\d{{3}}){{2}}|(?:[ -]\d\d){{3}}))(?!\w|[ .,:/-]\d)
+        |(?<![\w.-])(?P<card>\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}})(?![\w-])
+    )
+    |(?<!\w)(?=[jfmasond])(?P<month_day>(?:{_MONTH})\.?\s\d{{1,2}}(?:st|nd|rd|th)?,?\s\d{{4}})(?!\w)""",
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
+_PHONE_PREFIX = re.compile(rf"(?:\+|00){_COUNTRY}(?:[ ]?\(0\))?|\(?0")
+_NAMED_DAY = re.compile(r"(?<!\d)(\d{1,2})(?!\d)(st|nd|rd|th|er)?", re.IGNORECASE)
+_NAMED_MONTH = re.compile(_MONTH, re.IGNORECASE)
 # Every value that PATTERN finds has one of these characters or starts with AKIA; most texts have neither.
 HINT = re.compile("[0-9@=]|AKIA|akia")
 
@@ -93,15 +120,77 @@ def _secret(text: str, key: bytes) -> str:
     return permute_characters(text, [HEX] * len(text), key, "secret")
 
 
+def _move_date(day: dt.date, key: bytes, fits: Callable[[dt.date], bool] = lambda day: True) -> dt.date | None:
+    """The pseudonym of a day among those from 1900 to 2099 that fit, as ``day`` must."""
+    value = day.toordinal()
+    if not FIRST_DAY <= value <= LAST_DAY:
+        return None
+    while True:
+        value = FIRST_DAY + permute(value - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        if fits(moved := dt.date.fromordinal(value)):
+            return moved
+
+
 def _date(text: str, key: bytes) -> str | None:
     try:
-        day = dt.date.fromisoformat(text).toordinal()
+        moved = _move_date(dt.date.fromisoformat(text), key)
+    except ValueError:
+        return None
+    return moved and moved.isoformat()
+
+
+def _day_first(text: str, key: bytes) -> str | None:
+    """Numbers as day, month and year; if that is no date, as month, day and year. Two-digit years are 1950 to 2049.
+
+    Only slashes make a month-first date of numbers like 10.20.30, which are mostly versions.
+    """
+    first, second, year = re.split("[./-]", text)
+    short, padded = len(year) == 2, len(first) == len(second) == 2
+    full = int(year) + ((2000 if int(year) < 50 else 1900) if short else 0)
+    month_first = int(second) > 12
+    if month_first and short and "/" not in text:
+        return None
+    day, month = (int(second), int(first)) if month_first else (int(first), int(second))
+
+    def fits(moved: dt.date) -> bool:
+        return (not short or 1950 <= moved.year < 2050) and (not month_first or moved.day > 12)
+
+    try:
+        moved = _move_date(dt.date(full, month, day), key, fits)
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if moved is None:
         return None
-    moved = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-    return dt.date.fromordinal(FIRST_DAY + moved).isoformat()
+    parts = [moved.month, moved.day] if month_first else [moved.day, moved.month]
+    numbers = [f"{n:02}" if padded else str(n) for n in parts]
+    mark = text[len(first)]
+    return mark.join([*numbers, f"{moved.year % 100:02}" if short else str(moved.year)])
+
+
+def _named_date(text: str, key: bytes) -> str | None:
+    """A date with the name of its month, which stays in its language."""
+    name, number = _NAMED_MONTH.search(text)[0], _NAMED_DAY.search(text)
+    languages = [language for language, names in MONTHS.items() if name.lower() in names]
+    language = "de" if "de" in languages and f"{number[0]}." in text else languages[0]
+    try:
+        moved = _move_date(dt.date(int(text[-4:]), MONTHS[language].index(name.lower()) + 1, int(number[1])), key)
+    except ValueError:
+        return None
+    if moved is None:
+        return None
+    month = MONTHS[language][moved.month - 1]
+    month = month.upper() if name.isupper() else month.capitalize() if name[0].isupper() else month
+    ending = number[2] or ""
+    if ending.lower() == "er":
+        ending = ending if moved.day == 1 else ""
+    elif ending:
+        ending = "th" if moved.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(moved.day % 10, "th")
+    day = f"{moved.day:0{len(number[1])}}" if number[1][0] == "0" else str(moved.day)
+    new = {number.span(): day + ending, _NAMED_MONTH.search(text).span(): month}
+    out = text[:-4] + str(moved.year)
+    for (begin, end), part in sorted(new.items(), reverse=True):
+        out = out[:begin] + part + out[end:]
+    return out
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -112,12 +201,20 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
+    """Permute the last ten digits, so the number is the same with and without +1."""
     start = len(text) - [k for k, c in enumerate(reversed(text)) if c.isdigit()][9] - 1
-    alphabets, seen = [], 0
-    for char in text[start:]:
-        alphabets.append(("23456789" if seen in (0, 3) else DIGITS) if char.isdigit() else "")
-        seen += char.isdigit()
-    return text[:start] + permute_characters(text[start:], alphabets, key, "phone")
+    return text[:start] + _digits(text[start:], key)
+
+
+def _other_phone(text: str, key: bytes) -> str:
+    """Permute what follows the country code or the leading zero, so the number is the same with either."""
+    prefix = _PHONE_PREFIX.match(text)
+    start = prefix.end() if prefix else 0
+    return text[:start] + _digits(text[start:], key)
+
+
+def _digits(text: str, key: bytes) -> str:
+    return permute_characters(text, [DIGITS if c.isdigit() else "" for c in text], key, "phone")
 
 
 def _card(text: str, key: bytes) -> str | None:
@@ -130,7 +227,9 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 KINDS: dict[str, Callable[[str, bytes], str | None]] = {
-    "email": _email, "access": _access, "secret": _secret, "date": _date, "address": _address, "phone": _phone, "card": _card,
+    "email": _email, "access": _access, "secret": _secret, "date": _date, "day_first": _day_first,
+    "day_month": _named_date, "month_day": _named_date, "address": _address, "phone": _phone, "abroad": _other_phone,
+    "national": _other_phone, "nine": _other_phone, "card": _card,
 }
 
 
@@ -150,9 +249,10 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and their number in ``pseudonyms``, which replaces a column of that name.
 
-    Covered are e-mail names, access keys, passwords and tokens, ISO dates from 1900 to 2099, IPv4 addresses, North
-    American phone numbers and card numbers. Numbers that are not valid in their format stay, since they are
-    something else. A null text stays null with 0. Every row stands for itself, so repeated rows stay equal.
+    Covered are e-mail names, access keys, passwords and tokens, dates from 1900 to 2099 (ISO, in numbers with the year
+    last, and with English, French, German or Spanish months), IPv4 addresses, card numbers, and phone numbers: North
+    American ones, those with a country code or a leading zero, and Spanish ones of nine digits in groups. Numbers that
+    are not valid in their format stay, since they are something else. A null text stays null with 0. Every row stands for itself, so repeated rows stay equal.
     """
     secret = hashlib.blake2b(key.encode()).digest()
     kind = StructType([StructField("text", StringType()), StructField("pseudonyms", IntegerType())])
