@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,6 +15,8 @@ from shoplytics.functions.workspace import materialize
 from shoplytics.llm.tables import join_matching
 
 KEY = ["conv_id", "call_id"]
+# One call; ``use`` counts the calls of an identifier.
+CALL = [*KEY, "use"]
 JSON_TYPES = {
     "string": str, "boolean": bool, "array": list, "object": dict, "null": type(None), "integer": int, "number": (int, float),
 }
@@ -49,57 +51,114 @@ def schema_errors(value: Any, schema: Mapping[str, Any], path: str = "$") -> lis
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level``: how many calls must come before; null for calls that wait in a circle.
+    """``CALL`` and ``level``: how many calls must come before; null for calls that wait in a circle.
 
-    ``calls`` has one row per identifier with ``parent_id``, the call whose result it uses. Every round doubles the
+    ``calls`` has one row per ``CALL`` with ``parent_id``, the identifier whose first call it uses. Every round doubles the
     distance that a call looks back, so a chain of n calls takes log2(n) rounds and no conversation is gathered in one task.
     """
-    back = calls.select(*KEY, "parent_id")
-    known = calls.select("conv_id", F.col("call_id").alias("parent_id"), F.lit(True).alias("_known"))
+    first = F.expr("use = 1 and call_id is not null")
+    back = calls.select(*CALL, "parent_id")
+    known = calls.filter(first).select("conv_id", F.col("call_id").alias("parent_id"), F.lit(True).alias("_known"))
     back = join_matching(back, known, ["conv_id", "parent_id"], "left")
-    back = back.select(*KEY, F.when(F.col("_known"), F.col("parent_id")).alias("up"))
+    back = back.select(*CALL, F.when(F.col("_known"), F.col("parent_id")).alias("up"))
     state = materialize(back.withColumn("level", F.when(F.col("up").isNull(), 0).otherwise(1).cast("long")))
     total = state.count()
     for _ in range(max(total, 1).bit_length() + 1):
         if state.filter("up is not null").isEmpty():
             break
-        above = state.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("_up"), F.col("level").alias("_more"))
+        above = state.filter(first).select(
+            "conv_id", F.col("call_id").alias("up"), F.col("up").alias("_up"), F.col("level").alias("_more")
+        )
         state = join_matching(state, above, ["conv_id", "up"], "left").select(
-            *KEY, F.col("_up").alias("up"), (F.col("level") + F.coalesce("_more", F.lit(0))).alias("level")
+            *CALL, F.col("_up").alias("up"), (F.col("level") + F.coalesce("_more", F.lit(0))).alias("level")
         )
         state = materialize(state)
-    return state.select(*KEY, F.when(F.col("up").isNull(), F.col("level")).alias("level"))
+    return state.select(*CALL, F.when(F.col("up").isNull(), F.col("level")).alias("level"))
+
 
+def match_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """All calls, each with its result in ``content``, and all results that no call takes (``is_call`` is false).
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """One record per call, with its result.
+    A result belongs to the last call of its identifier before it, or to the first one if none is before it; a call takes
+    the first of its results. ``problem`` says what is wrong with the identifier. Fully repeated rows are returned once.
+    """
+    rows = calls.select(*KEY, "turn", F.lit(True).alias("is_call"), "tool", "arguments", "parent_id").unionByName(
+        results.select(*KEY, "turn", F.lit(False).alias("is_call"), "content"), allowMissingColumns=True
+    )
+    # Rows without an identifier match nothing; their hash spreads them over the tasks.
+    payload = F.struct("turn", F.expr("not is_call").alias("is_result"), "tool", "arguments", "parent_id", "content")
+    rows = rows.withColumn("_row", payload).withColumn("_lone", F.when(F.col("call_id").isNull(), F.xxhash64("_row")))
+    same_id = Window.partitionBy(*KEY, "_lone")
+    rows = rows.withColumn("_last", F.lag("_row").over(same_id.orderBy("_row"))).filter("not (_last <=> _row)")
+    so_far = same_id.orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("use", F.greatest(F.count_if("is_call").over(so_far), F.lit(1)))
+    own = Window.partitionBy(*KEY, "_lone", "use").orderBy(F.desc("is_call"), "_row")
+    rows = rows.withColumns({
+        "_place": F.row_number().over(own),
+        "_answer": F.lead("content").over(own),
+        "_called": F.first("is_call").over(own),
+    })
+    missing, call = F.col("call_id").isNull(), F.col("is_call")
+    problem = (
+        F.when(missing, "id: missing")
+        .when(call & (F.col("use") > 1), "id: used before")
+        .when(~call & ~F.col("_called"), "id: no such call")
+        .when(~call, "id: has a result already")
+    )
+    return rows.filter(call | missing | ~F.col("_called") | (F.col("_place") > 2)).select(
+        *KEY,
+        F.when(missing, F.monotonically_increasing_id()).otherwise(F.col("use")).alias("use"),
+        *["turn", "is_call", "tool", "arguments", "parent_id"],
+        F.when(call & ~missing, F.col("_answer")).when(~call, F.col("content")).alias("content"),
+        problem.alias("problem"),
+    )
+
+
+def link_tool_calls(
+    calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping[str, Any]], messages: DataFrame | None = None
+) -> DataFrame:
+    """One record per call, with its result, and one for every result without a call and every message.
 
     ``calls`` has ``conv_id``, ``call_id``, ``parent_id`` (null, or the call whose result it uses), ``turn``, ``tool`` and
     ``arguments`` (JSON text); ``results`` has ``conv_id``, ``call_id``, ``turn`` and ``content``; ``tools`` maps names to
-    the JSON schemas of their arguments. Returned are ``conv_id``, ``call_id``, ``turn``, ``level``, ``errors`` (null if
-    valid) and ``record``, the canonical JSON. In the order of ``level``, ``turn`` and ``call_id`` every call
-    follows the one it uses; calls that wait for each other have no level. Of repeated identifiers the first turn counts,
-    a result without a call is left out, a call without a result has a null one, and rows without a ``call_id`` are dropped.
+    the JSON schemas of their arguments; ``messages``, the turns that neither call nor answer, has ``conv_id``, ``turn``,
+    ``role`` and ``content``. Returned are ``conv_id``, ``call_id``, ``turn``, ``level``, ``errors`` (null if valid) and
+    ``record``, the canonical JSON. In the order of ``level``, ``turn`` and ``call_id`` every call follows the one it uses;
+    calls that wait for each other have no level, and what is no call has level 0. A call without a result has a null one.
+    An identifier that is missing, used again or without a call is an error of its record, and so is a second result.
+    Only fully repeated rows are merged.
     """
-    own = F.struct("turn", "tool", "arguments", "parent_id")
-    calls = calls.filter("call_id is not null").groupBy(*KEY).agg(F.min(own).alias("c")).select(*KEY, "c.*")
-    calls = materialize(calls)
-    answer = F.min(F.struct("turn", "content"))["content"].alias("content")
-    results = results.filter("call_id is not null").groupBy(*KEY).agg(answer)
-    linked = join_matching(join_matching(calls, results, KEY, "left"), call_levels(calls), KEY)
-
-    def record(ids: pd.Series, names: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.DataFrame:
-        rows = []
-        for call_id, name, text, content in zip(ids, names, arguments, contents, strict=True):
-            try:
-                value = json.loads(text or "")
-                errors = schema_errors(value, tools[name]) if name in tools else ["$: unknown tool"]
-            except ValueError:
-                value, errors = text, ["$: not JSON"]
-            whole = {"arguments": value, "id": call_id, "result": content, "tool": name}
-            rows.append((canonical(whole), "; ".join(errors) or None))
-        return pd.DataFrame(rows, columns=["record", "errors"])
-
-    kind = StructType([StructField("record", StringType()), StructField("errors", StringType())])
-    written = F.pandas_udf(record, kind)("call_id", "tool", "arguments", "content")
-    return linked.withColumn("_w", written).select("conv_id", "call_id", "turn", "level", "_w.errors", "_w.record")
+    matched = materialize(match_results(calls, results))
+    called = matched.filter("is_call")
+    parts = join_matching(called, call_levels(called), CALL).withColumn("role", F.lit(None).cast("string"))
+    parts = parts.unionByName(matched.filter("not is_call").withColumn("level", F.lit(0)), allowMissingColumns=True)
+    if messages is not None:
+        said = messages.select("conv_id", "turn", "role", "content").distinct()
+        said = said.withColumns({"level": F.lit(0), "is_message": F.lit(True)})
+        parts = parts.unionByName(said, allowMissingColumns=True)
+    else:
+        parts = parts.withColumn("is_message", F.lit(None).cast("boolean"))
+
+    @F.pandas_udf(StructType([StructField("record", StringType()), StructField("errors", StringType())]))
+    def record(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for call_id, name, text, content, role, kind, problem in rows.itertuples(index=False, name=None):
+            errors = [problem] if problem else []
+            if kind == "message":
+                whole = {"content": content, "role": role}
+            elif kind == "result":
+                whole = {"id": call_id, "result": content}
+            else:
+                try:
+                    value = json.loads(text or "")
+                    errors += schema_errors(value, tools[name]) if name in tools else ["$: unknown tool"]
+                except ValueError:
+                    value = text
+                    errors.append("$: not JSON")
+                whole = {"arguments": value, "id": call_id, "result": content, "tool": name}
+            out.append((canonical(whole), "; ".join(errors) or None))
+        return pd.DataFrame(out, columns=["record", "errors"])
+
+    kind = F.when(F.col("is_message"), "message").when(F.col("is_call"), "call").otherwise("result").alias("kind")
+    written = record(F.struct("call_id", "tool", "arguments", "content", "role", kind, "problem"))
+    return parts.withColumn("_w", written).select("conv_id", "call_id", "turn", "level", "_w.errors", "_w.record")
