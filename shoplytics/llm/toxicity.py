@@ -1,9 +1,10 @@
 """Toxicity scores by weak supervision.
 
 Words and word stems that mark toxic documents are learned from labelled rows. Together with a fixed list of insults and
-some text patterns they form voters. A generative model estimates from the votes alone how often each voter fires
-on toxic and on clean documents and how far voters repeat each other; its posterior labels train a linear classifier
-on the learned words and stems, which scores every text.
+some text patterns they form voters, which run on the labelled sample. A generative model estimates from the votes and
+the labels, which count alike, how often each voter fires on toxic and on clean documents and how far voters repeat each
+other; its posterior labels train a linear classifier on the learned words and stems, which scores every text.
+Documents without a label teach nothing.
 """
 
 from __future__ import annotations
