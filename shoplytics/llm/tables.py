@@ -10,12 +10,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions.workspace import run_folder
 from shoplytics.llm.shingles import mix, shingle_hashes, words_by_text
 
 # Labelled rows that a classifier is fitted on at most, apart from the spread of the draw.
 MOST_LABELLED = 30_000
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as compressed Parquet to the shared checkpoint folder and read again."""
+    path = run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_matching(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, where null equals null; the keys of ``left`` stay."""
     renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in keys})
