@@ -5,7 +5,7 @@ A passage repeats if ``LENGTH`` bytes in a row also start in a document with a s
 1. Every window of that length is named by its anchor, the string of ``ANCHOR`` bytes with the lowest hash in it. Equal
    windows have equal anchors wherever they occur. Neighbouring windows mostly share theirs and travel as one piece of text to
    the bucket of that anchor. Of pieces that are equal within a task, only that of the smallest id travels.
-2. A bucket drops pieces whose anchor one document alone holds. The others form shards of bounded size; each gets its
+2. A bucket drops copies, and then pieces whose anchor one document alone holds. The others form shards of bounded size; each gets its
    suffix array and the common prefixes of neighbours in it, which show the windows that are equal.
 3. The distinct windows of each shard are looked up in the other shards of the bucket by binary search, so every window
    learns the smallest id that holds it.
@@ -231,7 +231,8 @@ def _find_repeats(length: int, shard_bytes: int):
             ends = np.cumsum(sizes)
             copied = _copies(content, ends - sizes, ends, docs, anchors)
             spans.append((docs[copied], versions[copied], starts[copied], sizes[copied]))
-            chosen = np.flatnonzero(_held_by_several(anchors, docs) & ~copied)
+            chosen = np.flatnonzero(~copied)
+            chosen = chosen[_held_by_several(anchors[chosen], docs[chosen])]
             for piece, first, count in _repeated_windows(content, ends - sizes, sizes, docs, chosen, length, shard_bytes):
                 spans.append((docs[piece], versions[piece], starts[piece] + first, count + length - 1))
         docs, versions, starts, sizes = (np.concatenate(column) for column in zip(*spans, strict=True))
