@@ -44,8 +44,11 @@ PIECE_WINDOWS = 256
 SAMPLE_BYTES, FREQUENT, SLOTS = 32 << 20, 50, 1 << 22
 MOST_FREQUENT = 200_000
 
-_PIECES = "bucket int, found boolean, docs binary, versions binary, starts binary, windows binary, anchors binary, text binary"
+_PIECES = "bucket int, found boolean, n int, text_bytes int, docs binary, versions binary, starts binary, windows binary, anchors binary, text binary"
 _SPANS = "doc_id long, version long, start long, end long"
+# What a piece is described by, and the kind of number that each travels as.
+_KINDS = {"docs": np.int64, "versions": np.int64, "starts": np.int64, "windows": np.int16, "anchors": np.uint32}
+ZSTD = pa.Codec("zstd", compression_level=3)
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -65,7 +68,9 @@ def cut_repeats(
     pieces = docs.mapInArrow(_cut_pieces(length, buckets, _frequent_slots(docs, size)), _PIECES)
     spans = pieces.groupBy("bucket").applyInArrow(_find_repeats(length, shard_bytes), _SPANS)
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = join_matching(docs, spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    # The join moves the texts compressed.
+    packed = docs.mapInArrow(_pack_texts, "doc_id long, version long, n_bytes long, packed binary")
+    rows = join_matching(packed, spans, ["doc_id", "version"], "left").select("doc_id", "n_bytes", "packed", "spans")
     return rows.mapInArrow(_cut_texts, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
@@ -152,8 +157,9 @@ def _cut_pieces(length: int, buckets: int, slots: np.ndarray):
                     "docs": docs,
                     "versions": versions[rows[part]],
                     "starts": begins - firsts[part] + offsets[part],
-                    "windows": windows.astype(np.int16),
-                    "anchors": anchors,
+                    "windows": windows,
+                    # 24 bits tell the anchors of a bucket apart well enough to drop most pieces that are alone.
+                    "anchors": mix(anchors) >> np.uint64(40),
                 }
                 copies = _copies(content, begins, begins + windows + length - 1, docs, anchors)
                 bucket = (mix(anchors) % np.uint64(buckets)).astype(np.int64)
@@ -204,11 +210,13 @@ def _packed(pieces: dict, bucket: np.ndarray, buckets: int, begins: np.ndarray,
     rows = []
     for number, chosen in zip(filled.tolist(), np.split(order, firsts[1:]), strict=True):
         found = number >= buckets
-        spans = zip(begins[chosen].tolist(), ends[chosen].tolist(), strict=True)
-        text = b"" if found else pa.compress(b"".join([content[b:e] for b, e in spans]), "zstd", asbytes=True)
-        arrays = {name: b"" if found and name == "anchors" else a[chosen].tobytes() for name, a in pieces.items()}
-        rows.append({"bucket": number % buckets, "found": found, **arrays, "text": text})
-    schema = [("bucket", pa.int32()), ("found", pa.bool_()), *((n, pa.binary()) for n in [*pieces, "text"])]
+        spans = [] if found else zip(begins[chosen].tolist(), ends[chosen].tolist(), strict=True)
+        text = b"".join([content[b:e] for b, e in spans])
+        row = {"bucket": number % buckets, "found": found, "n": len(chosen), "text_bytes": len(text)}
+        row |= {name: ZSTD.compress(a[chosen].astype(_KINDS[name]).tobytes(), asbytes=True) for name, a in pieces.items()}
+        rows.append(row | {"text": ZSTD.compress(text, asbytes=True)})
+    schema = [("bucket", pa.int32()), ("found", pa.bool_()), ("n", pa.int32()), ("text_bytes", pa.int32())]
+    schema += [(name, pa.binary()) for name in (*pieces, "text")]
     yield pa.RecordBatch.from_pylist(rows, pa.schema(schema))
 
 
@@ -223,11 +231,7 @@ def _find_repeats(length: int, shard_bytes: int):
         )
         sizes = windows + (length - 1)
         if len(docs):
-            counts = np.cumsum([len(c) // 2 for c in bucket["windows"].to_pylist()])
-            raw = np.diff(np.append(0, np.cumsum(sizes)[counts - 1]))
-            content = b"".join(
-                pa.decompress(t, int(n), "zstd", asbytes=True) for t, n in zip(bucket["text"].to_pylist(), raw, strict=True)
-            )
+            content = _unpacked(bucket["text"], bucket["text_bytes"])
             ends = np.cumsum(sizes)
             copied = _copies(content, ends - sizes, ends, docs, anchors)
             spans.append((docs[copied], versions[copied], starts[copied], sizes[copied]))
@@ -243,9 +247,13 @@ def _find_repeats(length: int, shard_bytes: int):
 
 
 def _joined(bucket: pa.Table, name: str) -> np.ndarray:
-    kind = {"windows": np.int16, "anchors": np.uint64}.get(name, np.int64)
-    values = np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-    return values.astype(np.int64) if name == "windows" else values
+    kind = np.dtype(_KINDS[name])
+    values = np.frombuffer(_unpacked(bucket[name], pc.multiply(bucket["n"], kind.itemsize)), kind)
+    return values.astype(np.int64)
+
+
+def _unpacked(packed: pa.ChunkedArray, sizes: pa.ChunkedArray) -> bytes:
+    return b"".join([ZSTD.decompress(p, n, asbytes=True) for p, n in zip(packed.to_pylist(), sizes.to_pylist(), strict=True)])
 
 
 def _held_by_several(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -293,6 +301,14 @@ def _index_shard(content: bytes, begins: np.ndarray, sizes: np.ndarray, docs: np
     return strings.view(f"S{length}").ravel(), np.minimum.reduceat(doc, at), place, np.cumsum(leads) - 1, doc
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pc.fill_null(batch.column("text").cast(pa.binary()), b"")
+        packed = pa.array([ZSTD.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())
+        columns = {name: batch.column(name).cast(pa.int64()) for name in ("doc_id", "version")}
+        yield pa.RecordBatch.from_pydict(columns | {"n_bytes": pc.binary_length(texts).cast(pa.int64()), "packed": packed})
+
+
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column("spans")
@@ -300,16 +316,15 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins, ends = (inner.field(name).to_numpy() for name in ("start", "end"))
         lengths = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
         firsts = np.cumsum(lengths) - lengths
-        sizes, kept, merged = [], [], []
-        for text, first, count in zip(batch.column("text").cast(pa.binary()), firsts, lengths, strict=True):
-            content = text.as_py() or b""
+        sizes, kept, merged = batch.column("n_bytes"), [], []
+        for packed, size, first, count in zip(batch.column("packed"), sizes.to_pylist(), firsts, lengths, strict=True):
+            content = ZSTD.decompress(packed.as_buffer(), size, asbytes=True)
             runs = _merged(begins[first : first + count], ends[first : first + count])
             edges = [0, *(edge for run in runs for edge in run), len(content)]
-            sizes.append(len(content))
             merged.append([{"start": b, "end": e} for b, e in runs])
             kept.append(b"".join([content[b:e] for b, e in zip(edges[::2], edges[1::2], strict=True)]))
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        columns = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n_bytes": pa.array(sizes, pa.int64())}
+        columns = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n_bytes": sizes}
         yield pa.RecordBatch.from_pydict(columns | {"spans": pa.array(merged, kind), "kept": pa.array(kept, pa.binary())})
 
 
