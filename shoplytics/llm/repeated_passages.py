@@ -29,15 +29,14 @@ from pyspark.sql import functions as F
 from shoplytics.functions.workspace import materialize
 from shoplytics.llm.shingles import mix
 from shoplytics.llm.suffixes import common_prefixes, suffix_array
-from shoplytics.llm.tables import join_matching
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 12
 SLICE_BYTES = 3 << 20
 # Text of the pieces of one bucket, and of the pieces that one suffix array covers.
 BUCKET_BYTES, SHARD_BYTES = 24 << 20, 4 << 20
 # Pieces hold about this many times the bytes of the texts, as they overlap.
-OVERLAP = 3.6
+OVERLAP = 3.4
 # Windows that a piece holds at most.
 PIECE_WINDOWS = 256
 # A string is frequent if this much text holds it this often; slots are what its hash is remembered by.
@@ -45,10 +44,10 @@ SAMPLE_BYTES, FREQUENT, SLOTS = 32 << 20, 50, 1 << 22
 MOST_FREQUENT = 200_000
 
 _PIECES = "bucket int, found boolean, n int, text_bytes int, docs binary, versions binary, starts binary, windows binary, anchors binary, text binary"
-_SPANS = "doc_id long, version long, start long, end long"
+_SPANS = "key long, version long, start long, end long"
 # What a piece is described by, and the kind of number that each travels as.
 _KINDS = {"docs": np.int64, "versions": np.int64, "starts": np.int64, "windows": np.int16, "anchors": np.uint32}
-ZSTD = pa.Codec("zstd", compression_level=3)
+ZSTD = pa.Codec("zstd", compression_level=6)
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -67,21 +66,24 @@ def cut_repeats(
     buckets = max(1, round(size * OVERLAP / bucket_bytes))
     pieces = docs.mapInArrow(_cut_pieces(length, buckets, _frequent_slots(docs, size)), _PIECES)
     spans = pieces.groupBy("bucket").applyInArrow(_find_repeats(length, shard_bytes), _SPANS)
-    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy("key", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     # The join moves the texts compressed.
-    packed = docs.mapInArrow(_pack_texts, "doc_id long, version long, n_bytes long, packed binary")
-    rows = join_matching(packed, spans, ["doc_id", "version"], "left").select("doc_id", "n_bytes", "packed", "spans")
+    packed = docs.mapInArrow(_pack_texts, "doc_id long, key long, version long, n_bytes long, packed binary")
+    rows = packed.join(spans, ["key", "version"], "left").select("doc_id", "n_bytes", "packed", "spans")
     return rows.mapInArrow(_cut_texts, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def _with_versions(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``version``, which tells the texts of rows with the same id apart and is 0 for all other rows."""
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("_rows")).filter("_rows > 1")
+    """``docs`` with ``key``, the id with a number for null, and ``version``.
+
+    The version tells the texts of rows with the same id apart and is 0 for all other rows.
+    """
+    docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)))
+    repeated = docs.groupBy("key").agg(F.count("*").alias("_rows")).filter("_rows > 1")
     repeated = materialize(repeated)
     if repeated.isEmpty():
         return docs.withColumn("version", F.lit(0).cast("long"))
-    docs = join_matching(docs, repeated, ["doc_id"], "left")
-    return docs.withColumn("version", F.when(F.col("_rows") > 1, F.xxhash64("text")).otherwise(0)).drop("_rows")
+    return docs.join(repeated, "key", "left").withColumn("version", F.when(F.col("_rows") > 1, F.xxhash64("text")).otherwise(0)).drop("_rows")
 
 
 def _frequent_slots(docs: DataFrame, size: int) -> np.ndarray:
@@ -125,8 +127,9 @@ def _string_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of each ``ANCHOR`` bytes in a row, by doubling the length of hashed strings."""
     hashes, size, factor = data.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
     while size < ANCHOR:
-        hashes = hashes[:-size] * np.uint64(factor) + hashes[size:]
-        size, factor = 2 * size, factor * factor % 2**64
+        step = min(size, ANCHOR - size)
+        hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
+        size, factor = size + step, factor * factor % 2**64
     return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -146,7 +149,7 @@ def _cut_pieces(length: int, buckets: int, slots: np.ndarray):
         frequent = np.zeros(SLOTS, np.uint64)
         frequent[slots] = 1
         for batch in batches:
-            ids = pc.fill_null(batch.column("doc_id").cast(pa.int64()), _NO_ID).to_numpy()
+            ids = batch.column("key").to_numpy()
             versions = batch.column("version").to_numpy()
             for rows, offsets, parts in _slices(batch.column("text"), length):
                 content = b"".join(parts)
@@ -240,8 +243,7 @@ def _find_repeats(length: int, shard_bytes: int):
             for piece, first, count in _repeated_windows(content, ends - sizes, sizes, docs, chosen, length, shard_bytes):
                 spans.append((docs[piece], versions[piece], starts[piece] + first, count + length - 1))
         docs, versions, starts, sizes = (np.concatenate(column) for column in zip(*spans, strict=True))
-        ids = pa.array(docs, mask=docs == _NO_ID)
-        return pa.table({"doc_id": ids, "version": versions, "start": starts, "end": starts + sizes})
+        return pa.table({"key": docs, "version": versions, "start": starts, "end": starts + sizes})
 
     return find
 
@@ -305,7 +307,7 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pc.fill_null(batch.column("text").cast(pa.binary()), b"")
         packed = pa.array([ZSTD.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())
-        columns = {name: batch.column(name).cast(pa.int64()) for name in ("doc_id", "version")}
+        columns = {name: batch.column(name).cast(pa.int64()) for name in ("doc_id", "key", "version")}
         yield pa.RecordBatch.from_pydict(columns | {"n_bytes": pc.binary_length(texts).cast(pa.int64()), "packed": packed})
 
 
