@@ -1,7 +1,9 @@
 """A training corpus from raw documents: five stages, each written as Parquet and read again by the next.
 
 Every stage takes the documents that the one before it kept and the folder of the other tables (``labels``,
-``benchmark``). The first four return the columns of the documents; the last one returns the mix to train on.
+``benchmark``). The first four return the columns of the documents, whatever these are called; the last one returns the mix to
+train on. An empty table of documents passes through all stages. Null texts count as empty and are kept by the first four;
+texts of any length are read as a whole.
 """
 
 from __future__ import annotations
@@ -17,15 +19,20 @@ from shoplytics.llm.ngram_join import ngram_components
 from shoplytics.llm.toxicity import REJECT_FROM, fit_toxicity, score_toxicity
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the whole row as ``document``, so that no other column meets those of a stage."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the bound."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).filter(F.col("score") < REJECT_FROM).select(*docs.columns)
+    return score_toxicity(_whole_rows(docs), model).filter(F.col("score") < REJECT_FROM).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same content."""
-    return mark_duplicates(docs).filter("kept").select(*docs.columns)
+    return mark_duplicates(_whole_rows(docs)).filter("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +48,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text holds no benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("text_md5").distinct()
-    return docs.join(leaks, F.unhex(F.md5("text")) == F.col("text_md5"), "left_anti")
+    rows = _whole_rows(docs).withColumn("text_md5", F.unhex(F.md5("text")))
+    return rows.join(leaks, "text_md5", "left_anti").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes: ``doc_id``, ``source``, ``size``, ``taken`` (words) and ``epochs``."""
-    return mix_sources(docs).filter("taken > 0").select("doc_id", "source", "size", "taken", "epochs")
+    return mix_sources(docs.select("doc_id", "text", "source")).filter("taken > 0").select("doc_id", "source", "size", "taken", "epochs")
 
 
 STAGES = [

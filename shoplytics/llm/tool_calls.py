@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -21,20 +22,49 @@ JSON_TYPES = {
     "string": str, "boolean": bool, "array": list, "object": dict, "null": type(None), "integer": int, "number": (int, float),
 }
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and no spaces, so that equal values have equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces, so that equal values have equal texts.
+
+    Half characters (lone surrogates) are written as escapes; numbers without a JSON form are a ``ValueError``.
+    """
+    return _escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _escaped(text: str) -> str:
+    return _SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def read_arguments(text: str | None) -> tuple[Any, list[str]]:
+    """The value of a JSON text; if it has none that can be written again, the text itself and what is wrong with it."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(name)
+
+    try:
+        value = json.loads(text or "", parse_constant=refuse)
+        canonical(value)
+    except ValueError:
+        return text, ["$: not JSON"]
+    except RecursionError:
+        return text, ["$: nested too deeply"]
+    return value, []
+
+
+def _is_kind(value: Any, kind: str) -> bool:
+    return isinstance(value, JSON_TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
 
 
 def schema_errors(value: Any, schema: Mapping[str, Any], path: str = "$") -> list[str]:
     """Where ``value`` breaks a JSON schema; covers type, enum, minimum, maximum, required, properties and items."""
-    kind = schema.get("type")
-    wrong_bool = isinstance(value, bool) and kind in ("integer", "number")
-    if kind and (wrong_bool or not isinstance(value, JSON_TYPES[kind])):
-        return [f"{path}: not {kind}"]
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_kind(value, kind) for kind in kinds):
+        return [f"{path}: not {' or '.join(kinds)}"]
     errors = [f"{path}: not allowed"] if "enum" in schema and value not in schema["enum"] else []
-    if kind in ("integer", "number"):
+    if _is_kind(value, "number"):
         if value < schema.get("minimum", value) or value > schema.get("maximum", value):
             errors.append(f"{path}: out of range")
     if isinstance(value, dict):
@@ -149,14 +179,12 @@ def link_tool_calls(
             elif kind == "result":
                 whole = {"id": call_id, "result": content}
             else:
-                try:
-                    value = json.loads(text or "")
-                    errors += schema_errors(value, tools[name]) if name in tools else ["$: unknown tool"]
-                except ValueError:
-                    value = text
-                    errors.append("$: not JSON")
+                value, wrong = read_arguments(text)
+                if not wrong:
+                    wrong = schema_errors(value, tools[name]) if name in tools else ["$: unknown tool"]
+                errors += wrong
                 whole = {"arguments": value, "id": call_id, "result": content, "tool": name}
-            out.append((canonical(whole), "; ".join(errors) or None))
+            out.append((canonical(whole), _escaped("; ".join(errors)) or None))
         return pd.DataFrame(out, columns=["record", "errors"])
 
     kind = F.when(F.col("is_message"), "message").when(F.col("is_call"), "call").otherwise("result").alias("kind")

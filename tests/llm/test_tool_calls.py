@@ -74,3 +74,17 @@ def test_messages_are_kept(spark):
     assert [r.errors for r in rows] == [None] * 4
     assert [json.loads(r.record).get("content") for r in rows] == ["Be brief.", "Find x.", None, None]
     assert rows[0].record == '{"content":"Be brief.","role":"system"}'
+
+
+def test_malformed_arguments_are_errors_of_their_record(spark):
+    """Made-up arguments that no tool should send."""
+    deep = "[" * 100_000 + "]" * 100_000
+    texts = [deep, '{"query": "\\ud800"}', '{"query": NaN}', '{"query": 1e999}', '{"query": "x", "limit": null}', "x" * 3_000_000]
+    texts += ['{"query": "x", "\\udc00": 1}', '{"query": "x", "limit": true}']
+    tools = {"search": {"type": "object", "properties": {"query": {}, "limit": {"type": ["integer", "null"]}}, "additionalProperties": False}}
+    calls = spark.createDataFrame([(1, f"c{k}", None, k, "search", t, "") for k, t in enumerate(texts)], CALLS)
+    rows = sorted(link_tool_calls(calls, spark.createDataFrame([], RESULTS), tools).collect(), key=lambda r: r.turn)
+    wrong = ["$: nested too deeply", None, "$: not JSON", "$: not JSON", None, "$: not JSON"]
+    assert [r.errors for r in rows] == [*wrong, "$.\\udc00: unknown", "$.limit: not integer or null"]
+    values = [json.loads(r.record)["arguments"] for r in rows]
+    assert values[0] == deep and values[1] == {"query": "\ud800"} and values[5] == texts[5]
