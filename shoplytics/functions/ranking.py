@@ -1,65 +1,78 @@
-"""Exact equal-size buckets (SQL ``NTILE``) computed without a single-task window.
+"""Exact equal-size buckets (SQL ``NTILE``) without sorting the rows.
 
-``ntile(k).over(Window.orderBy(...))`` without a partition moves every row to one
-task. Here the rows are range-partitioned on the full ordering (ties broken by a
-unique column, so a heavy tie group is split across partitions), sorted within
-partitions and materialized once, so that the sampled range bounds cannot change
-between uses. Each row's 1-based global rank is its position in its partition
-plus the row count of all earlier partitions (one small row per partition is
-collected), and the bucket follows from the rank by the NTILE rule.
+A bucket starts at a known rank, so all that is needed are the rows at these few ranks. They are found digit by digit:
+count the rows by their leading bits, keep the group that holds the rank, and count its rows by the next bits. Every
+count is added up within the tasks first and only counts reach the driver, at most ``2**DIGIT_BITS`` per bucket. The bucket
+of a row then follows from comparing it with the rows where the buckets start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.workspace import materialize
+DIGIT_BITS = 13
 
-_ROW_ID = "_row_id"
-_PART = "_part"
 
+def rows_at(df: DataFrame, group: Column, number: Column, wanted: dict[int, list[int]]) -> dict[tuple[int, int], tuple[int, int]]:
+    """The ``number`` at each of the 1-based ranks ``wanted`` within each ``group``, and how many rows are below it.
 
-def global_rank(
-    df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None
-) -> tuple[DataFrame, int]:
-    """Add the 1-based position of each row in the total ``order`` (which must be
-    a strict order, e.g. end with a unique key); also return the row count."""
-    # Without an explicit count, adaptive execution may merge adjacent ranges of
-    # a small input; merged ranges stay in order, so positions remain global.
-    shuffled = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    laid_out = (
-        shuffled
-        .sortWithinPartitions(*order)
-        .withColumn(_ROW_ID, F.monotonically_increasing_id())
-    )
-    laid_out = materialize(laid_out).withColumn(_PART, F.shiftright(F.col(_ROW_ID), 33))
-    counts = sorted((r[_PART], r["n"]) for r in laid_out.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for part, n in counts:
-        offsets.extend([F.lit(part), F.lit(running)])
-        running += n
-    offset = F.create_map(*offsets)[F.col(_PART)] if offsets else F.lit(0)
-    position = F.col(_ROW_ID) - F.shiftleft(F.col(_PART), 33)
-    ranked = laid_out.withColumn(rank_col, (offset + position + F.lit(1)).cast("long")).drop(_ROW_ID, _PART)
-    return ranked, running
+    Both columns hold whole numbers; nulls are ignored. Returns (number, rows below) by (group, rank); ranks beyond the
+    group's rows are missing.
+    """
+    rows = df.select(group.cast("long").alias("g"), number.cast("long").alias("v")).filter(F.col("g").isin(list(wanted)))
+    low, high = rows.agg(F.min("v"), F.max("v")).first()
+    if low is None:
+        return {}
+    shift = 0
+    while (high >> shift) - (low >> shift) >= 1 << DIGIT_BITS:
+        shift += 1
+    found = {(g, rank): (None, 0) for g, ranks in wanted.items() for rank in ranks}
+    chosen, step = rows, None
+    while True:
+        counts = defaultdict(list)
+        for g, digit, n in chosen.groupBy("g", F.shiftright("v", shift).alias("d")).count().collect():
+            counts[g, None if step is None else digit >> step].append((digit, n))
+        for (g, rank), (lead, below) in list(found.items()):
+            del found[g, rank]
+            for digit, n in sorted(counts[g, lead]):
+                if below + n >= rank:
+                    found[g, rank] = (digit, below)
+                    break
+                below += n
+        if shift == 0 or not found:
+            return found
+        leads = defaultdict(set)
+        for (g, _), (lead, _) in found.items():
+            leads[g].add(lead)
+        chosen = rows.filter(
+            reduce(Column.__or__, [(F.col("g") == g) & F.shiftright("v", shift).isin(sorted(kept)) for g, kept in leads.items()])
+        )
+        step = min(shift, DIGIT_BITS)
+        shift -= step
 
 
-def ntile_from_rank(rank: Column, n: Column, buckets: int) -> Column:
-    """NTILE bucket of a 1-based rank among ``n`` rows: with q = n div k and
-    m = n mod k, the first m buckets hold q+1 rows and the rest q."""
-    k = F.lit(buckets)
-    q = F.floor(n / k)
-    m = n % k
-    big_rows = m * (q + 1)
-    first = F.floor((rank - 1) / (q + 1)) + 1
-    rest = m + F.floor(F.try_divide(rank - big_rows - 1, q)) + 1
-    return F.when(rank <= big_rows, first).otherwise(rest).cast("int")
+def exact_ntile(df: DataFrame, value: Column, tie: Column, buckets: int) -> Column:
+    """NTILE(``buckets``) over ``value``, then ``tie``, as a column for ``df``.
 
-
-def exact_ntile(df: DataFrame, order: Sequence[Column], buckets: int, out_col: str) -> DataFrame:
-    """Add ``out_col`` = NTILE(``buckets``) over the strict total ``order``."""
-    ranked, total = global_rank(df, order, rank_col="_rank")
-    return ranked.withColumn(out_col, ntile_from_rank(F.col("_rank"), F.lit(total), buckets)).drop("_rank")
+    Both are whole numbers that are never null, and ``tie`` is unique. ``df`` is read several times, so it should be stored.
+    """
+    n = df.count()
+    sizes = [n // buckets + (k < n % buckets) for k in range(buckets)]
+    starts = [sum(sizes[:k]) + 1 for k in range(1, buckets) if sizes[k]]
+    values = rows_at(df, F.lit(0), value, {0: starts}) if starts else {}
+    inside = defaultdict(list)
+    for (_, rank), (first, below) in values.items():
+        if rank > below + 1:
+            inside[first].append(rank - below)
+    ties = rows_at(df, value, tie, inside) if inside else {}
+    bucket = F.lit(1)
+    for (_, rank), (first, below) in values.items():
+        reached = value >= first
+        if rank > below + 1:
+            reached = (value > first) | ((value == first) & (tie >= ties[first, rank - below][0]))
+        bucket = bucket + reached.cast("int")
+    return bucket

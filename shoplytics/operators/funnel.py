@@ -6,9 +6,10 @@ each step on its own. A step converts when its time is strictly after that of
 the step just before it, so counts can rise along the funnel.
 
 Plan: one aggregation gives each user's first view; only cart, checkout and
-purchase rows are joined to it (a skew-safe join that spreads heavy accounts
-over several tasks); the per-user minimums are partial-aggregated before the
-final shuffle on ``user_id``. Dimension reports join the one-row-per-user
+purchase rows are joined to it, on the user and the date. A window touches few
+dates, so the rows of a very active account are dealt over the tasks by date and
+nearly all of them match nothing; the per-user minimums are partial-aggregated before
+the final shuffle on ``user_id``. Dimension reports join the one-row-per-user
 stages to the account table, never raw events.
 """
 
@@ -19,8 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.columns import STEP_NAMES, pct, week_start
-from shoplytics.functions.skew import balanced_join
+from shoplytics.functions.columns import STEP_NAMES, event_date, pct, week_start
 from shoplytics.functions.workspace import materialize
 
 STAGE_COLUMNS = ("viewed_at", "carted_at", "checkout_at", "purchased_at")
@@ -33,21 +33,18 @@ def first_view_stages(
     keys: Sequence[str],
     steps: Sequence[str] = STEP_NAMES,
     window: str = "24 hours",
-    *,
-    spread_buckets: int = 32,
-    heavy_share: float = 0.01,
 ) -> DataFrame:
     """Per combination of ``keys`` with a view: the first view and the earliest
-    later-step times in its window. Keys must not be null; the first one may be heavy."""
+    later-step times in its window. Keys must not be null."""
     view, *later_steps = steps
     named = events.select(*keys, "event_name", "event_time")
     first_view = named.filter(F.col("event_name") == view).groupBy(*keys).agg(F.min("event_time").alias("viewed_at"))
-    later = named.filter(F.col("event_name").isin(later_steps))
-    joined = balanced_join(
-        later, first_view, keys[0], also_on=keys[1:], buckets=spread_buckets, support=heavy_share
-    )
+    later = named.filter(F.col("event_name").isin(later_steps)).withColumn("_date", event_date())
+    window_end = F.col("viewed_at") + F.expr(f"INTERVAL {window}")
+    dates = F.sequence(F.to_date("viewed_at"), F.to_date(window_end))
+    joined = later.join(first_view.withColumn("_date", F.explode(dates)), [*keys, "_date"])
     t, name = F.col("event_time"), F.col("event_name")
-    in_window = joined.filter((t >= F.col("viewed_at")) & (t < F.col("viewed_at") + F.expr(f"INTERVAL {window}")))
+    in_window = joined.filter((t >= F.col("viewed_at")) & (t < window_end))
     nothing = F.lit(None).cast("timestamp_ntz")
     columns = list(zip(STAGE_COLUMNS[1:], later_steps, strict=True))
     step_times = in_window.select(
@@ -58,15 +55,14 @@ def first_view_stages(
 
 
 def funnel_user_stages(
-    events: DataFrame, steps: Sequence[str] = STEP_NAMES, window: str = "24 hours", **spread
+    events: DataFrame, steps: Sequence[str] = STEP_NAMES, window: str = "24 hours"
 ) -> DataFrame:
     """Per viewer: first view and the earliest later-step times in its window.
 
     ``events`` are kept events (non-null user and time). ``steps`` are the four
-    step names in funnel order; names compare exactly. ``spread`` tunes how heavy
-    accounts are spread (``spread_buckets``, ``heavy_share``).
+    step names in funnel order; names compare exactly.
     """
-    return first_view_stages(events, ["user_id"], steps, window, **spread)
+    return first_view_stages(events, ["user_id"], steps, window)
 
 
 def product_funnel(events: DataFrame, steps: Sequence[str] = STEP_NAMES, window: str = "24 hours") -> DataFrame:

@@ -2,9 +2,9 @@
 
 WPAU for a report date d counts distinct buyers with a purchase dated d−6..d;
 report dates are the dates with any event. Instead of a range join of dates
-against purchases, each distinct (buyer, purchase date) is expanded to the seven
-report dates it covers and counted with an equi-grouping, which partitions by
-report date. The two-week reports (decomposition, new vs returning, conversion
+against purchases, a buyer enters the count on a purchase date and leaves it seven
+dates later, or on the next purchase date if that comes first. Entries and exits are
+added up per date; their running sum over the calendar is the count. The two-week reports (decomposition, new vs returning, conversion
 drivers) read only the last fourteen dates, bounded by a literal that reaches
 the Parquet scan, and pre-aggregate to one row per (period, user).
 """
@@ -12,8 +12,9 @@ the Parquet scan, and pre-aggregate to one row per (period, user).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import CART, PURCHASE, date_literal, event_date, ntz_literal, pct
@@ -27,8 +28,30 @@ def report_dates(events: DataFrame) -> DataFrame:
     return events.select(event_date().alias("report_date")).distinct()
 
 
-def _covered_dates(day: F.Column, days: int) -> F.Column:
-    return F.explode(F.sequence(day, F.date_add(day, days - 1)))
+def _buyer_changes(purchases: DataFrame, days: int) -> DataFrame:
+    """How the number of distinct buyers in the trailing ``days`` dates changes at each ``report_date``.
+
+    ``purchases`` has ``user_id`` and the purchase date ``d``; a user has at most one row per date in the window.
+    """
+    later = F.lead("d").over(Window.partitionBy("user_id").orderBy("d"))
+    stays = purchases.select("user_id", "d").distinct().select("d", F.least(F.date_add("d", days), later).alias("leaves"))
+    changes = F.array(
+        F.struct(F.col("d").alias("report_date"), F.lit(1).alias("wpau")),
+        F.struct(F.col("leaves").alias("report_date"), F.lit(-1).alias("wpau")),
+    )
+    return stays.select(F.explode(changes).alias("c")).select("c.*")
+
+
+def _running_sums(events: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``report_date`` and the sum of all changes up to it, for every date with activity."""
+    dates = report_dates(events).withColumn("_reported", F.lit(True))
+    per_date = changes.unionByName(dates, allowMissingColumns=True).groupBy("report_date").agg(
+        F.bool_or("_reported").alias("_reported"), *[F.sum(c).alias(c) for c in columns]
+    )
+    # One row per date, so the running sums are over a small table.
+    so_far = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in columns]
+    return per_date.select("report_date", "_reported", *sums).filter("_reported").drop("_reported").orderBy("report_date")
 
 
 def wpau_revenue_weighted_daily(events: DataFrame, days: int = 7) -> DataFrame:
@@ -37,49 +60,18 @@ def wpau_revenue_weighted_daily(events: DataFrame, days: int = 7) -> DataFrame:
     purchases = events.filter(F.col("event_name") == PURCHASE).select(
         "user_id", event_date().alias("d"), "revenue_cents"
     )
-    buyers = (
-        purchases.select("user_id", "d")
-        .distinct()
-        .select("user_id", _covered_dates(F.col("d"), days).alias("report_date"))
-        .groupBy("report_date")
-        .agg(F.count_distinct("user_id").alias("wpau"))
-    )
-    revenue = (
-        purchases.groupBy("d")
-        .agg(F.sum("revenue_cents").alias("rev"))
-        .select(_covered_dates(F.col("d"), days).alias("report_date"), "rev")
-        .groupBy("report_date")
-        .agg(F.sum("rev").cast("long").alias("weekly_revenue_cents"))
-    )
-    return (
-        report_dates(events)
-        .join(buyers, "report_date", "left")
-        .join(revenue, "report_date", "left")
-        .select(
-            "report_date",
-            F.coalesce("wpau", F.lit(0).cast("long")).alias("wpau"),
-            F.coalesce("weekly_revenue_cents", F.lit(0).cast("long")).alias("weekly_revenue_cents"),
-        )
-        .orderBy("report_date")
+    cents = purchases.groupBy("d").agg(F.sum("revenue_cents").alias("cents"))
+    revenue = cents.select(F.col("d").alias("report_date"), F.col("cents").alias("weekly_revenue_cents")).union(
+        cents.select(F.date_add("d", days), -F.col("cents"))
     )
+    changes = _buyer_changes(purchases, days).unionByName(revenue, allowMissingColumns=True)
+    return _running_sums(events, changes, ["wpau", "weekly_revenue_cents"])
 
 
 def wpau_daily(events: DataFrame, days: int = 7) -> DataFrame:
     """Distinct buyers in the trailing ``days`` dates, for every date with activity."""
-    buyers = (
-        events.filter(F.col("event_name") == PURCHASE)
-        .select("user_id", event_date().alias("d"))
-        .distinct()
-        .select("user_id", _covered_dates(F.col("d"), days).alias("report_date"))
-        .groupBy("report_date")
-        .agg(F.count_distinct("user_id").alias("wpau"))
-    )
-    return (
-        report_dates(events)
-        .join(buyers, "report_date", "left")
-        .select("report_date", F.coalesce("wpau", F.lit(0).cast("long")).alias("wpau"))
-        .orderBy("report_date")
-    )
+    purchases = events.filter(F.col("event_name") == PURCHASE).select("user_id", event_date().alias("d"))
+    return _running_sums(events, _buyer_changes(purchases, days), ["wpau"])
 
 
 def latest_rows(series: DataFrame, n: int = 14, order_col: str = "report_date") -> DataFrame:

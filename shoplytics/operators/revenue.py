@@ -2,7 +2,7 @@
 revenue each decile holds, plus approximate decile cut points.
 
 Lifetime revenue is one aggregation per purchaser; deciles are exact NTILE
-buckets (spend descending, ``user_id`` ascending) from a distributed global rank.
+buckets (spend descending, ``user_id`` ascending) found from counts, without a sort.
 The decile table has at most ten rows, so its running share is a tiny window.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import PURCHASE, pct
 from shoplytics.functions.ranking import exact_ntile
+from shoplytics.functions.workspace import materialize
 from shoplytics.operators.sql_common import KEPT_EVENTS_SQL, pct_sql
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
@@ -53,10 +54,9 @@ def user_revenue(events: DataFrame) -> DataFrame:
 
 def user_revenue_deciles(events: DataFrame, buckets: int = 10) -> DataFrame:
     """Each purchaser's revenue and exact spend decile (1 spends most)."""
-    ranked = exact_ntile(
-        user_revenue(events), [F.col("revenue_cents").desc(), F.col("user_id").asc()], buckets, "revenue_decile"
-    )
-    return ranked.select("user_id", "revenue_cents", "revenue_decile")
+    buyers = materialize(user_revenue(events))
+    decile = exact_ntile(buyers, -F.col("revenue_cents"), F.col("user_id"), buckets)
+    return buyers.select("user_id", "revenue_cents", decile.alias("revenue_decile"))
 
 
 def revenue_concentration(deciles: DataFrame) -> DataFrame:

@@ -2,20 +2,21 @@
 
 Metrics are one aggregation per purchaser (partial-aggregated, so a heavy buyer
 costs nothing extra). Quintile scores are exact SQL ``NTILE`` buckets over all
-purchasers with ``user_id`` as the tie-break, computed by a distributed global
-rank rather than an unpartitioned window; each scoring pass reads the
-materialized output of the previous one, so events are scanned once.
+purchasers with ``user_id`` as the tie-break. The metrics are stored once, so events
+are scanned once; where the buckets start is found from counts, without a sort.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import PURCHASE, date_literal, pct
 from shoplytics.functions.ranking import exact_ntile
+from shoplytics.functions.workspace import materialize
 from shoplytics.operators.anchor import anchor_date
 from shoplytics.operators.sql_common import KEPT_EVENTS_SQL, pct_sql
 
@@ -90,14 +91,17 @@ def rfm_metrics(events: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 def rfm_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
     """Quintile scores (recency reversed so the most recent scores highest) and
     the three-digit code r, f, m."""
-    uid = F.col("user_id").asc()
-    scored = exact_ntile(metrics, [F.col("recency_days").asc(), uid], buckets, "_r")
-    scored = exact_ntile(scored, [F.col("frequency").asc(), uid], buckets, "f_score")
-    scored = exact_ntile(scored, [F.col("monetary_cents").asc(), uid], buckets, "m_score")
-    r = (F.lit(buckets + 1) - F.col("_r")).cast("int")
+    metrics = materialize(metrics)
+    with ThreadPoolExecutor() as pool:
+        quintiles = pool.map(lambda c: exact_ntile(metrics, F.col(c), F.col("user_id"), buckets), RFM_COLUMNS[1:])
+        recency, frequency, monetary = quintiles
+    scored = metrics.select(
+        *RFM_COLUMNS, (buckets + 1 - recency).alias("r_score"), frequency.alias("f_score"), monetary.alias("m_score")
+    )
+    r = F.col("r_score")
     return scored.select(
         *RFM_COLUMNS,
-        r.alias("r_score"),
+        "r_score",
         "f_score",
         "m_score",
         F.concat(r.cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")).alias(

@@ -24,13 +24,12 @@ def _number_sessions(rows: DataFrame, keys: list[str], start: str, end: str, gap
 def user_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """One row per visit: a user's events without a pause of more than ``gap``.
 
-    Visits are first cut within each date and then joined over midnight. So the
-    events of a very active account are spread by date, and what is
-    gathered per user is at most a few visits a day.
+    Events within one stretch of ``gap`` always belong together, so they are first
+    added up per stretch, partly within each task, and no task sorts an account's events.
+    Neighbouring stretches are then joined; a user has at most a few of them a day.
     """
     bought = F.col("event_name") == PURCHASE
-    daily = _number_sessions(events.withColumn("day", event_date()), ["user_id", "day"], "event_time", "event_time", gap)
-    parts = daily.groupBy("user_id", "day", "session").agg(
+    parts = events.groupBy("user_id", F.window("event_time", gap).alias("stretch")).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count("*").alias("events"),
@@ -38,7 +37,7 @@ def user_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         F.count_if(bought).alias("purchases"),
         F.sum(F.when(bought, F.coalesce("revenue_cents", F.lit(0))).otherwise(0)).alias("revenue_cents"),
     )
-    whole = _number_sessions(parts.drop("session"), ["user_id"], "session_start", "session_end", gap)
+    whole = _number_sessions(parts.drop("stretch"), ["user_id"], "session_start", "session_end", gap)
     return (
         whole.groupBy("user_id", "session")
         .agg(

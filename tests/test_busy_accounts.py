@@ -1,12 +1,11 @@
-"""One account holding a third of all rows: the spread join finds it and the
-funnel stays exact (checked against a brute-force computation)."""
+"""Accounts that hold a large share of all rows: the funnel stays exact, and their rows are dealt over many tasks."""
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pandas as pd
 
-from shoplytics.functions.skew import balanced_join, heavy_keys
 from shoplytics.operators import funnel
 from shoplytics.sources.schemas import STORED_EVENT_SCHEMA
 
@@ -14,26 +13,26 @@ STEPS = ["view_product", "add_to_cart", "checkout", "purchase", "search"]
 
 
 def made_up_log(spark):
-    # Made-up events: account 1 emits a third of the rows, spread over 20 days.
+    # Made-up events: accounts 1 to 3 emit a third of the rows, spread over 20 days.
     rnd = random.Random(7)
     base = dt.datetime(2025, 1, 1)
     rows = []
     for i in range(3000):
-        rows.append((1, rnd.choice(STEPS), base + dt.timedelta(minutes=rnd.randrange(20 * 1440)), 1, 0))
-    for u in range(2, 602):
+        rows.append((1 + i % 3, rnd.choice(STEPS), base + dt.timedelta(minutes=rnd.randrange(20 * 1440)), 1, 0))
+    for u in range(4, 604):
         for _ in range(10):
             rows.append((u, rnd.choice(STEPS), base + dt.timedelta(minutes=rnd.randrange(3 * 1440)), 1, 0))
     return spark.createDataFrame(rows, STORED_EVENT_SCHEMA).repartition(8), pd.DataFrame(rows, columns=STORED_EVENT_SCHEMA.fieldNames())
 
 
-def brute_force_stages(pdf):
+def brute_force_stages(pdf, hours=24):
     out = {}
     for uid, g in pdf.groupby("user_id"):
         views = g[g.event_name == "view_product"].event_time
         if views.empty:
             continue
         v = views.min()
-        w = g[(g.event_time >= v) & (g.event_time < v + pd.Timedelta(hours=24))]
+        w = g[(g.event_time >= v) & (g.event_time < v + pd.Timedelta(hours=hours))]
 
         def first(name):
             t = w[w.event_name == name].event_time
@@ -43,24 +42,23 @@ def brute_force_stages(pdf):
     return out
 
 
-def test_hot_account_is_found(spark):
-    events, _ = made_up_log(spark)
-    assert 1 in heavy_keys(events, "user_id", 0.05)
-
-
-def test_funnel_exact_with_a_hot_account(spark):
+def test_funnel_exact_with_busy_accounts(spark):
     events, pdf = made_up_log(spark)
-    got = {r.user_id: (r.viewed_at, r.carted_at, r.checkout_at, r.purchased_at) for r in funnel.funnel_user_stages(events, heavy_share=0.05).collect()}
-    assert got == brute_force_stages(pdf)
+    for hours in (24, 1, 75):
+        stages = funnel.funnel_user_stages(events, window=f"{hours} hours").collect()
+        assert {r[0]: tuple(r[1:]) for r in stages} == brute_force_stages(pdf, hours)
 
 
-def test_balanced_join_equals_plain_join(spark):
+def test_rows_of_a_busy_account_are_dealt_by_date(spark):
     events, _ = made_up_log(spark)
-    per_user = events.groupBy("user_id").count()
-    cols = [*events.columns, "count"]
-    plain = sorted((tuple(r) for r in events.join(per_user, "user_id").select(*cols).collect()), key=str)
-    spread = sorted(
-        (tuple(r) for r in balanced_join(events, per_user, "user_id", buckets=8, support=0.05).select(*cols).collect()),
-        key=str,
-    )
-    assert plain == spread
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = funnel.funnel_user_stages(events)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert Counter("_date" in line for line in joins) == {True: 1}

@@ -56,13 +56,6 @@ def test_worked_funnel(spark):
     assert by_country == [("DE", 2), ("US", 2), (None, 1)]
 
 
-def test_funnel_same_when_one_account_is_hot(spark):
-    events, _ = worked_example(spark)
-    plain = sorted(tuple(r) for r in funnel.funnel_user_stages(events).collect())
-    spread = sorted(tuple(r) for r in funnel.funnel_user_stages(events, heavy_share=0.05, spread_buckets=4).collect())
-    assert plain == spread
-
-
 def test_empty_funnel_is_one_row(spark):
     events = spark.createDataFrame([], STORED_EVENT_SCHEMA)
     row = funnel.funnel_overall(funnel.funnel_user_stages(events)).collect()

@@ -1,4 +1,4 @@
-"""Distributed exact NTILE equals SQL NTILE, whatever the input partitioning."""
+"""Exact NTILE equals SQL NTILE."""
 
 import random
 
@@ -6,25 +6,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.ranking import exact_ntile, global_rank
+from shoplytics.functions.ranking import exact_ntile, rows_at
 
 
-@pytest.mark.parametrize("n", [1, 4, 5, 7, 103, 1000])
+@pytest.mark.parametrize("n", [0, 4, 7, 1000])
 @pytest.mark.parametrize("k", [5, 10])
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_exact_ntile_matches_window_ntile(spark, n, k, parts):
+def test_exact_ntile_matches_window_ntile(spark, n, k):
     rnd = random.Random(n * 31 + k)
-    # Made-up rows with heavy ties: values drawn from only four levels.
-    rows = [(i, rnd.choice([0, 1, 1, 2, 7])) for i in range(n)]
-    df = spark.createDataFrame(rows, "user_id long, v long").repartition(parts)
-    order = [F.col("v").asc(), F.col("user_id").asc()]
-    got = {r.user_id: r.b for r in exact_ntile(df, order, k, "b").collect()}
-    want = {r.user_id: r.b for r in df.withColumn("b", F.ntile(k).over(Window.orderBy(*order))).collect()}
+    # Made-up rows with heavy ties: values drawn from only four levels, ids from the whole range of a long.
+    ids = [rnd.randrange(-(2**63), 2**63) for _ in range(n)]
+    rows = [(i, rnd.choice([0, 1, 1, 2, -7])) for i in ids]
+    df = spark.createDataFrame(rows, "user_id long, v long").repartition(7)
+    got = {r.user_id: r.b for r in df.withColumn("b", exact_ntile(df, F.col("v"), F.col("user_id"), k)).collect()}
+    want = {r.user_id: r.b for r in df.withColumn("b", F.ntile(k).over(Window.orderBy("v", "user_id"))).collect()}
     assert got == want
 
 
-def test_global_rank_is_a_permutation(spark):
-    df = spark.createDataFrame([(i, i % 3) for i in range(500)], "user_id long, v long").repartition(7)
-    ranked, total = global_rank(df, [F.col("v").desc(), F.col("user_id").asc()], "r", partitions=5)
-    ranks = sorted(r.r for r in ranked.collect())
-    assert total == 500 and ranks == list(range(1, 501))
+def test_rows_at_ranks(spark):
+    rnd = random.Random(2)
+    values = sorted(rnd.choice([rnd.randrange(50), rnd.randrange(10**15)]) for _ in range(400))
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(7)
+    found = rows_at(df, F.lit(0), F.col("v"), {0: [1, 2, 77, 200, 400, 401]})
+    assert found == {(0, r): (values[r - 1], values.index(values[r - 1])) for r in (1, 2, 77, 200, 400)}
