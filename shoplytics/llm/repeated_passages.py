@@ -5,7 +5,7 @@ A passage repeats if ``LENGTH`` bytes in a row also start in a document with a s
 1. Every window of that length is named by its anchor, the string of ``ANCHOR`` bytes with the lowest hash in it. Equal
    windows have equal anchors wherever they occur. Neighbouring windows mostly share theirs and travel as one piece of text to
    the bucket of that anchor. Of pieces that are equal within a task, only that of the smallest id travels.
-2. A bucket drops copies, and then pieces whose anchor one document alone holds. The others form shards of bounded size; each gets its
+2. A bucket drops copies, and then pieces whose anchor, with half of what can surround it, one document alone holds. The others form shards of bounded size; each gets its
    suffix array and the common prefixes of neighbours in it, which show the windows that are equal.
 3. The distinct windows of each shard are looked up in the other shards of the bucket by binary search, so every window
    learns the smallest id that holds it.
@@ -64,8 +64,9 @@ def cut_repeats(
     docs = _with_versions(docs.select("doc_id", "text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(1, round(size * OVERLAP / bucket_bytes))
-    pieces = docs.mapInArrow(_cut_pieces(length, buckets, _frequent_slots(docs, size)), _PIECES)
-    spans = pieces.groupBy("bucket").applyInArrow(_find_repeats(length, shard_bytes), _SPANS)
+    slots = _frequent_slots(docs, size)
+    pieces = docs.mapInArrow(_cut_pieces(length, buckets, slots), _PIECES)
+    spans = pieces.groupBy("bucket").applyInArrow(_find_repeats(length, shard_bytes, slots), _SPANS)
     spans = spans.groupBy("key", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     # The join moves the texts compressed.
     packed = docs.mapInArrow(_pack_texts, "doc_id long, key long, version long, n_bytes long, packed binary")
@@ -133,21 +134,30 @@ def _string_hashes(data: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _anchor_order(data: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """A number for each string of ``ANCHOR`` bytes; the lowest one in a window is its anchor. Frequent ones come last."""
+    hashes = _string_hashes(data)
+    return (hashes >> np.uint64(1)) | (frequent[hashes % np.uint64(SLOTS)] << np.uint64(63))
+
+
 def _anchors(data: np.ndarray, length: int, frequent: np.ndarray) -> np.ndarray:
     """The anchor of the window at each position."""
-    hashes = _string_hashes(data)
-    late = frequent[hashes % np.uint64(SLOTS)]
-    lowest, size, width = (hashes >> np.uint64(1)) | (late << np.uint64(63)), 1, length - ANCHOR + 1
+    lowest, size, width = _anchor_order(data, frequent), 1, length - ANCHOR + 1
     while 2 * size <= width:
         lowest = np.minimum(lowest[:-size], lowest[size:])
         size *= 2
     return np.minimum(lowest[: len(lowest) - (width - size)], lowest[width - size :]) if size < width else lowest
 
 
+def _flags(slots: np.ndarray) -> np.ndarray:
+    frequent = np.zeros(SLOTS, np.uint64)
+    frequent[slots] = 1
+    return frequent
+
+
 def _cut_pieces(length: int, buckets: int, slots: np.ndarray):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.zeros(SLOTS, np.uint64)
-        frequent[slots] = 1
+        frequent = _flags(slots)
         for batch in batches:
             ids = batch.column("key").to_numpy()
             versions = batch.column("version").to_numpy()
@@ -223,7 +233,7 @@ def _packed(pieces: dict, bucket: np.ndarray, buckets: int, begins: np.ndarray,
     yield pa.RecordBatch.from_pylist(rows, pa.schema(schema))
 
 
-def _find_repeats(length: int, shard_bytes: int):
+def _find_repeats(length: int, shard_bytes: int, slots: np.ndarray):
     def find(bucket: pa.Table) -> pa.Table:
         copies = bucket.filter(bucket["found"])
         docs, versions, starts, windows = (_joined(copies, name) for name in ("docs", "versions", "starts", "windows"))
@@ -240,6 +250,11 @@ def _find_repeats(length: int, shard_bytes: int):
             spans.append((docs[copied], versions[copied], starts[copied], sizes[copied]))
             chosen = np.flatnonzero(~copied)
             chosen = chosen[_held_by_several(anchors[chosen], docs[chosen])]
+            begins, frequent = ends - sizes, _flags(slots)
+            blocks = [chosen[block] for block in _blocks(sizes[chosen], shard_bytes)]
+            sides = [_sides(_text_of(content, begins[b], sizes[b]), sizes[b], length, frequent) for b in blocks]
+            if sides:
+                chosen = chosen[_may_share(anchors[chosen], docs[chosen], *map(np.concatenate, zip(*sides, strict=True)))]
             for piece, first, count in _repeated_windows(content, ends - sizes, sizes, docs, chosen, length, shard_bytes):
                 spans.append((docs[piece], versions[piece], starts[piece] + first, count + length - 1))
         docs, versions, starts, sizes = (np.concatenate(column) for column in zip(*spans, strict=True))
@@ -265,12 +280,51 @@ def _held_by_several(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return (np.minimum.reduceat(docs[order], firsts) < np.maximum.reduceat(docs[order], firsts))[place]
 
 
+def _blocks(sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """Indices of neighbouring pieces that together hold about ``most`` bytes."""
+    block = np.cumsum(sizes) // most
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(block)) + 1) if len(sizes) else []
+
+
+def _text_of(content: bytes, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join([content[b : b + n] for b, n in zip(begins.tolist(), sizes.tolist(), strict=True)]), np.uint8)
+
+
+def _sides(data: np.ndarray, sizes: np.ndarray, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each piece, hashes of its anchor with what follows and with what precedes it, and if it holds the anchor once.
+
+    Two equal windows agree on half of what surrounds their anchor, before or after it. A piece too short on a side has a 0.
+    """
+    ends = np.cumsum(sizes)
+    firsts = ends - sizes
+    order = np.append(_anchor_order(data, frequent), np.zeros(ANCHOR - 1, np.uint64))
+    order[(ends[:, None] - np.arange(1, ANCHOR)).ravel()] = np.iinfo(np.uint64).max
+    places = np.flatnonzero(order == np.repeat(np.minimum.reduceat(order, firsts), sizes))
+    _, leads, counts = np.unique(np.searchsorted(firsts, places, "right"), return_index=True, return_counts=True)
+    at, reach = places[leads], (length - ANCHOR + 1) // 2
+    hashes = []
+    for begin in (at, at - reach):
+        inside = (begin >= firsts) & (begin + ANCHOR + reach <= ends)
+        total = np.zeros(len(at), np.uint64)
+        for k, factor in enumerate(mix(np.arange(1, ANCHOR + reach + 1, dtype=np.uint64))):
+            total += (data[np.where(inside, begin + k, 0)].astype(np.uint64) + np.uint64(1)) * factor
+        hashes.append(np.where(inside, total | np.uint64(1), np.uint64(0)))
+    return *hashes, counts == 1
+
+
+def _may_share(anchors: np.ndarray, docs: np.ndarray, after: np.ndarray, before: np.ndarray, once: np.ndarray) -> np.ndarray:
+    """Which pieces can have a window in common with another document; those with a repeated anchor are all kept."""
+    kept = np.isin(anchors, anchors[~once])
+    for side in (after, before):
+        kept |= (side > 0) & _held_by_several(side, docs)
+    return kept
+
+
 def _repeated_windows(
     content: bytes, begins: np.ndarray, sizes: np.ndarray, docs: np.ndarray, chosen: np.ndarray, length: int, shard_bytes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of windows of the ``chosen`` pieces that a smaller id holds: the piece, the first window and how many."""
-    shard = np.cumsum(sizes[chosen]) // shard_bytes
-    shards = [chosen[shard == k] for k in np.unique(shard)]
+    shards = [chosen[block] for block in _blocks(sizes[chosen], shard_bytes)]
     indexed = [_index_shard(content, begins[s], sizes[s], docs[s], length) for s in shards]
     for k, (pieces, (strings, lowest, place, string, doc)) in enumerate(zip(shards, indexed, strict=True)):
         lowest = lowest.copy()
@@ -288,7 +342,7 @@ def _repeated_windows(
 
 def _index_shard(content: bytes, begins: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> tuple:
     """The distinct windows of a shard in order with the smallest id of each; and every window's place, string and id."""
-    data = np.frombuffer(b"".join([content[b : b + n] for b, n in zip(begins.tolist(), sizes.tolist(), strict=True)]), np.uint8)
+    data = _text_of(content, begins, sizes)
     firsts = np.cumsum(sizes) - sizes
     order = suffix_array(data)
     shared = common_prefixes(data, order, firsts, length)
