@@ -94,6 +94,33 @@ def power_user_curve(events: DataFrame, days: int = 28, as_of: dt.datetime | Non
     ).orderBy("L_value")
 
 
+def active_date_windows(events: DataFrame, windows: int, days: int = 28, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per user, the active dates of the latest ``windows`` spans of ``days`` days, counted back from the anchor.
+
+    Span 0 ends with the latest event time, span 1 where span 0 begins, and so on; a span includes its beginning.
+    ``dates_k`` holds the active dates of span k as bits, bit 0 being the date on which it ends; it is null
+    without events. ``bought_k`` tells whether the user bought. One pass over the events with partial results in every
+    task, so an account's events never meet. Spans may have up to 62 days.
+    """
+    end = anchor_time(events) if as_of is None else as_of
+    if end is None:
+        end = dt.datetime(1970, 1, 1)
+    columns, later = [], None
+    for k in range(windows):
+        begin = end - dt.timedelta(days=days)
+        inside = F.col("event_time") >= ntz_literal(begin)
+        if later is not None:
+            inside &= F.col("event_time") < ntz_literal(later)
+        age = F.datediff(date_literal(end.date()), event_date())
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), age)
+        columns += [
+            F.bit_or(F.when(inside, bit)).alias(f"dates_{k}"),
+            F.coalesce(F.bool_or(inside & (F.col("event_name") == PURCHASE)), F.lit(False)).alias(f"bought_{k}"),
+        ]
+        end = later = begin
+    return trailing_window(events, days * windows, as_of).groupBy("user_id").agg(*columns)
+
+
 def daily_kpis(events: DataFrame) -> DataFrame:
     """Per activity date: DAU, buyers, purchases, revenue and average order value."""
     is_purchase = F.col("event_name") == PURCHASE

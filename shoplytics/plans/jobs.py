@@ -9,9 +9,10 @@ wire together live in ``shoplytics.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplytics.functions.workspace import run_folder
-from shoplytics.operators import activity, approx, clustering, clv, engagement, funnel, north_star, quality, retention, revenue, rfm, visits
+from shoplytics.operators import activity, approx, churn, clustering, clv, engagement, experiment, funnel, north_star, quality, retention, revenue, rfm, visits
 from shoplytics.operators import anchor as anchor_ops
 from shoplytics.plans import incremental, reports
 from shoplytics.sources.events import (
@@ -151,6 +152,39 @@ def retention_curve_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_curve_pooled(retention_weekly_censored(spark, data_dir))
 
 
+def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_revenue_curve(events_of(spark, data_dir), users_of(spark, data_dir))
+
+
+def retention_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_survival(events_of(spark, data_dir), users_of(spark, data_dir))
+
+
+def retention_experiment_cuped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events name no experiment, so odd user ids stand in for the treatment."""
+    return experiment.retention_experiment(events_of(spark, data_dir), F.col("user_id") % 2 != 0)
+
+
+# --- churn ------------------------------------------------------------------
+
+
+def churn_prediction_28d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast churn, write the forecast and its quality on the known span to a run folder, and return the forecast."""
+    forecast = churn.churn_forecast(events_of(spark, data_dir))
+    folder = run_folder(spark, "churn")
+    reports.Report("churn_prediction", forecast.users, {"churn_quality": forecast.quality}).write(folder)
+    return spark.read.parquet(f"{folder}/churn_prediction")
+
+
+def churn_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    segments = kmeans_segments(spark, data_dir)
+    return churn.churn_by_cluster(churn_prediction_28d(spark, data_dir), segments, clustering.label_clusters(segments))
+
+
+def reengagement_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.reengagement_targets(churn_prediction_28d(spark, data_dir), events_of(spark, data_dir), rfm_scores(spark, data_dir))
+
+
 # --- weekly buyers ----------------------------------------------------------
 
 
@@ -291,7 +325,6 @@ def gmm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.gmm_segments(engagement_features(spark, data_dir))
 
 
-
 def clv_bgnbd(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.clv_bgnbd(events_of(spark, data_dir))
 
