@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 
 import pandas as pd
@@ -19,7 +20,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 KEY_SETTING = "spark.shoplytics.pseudonymKey"
 ROUNDS = 8
-DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
+# Longer values are permuted in pieces of so many characters.
+PIECE = 64
+DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 # Month names; a date keeps its language.
@@ -38,10 +41,22 @@ _MONTH = re.sub("[äéû]", lambda m: f"[{m[0]}{m[0].upper()}]", _MONTH)
 # Country calling codes; none begins another one.
 _COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
+# Words that announce a secret. After an equals sign all values of six characters or more count; after a colon, where prose
+# may follow, those with a digit.
+_SECRET_LABEL = r"""(?:pass(?:word|wd|phrase)?|pwd|secret|token|credentials?|(?:api|access|auth|private|secret|client)[ _-]?(?:key|token|secret))"""
+# Words that announce a number of another kind: a version, or an order, ticket or part number.
+VERSION = re.compile(r"\b(?:versions?|ver|v|release|build|revision|rev|firmware)[\s.:#=]*\Z", re.IGNORECASE)
+REFERENCE = re.compile(
+    r"\b(?:order|invoice|ticket|case|part|item|article|serial|model|reference|ref|sku|isbn|issn)"
+    r"(?:\s+(?:number|no|nr|id|code))?[\s.:#=]*\Z",
+    re.IGNORECASE,
+)
+LABEL_LENGTH = 32
+
 PATTERN = re.compile(
     rf"""(?<![\w.%+-])(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
     |\b(?P<access>AKIA[A-Z0-9]{{16}})\b
-    |(?P<secret>(?<=password=)[0-9a-f]{{8,}}|(?<=token\ =\ ")[0-9a-f]{{16,}})
+    |(?<![a-z0-9])(?P<secret>{_SECRET_LABEL}["']?[ ]?(?:=[ ]?["']?[^\s"'<>,;&]{{6,}}|:[ ]?["']?(?=[^\s"'<>,;&\d]*\d)[^\s"'<>,;&]{{6,}}))
     |(?=[0-9+(])(?:
         (?<![\w.-])(?P<date>\d{{4}}-\d\d-\d\d)(?![\w-])
         |(?<![\w./-])(?P<day_first>\d{{1,2}}(?P<mark>[./-])\d{{1,2}}(?P=mark)\d{{4}}|\d{{1,2}}/\d{{1,2}}/\d\d|\d\d(?P<dash>[.-])\d\d(?P=dash)\d\d)(?!\w|[./-]\d)
@@ -61,6 +76,7 @@ _NAMED_DAY = re.compile(r"(?<!\d)(\d{1,2})(?!\d)(st|nd|rd|th|er)?", re.IGNORECAS
 _NAMED_MONTH = re.compile(_MONTH, re.IGNORECASE)
 # Every value that PATTERN finds has one of these characters or starts with AKIA; most texts have neither.
 HINT = re.compile("[0-9@=]|AKIA|akia")
+_SECRET_VALUE = re.compile(r"""[=:][ ]?["']?""")
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -82,11 +98,21 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
 
 
 def permute_characters(text: str, alphabets: list[str], key: bytes, kind: str) -> str:
-    """Permute the characters of ``text`` that have an alphabet; an empty one keeps a character. Case stays in place."""
+    """Permute the characters of ``text`` that have an alphabet; an empty one keeps a character. Case stays in place.
+
+    Of a long text each piece is permuted by itself, in a way that depends on the piece before it.
+    """
+    if len(text) > PIECE:
+        out, before = [], ""
+        for k in range(0, len(text), PIECE):
+            piece = text[k : k + PIECE]
+            out.append(permute_characters(piece, alphabets[k : k + PIECE], key, f"{kind}{before}"))
+            before = f" after {piece.lower()}"
+        return "".join(out)
     value, size = 0, 1
-    for char, alphabet in zip(text.lower(), alphabets, strict=True):
+    for char, alphabet in zip(text, alphabets, strict=True):
         if alphabet:
-            value, size = value * len(alphabet) + alphabet.index(char), size * len(alphabet)
+            value, size = value * len(alphabet) + alphabet.index(char.lower()), size * len(alphabet)
     value = permute(value, size, key, kind)
     out = []
     for char, alphabet in zip(reversed(text), reversed(alphabets), strict=True):
@@ -104,7 +130,7 @@ def check_digit(digits: str) -> str:
 
 
 def _by_class(text: str) -> list[str]:
-    return [DIGITS if c.isdigit() else LETTERS if c.isalpha() else "" for c in text]
+    return [DIGITS if c in DIGITS else LETTERS if c.lower() in LETTERS else "" for c in text]
 
 
 def _email(text: str, key: bytes) -> str:
@@ -116,8 +142,14 @@ def _access(text: str, key: bytes) -> str:
     return text[:4] + permute_characters(text[4:], [DIGITS + LETTERS] * 16, key, "access").upper()
 
 
-def _secret(text: str, key: bytes) -> str:
-    return permute_characters(text, [HEX] * len(text), key, "secret")
+def _secret(text: str, key: bytes) -> str | None:
+    """Permute letters and digits of the value, which follows its label."""
+    start = _SECRET_VALUE.search(text).end()
+    value = text[start:].rstrip(".:!?)]}")
+    alphabets = _by_class(value)
+    if not any(alphabets):
+        return None
+    return text[:start] + permute_characters(value, alphabets, key, "secret") + text[start + len(value) :]
 
 
 def _move_date(day: dt.date, key: bytes, fits: Callable[[dt.date], bool] = lambda day: True) -> dt.date | None:
@@ -233,12 +265,19 @@ KINDS: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
+# By kind, the words before a number that make it something else.
+OTHER_NUMBERS = {"day_first": VERSION, "address": VERSION, "phone": REFERENCE, "national": REFERENCE, "nine": REFERENCE}
+
+
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with pseudonyms, and how many it got."""
     count = 0
 
     def replace(match: re.Match) -> str:
         nonlocal count
+        label = OTHER_NUMBERS.get(match.lastgroup)
+        if label and label.search(text[max(0, match.start() - LABEL_LENGTH) : match.start()]):
+            return match[0]
         new = KINDS[match.lastgroup](match[0], key)
         count += new is not None
         return match[0] if new is None else new
@@ -252,8 +291,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Covered are e-mail names, access keys, passwords and tokens, dates from 1900 to 2099 (ISO, in numbers with the year
     last, and with English, French, German or Spanish months), IPv4 addresses, card numbers, and phone numbers: North
     American ones, those with a country code or a leading zero, and Spanish ones of nine digits in groups. Numbers that
-    are not valid in their format stay, since they are something else. A null text stays null with 0. Every row stands for itself, so repeated rows stay equal.
+    are not valid in their format stay, since they are something else, and so do versions and order or part numbers that
+    are named as such. A null text stays null with 0. Every row stands for itself, so repeated rows stay equal.
+    ``key`` must not be empty, as anyone could then undo the pseudonyms.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     secret = hashlib.blake2b(key.encode()).digest()
     kind = StructType([StructField("text", StringType()), StructField("pseudonyms", IntegerType())])
 
@@ -273,7 +316,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms; the key comes from the session setting ``spark.shoplytics.pseudonymKey``.
 
-    Without that setting the key is empty: fit for a trial, but anyone could then undo the pseudonyms.
+    Without that setting the result gets a random key of its own: nobody can undo it, and it links with no other result.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, ""))
+    return pseudonymise(docs, spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32))
