@@ -27,6 +27,7 @@ from shoplytics.sources.events import (
 )
 from shoplytics.sources.store import EventStore, merge_late_batch
 from shoplytics.streaming import ingest, maintained
+from shoplytics.streaming.marks import MarkReport, maintain
 from shoplytics.streaming.source import event_stream, run_to_end, write_changes
 
 
@@ -419,29 +420,35 @@ def events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.events).select(*ingest.INGEST_KEY)
 
 
-def _maintain(spark: SparkSession, data_dir: str, name: str, build):
-    """Run a maintained stream report over the events file to its end; returns
-    the change-log table's folder."""
+def _maintain(spark: SparkSession, data_dir: str, name: str, report: MarkReport) -> str:
+    """Run a maintained report over the events file to its end; returns the folder of its table."""
     root = run_folder(spark, name)
-    updates = build(event_stream(spark, data_dir, _EVENTS_FILE))
-    run_to_end(write_changes(updates, f"{root}/table", f"{root}/_checkpoint"))
+    run_to_end(maintain(event_stream(spark, data_dir, _EVENTS_FILE), report, f"{root}/table", f"{root}/_checkpoint"))
     return f"{root}/table"
 
 
 def dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintained.read_dau(spark, _maintain(spark, data_dir, "dau-stream", maintained.dau_updates))
+    return maintained.read_dau(spark, _maintain(spark, data_dir, "dau-stream", maintained.dau_report()))
 
 
 def wpau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintained.read_wpau(spark, _maintain(spark, data_dir, "wpau-stream", maintained.wpau_updates))
+    return maintained.read_wpau(spark, _maintain(spark, data_dir, "wpau-stream", maintained.wpau_report()))
 
 
 def retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     users = users_of(spark, data_dir)
-    table = _maintain(spark, data_dir, "retention-stream", lambda raw: maintained.retention_updates(raw, users))
+    table = _maintain(spark, data_dir, "retention-stream", maintained.retention_report(users))
     return maintained.read_retention(spark, table, users)
 
 
+def retention_stream_censored(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = users_of(spark, data_dir)
+    table = _maintain(spark, data_dir, "retention-stream", maintained.retention_report(users))
+    return maintained.read_retention_censored(spark, table, users)
+
+
 def funnel_stages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _maintain(spark, data_dir, "funnel-stages-stream", maintained.funnel_stage_updates)
-    return maintained.read_funnel_stages(spark, table)
+    root = run_folder(spark, "funnel-stages-stream")
+    updates = maintained.funnel_stage_updates(event_stream(spark, data_dir, _EVENTS_FILE))
+    run_to_end(write_changes(updates, f"{root}/table", f"{root}/_checkpoint"))
+    return maintained.read_funnel_stages(spark, f"{root}/table")

@@ -1,11 +1,7 @@
 """Reports kept current over the event stream.
 
-Each report is a streaming aggregation in update mode whose changed rows go to
-a change-log table (see ``source.write_changes``). Exact distinct counts are
-two stateful steps: de-duplicate the (group, user) pairs, then count per group.
-No watermark is used, because a late row may touch any earlier date and must
-not be dropped; the state is one entry per distinct pair, spread over the
-state-store partitions. Late rows simply update the groups of their own dates.
+Daily and weekly counts of users are counts of distinct marks (see ``marks``): late rows add to the groups of their own dates,
+and nothing is held in memory between batches.
 
 Funnel stages need per-user state: the earliest view and the step times that a
 later-arriving earlier view could still bring into its window (those before
@@ -21,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplytics.functions.columns import CART, CHECKOUT, PURCHASE, VIEW, event_date, micros_to_ntz, ntz_micros, pct, week_start
-from shoplytics.operators.retention import signup_cohorts
+from shoplytics.functions.columns import CART, CHECKOUT, PURCHASE, VIEW, event_date, micros_to_ntz, ntz_micros, week_start
+from shoplytics.operators.retention import cell_shares, observed_cells, signup_cohorts
 from shoplytics.sources.events import is_accepted
+from shoplytics.streaming.marks import MarkReport, MarkTable
 from shoplytics.streaming.source import read_changes
 
 DAY_MICROS = 86_400_000_000
@@ -40,65 +37,77 @@ def _kept(raw: DataFrame) -> DataFrame:
     return raw.filter(is_accepted())
 
 
-def dau_updates(raw: DataFrame) -> DataFrame:
-    """Streaming DAU per event date (update mode)."""
-    pairs = _kept(raw).select("user_id", event_date().alias("activity_date")).dropDuplicates(["user_id", "activity_date"])
-    return pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
+def dau_report() -> MarkReport:
+    """Daily active users: a mark per date and user."""
+    return MarkReport(
+        marks=lambda raw: _kept(raw).select("user_id", event_date().alias("day")),
+        counts=lambda new: new.groupBy(F.col("day").alias("activity_date")).agg(F.count("*").alias("dau")),
+    )
 
 
 def read_dau(spark: SparkSession, table: str) -> DataFrame:
-    return read_changes(spark, table, ["activity_date"], ["dau"]).orderBy("activity_date")
+    return MarkTable(spark, table).counts().groupBy("activity_date").agg(F.sum("dau").alias("dau")).orderBy("activity_date")
 
 
-def wpau_updates(raw: DataFrame, days: int = 7) -> DataFrame:
-    """Streaming WPAU per report date (update mode). Every event date is marked
-    as a report date (a null user); each purchase covers the ``days`` report
-    dates whose window holds it."""
-    kept = _kept(raw).select("user_id", "event_name", event_date().alias("d"))
-    markers = kept.select(F.col("d").alias("report_date"), F.lit(None).cast("long").alias("user_id"))
-    covers = kept.filter(F.col("event_name") == PURCHASE).select(
-        F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), days - 1))).alias("report_date"), "user_id"
-    )
-    pairs = markers.unionByName(covers).dropDuplicates(["report_date", "user_id"])
-    return pairs.groupBy("report_date").agg(
-        F.count("user_id").alias("wpau"), F.count_if(F.col("user_id").isNull()).alias("has_events")
-    )
+def wpau_report(days: int = 7) -> MarkReport:
+    """Weekly buyers: a mark per buyer and report date whose ``days`` dates hold a purchase, and one without a user per date with events."""
+
+    def marks(raw: DataFrame) -> DataFrame:
+        kept = _kept(raw).select("user_id", "event_name", event_date().alias("d")).distinct()
+        covered = F.explode(F.sequence("d", F.date_add("d", days - 1))).alias("day")
+        return kept.filter(F.col("event_name") == PURCHASE).select("user_id", covered).union(_dates(kept, "d"))
+
+    def counts(new: DataFrame) -> DataFrame:
+        reported = F.count_if(F.col("user_id").isNull()).alias("reported")
+        return new.groupBy(F.col("day").alias("report_date")).agg(F.count("user_id").alias("wpau"), reported)
+
+    return MarkReport(marks, counts)
+
+
+def _dates(events: DataFrame, day: str) -> DataFrame:
+    """The dates with events, as marks without a user."""
+    return events.select(F.lit(None).cast("long").alias("user_id"), F.col(day).alias("day")).distinct()
 
 
 def read_wpau(spark: SparkSession, table: str) -> DataFrame:
-    current = read_changes(spark, table, ["report_date"], ["wpau", "has_events"])
-    return current.filter(F.col("has_events") > 0).select("report_date", "wpau").orderBy("report_date")
+    sums = MarkTable(spark, table).counts().groupBy("report_date").agg(F.sum("wpau").alias("wpau"), F.sum("reported").alias("reported"))
+    return sums.filter("reported > 0").select("report_date", "wpau").orderBy("report_date")
 
 
-def retention_updates(raw: DataFrame, users: DataFrame, weeks: int = 12) -> DataFrame:
-    """Streaming active users per (cohort week, week offset); the static account
-    table is joined to distinct (user, week) pairs."""
-    active = _kept(raw).select("user_id", week_start(event_date()).alias("active_week")).dropDuplicates(
-        ["user_id", "active_week"]
-    )
-    cells = active.join(signup_cohorts(users), "user_id", "inner").filter(
-        (F.col("active_week") >= F.col("cohort_week"))
-        & (F.col("active_week") < F.date_add(F.col("cohort_week"), 7 * weeks))
-    )
-    return cells.groupBy(
-        "cohort_week", (F.datediff("active_week", "cohort_week") / 7).cast("int").alias("week_offset")
-    ).agg(F.count(F.lit(1)).alias("active_users"))
+def retention_report(users: DataFrame, weeks: int = 12) -> MarkReport:
+    """Weekly cohort retention: a mark per week and user, and one without a user per date with events, for the latest date seen.
+
+    ``users`` is the table of accounts, which stays as it is while the stream runs.
+    """
+
+    def marks(raw: DataFrame) -> DataFrame:
+        kept = _kept(raw).select("user_id", event_date().alias("d")).distinct()
+        return kept.select("user_id", week_start("d").alias("day")).union(_dates(kept, "d"))
+
+    def counts(new: DataFrame) -> DataFrame:
+        active = new.join(signup_cohorts(users), "user_id").withColumn("week_offset", (F.datediff("day", "cohort_week") / 7).cast("int"))
+        cells = active.filter(F.col("week_offset").between(0, weeks - 1) & (F.col("day") >= F.col("cohort_week")))
+        cells = cells.groupBy("cohort_week", "week_offset").agg(F.count("*").alias("active_users"))
+        latest = new.filter("user_id IS NULL").agg(F.max("day").alias("latest_date"))
+        return cells.unionByName(latest, allowMissingColumns=True)
+
+    return MarkReport(marks, counts)
+
+
+def _cells(counts: DataFrame) -> DataFrame:
+    cells = counts.filter("cohort_week IS NOT NULL").groupBy("cohort_week", "week_offset")
+    return cells.agg(F.sum("active_users").alias("active_users"))
 
 
 def read_retention(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
-    cells = read_changes(spark, table, ["cohort_week", "week_offset"], ["active_users"])
-    sizes = signup_cohorts(users).groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return (
-        cells.join(sizes, "cohort_week")
-        .select(
-            "cohort_week",
-            "week_offset",
-            pct("active_users", "cohort_size").alias("retention_pct"),
-            "active_users",
-            "cohort_size",
-        )
-        .orderBy("cohort_week", "week_offset")
-    )
+    """Retention of all cells with active users so far."""
+    return cell_shares(_cells(MarkTable(spark, table).counts()), users)
+
+
+def read_retention_censored(spark: SparkSession, table: str, users: DataFrame, weeks: int = 12) -> DataFrame:
+    """Retention of the cells whose whole week lies on or before the latest date seen; later rows still count in them."""
+    counts = MarkTable(spark, table).counts()
+    return observed_cells(_cells(counts), users, counts.agg(F.max("latest_date")).first()[0], weeks)
 
 
 _STAGE_STATE = "viewed long, carts array<long>, checkouts array<long>, purchases array<long>"

@@ -1,19 +1,26 @@
 """Streaming jobs end in the same tables as the batch jobs, whatever the batch
 boundaries and across a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from shop_data import data_root
 from helpers import assert_same
+from pyspark.sql import functions as F
+from shop_data import data_root
 
-from shoplytics.operators import activity
+from shoplytics.operators import activity, retention
 from shoplytics.plans import jobs
+from shoplytics.sources.events import apply_load_rules
+from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
 from shoplytics.streaming import ingest, maintained
+from shoplytics.streaming.marks import MarkReport, MarkTable, covering, maintain
 from shoplytics.streaming.source import event_stream, run_to_end, write_changes
 
 DAU_SQL = f"SELECT activity_date, dau FROM ({activity.DAILY_KPIS_SQL}) ORDER BY activity_date"
@@ -64,9 +71,9 @@ def test_ingest_survives_stop_and_restart(spark, chunks):
 @pytest.mark.parametrize(
     "build,read,job",
     [
-        (maintained.dau_updates, maintained.read_dau, jobs.daily_kpis),
-        (maintained.wpau_updates, maintained.read_wpau, jobs.wpau_daily),
-        (maintained.funnel_stage_updates, maintained.read_funnel_stages, jobs.funnel_user_stages),
+        (partial(maintain, report=maintained.dau_report()), maintained.read_dau, jobs.daily_kpis),
+        (partial(maintain, report=maintained.wpau_report()), maintained.read_wpau, jobs.wpau_daily),
+        (lambda raw, root, checkpoint: write_changes(maintained.funnel_stage_updates(raw), root, checkpoint), maintained.read_funnel_stages, jobs.funnel_user_stages),
     ],
     ids=["dau", "wpau", "funnel_stages"],
 )
@@ -74,19 +81,15 @@ def test_maintained_report_across_restart(spark, chunks, build, read, job):
     source = tempfile.mkdtemp(prefix="stream-src-")
     root = tempfile.mkdtemp(prefix="stream-table-")
     _write_chunks(source, chunks, range(0, 6), 0)
-    run_to_end(write_changes(build(event_stream(spark, source, max_files_per_trigger=2)), f"{root}/t", f"{root}/c"))
+    run_to_end(build(event_stream(spark, source, max_files_per_trigger=2), root=f"{root}/t", checkpoint=f"{root}/c"))
     _write_chunks(source, chunks, range(6, 12), 0)
-    run_to_end(write_changes(build(event_stream(spark, source, max_files_per_trigger=4)), f"{root}/t", f"{root}/c"))
+    run_to_end(build(event_stream(spark, source, max_files_per_trigger=4), root=f"{root}/t", checkpoint=f"{root}/c"))
     table = read(spark, f"{root}/t")
     expected = job(spark, f"{data_root()}/sf0.01").select(*table.columns)
     assert sorted(map(str, table.collect())) == sorted(map(str, expected.collect()))
 
 
 def test_funnel_stream_reanchors_on_an_earlier_view(spark):
-    import datetime as dt
-
-    from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
-
     def batch(rows):
         # Made-up client events; received_at follows arrival order.
         return spark.createDataFrame(
@@ -123,22 +126,44 @@ def test_retention_stream_across_restart(spark, chunks):
     root = tempfile.mkdtemp(prefix="stream-table-")
 
     def run(files_per_trigger):
-        updates = maintained.retention_updates(event_stream(spark, source, max_files_per_trigger=files_per_trigger), users)
-        run_to_end(write_changes(updates, f"{root}/t", f"{root}/c"))
+        raw = event_stream(spark, source, max_files_per_trigger=files_per_trigger)
+        run_to_end(maintain(raw, maintained.retention_report(users), f"{root}/t", f"{root}/c"))
 
     _write_chunks(source, chunks, range(0, 7), 0)
     run(3)
+    seen = apply_load_rules(event_stream_files(spark, source))
+    shown = maintained.read_retention_censored(spark, f"{root}/t", users).collect()
+    assert shown == retention.retention_weekly_censored(seen, users).collect()
     _write_chunks(source, chunks, range(7, 12), 0)
     run(2)
     assert maintained.read_retention(spark, f"{root}/t", users).collect() == jobs.retention_weekly(spark, d).collect()
+    censored = jobs.retention_weekly_censored(spark, d).collect()
+    assert maintained.read_retention_censored(spark, f"{root}/t", users).collect() == censored and len(shown) < len(censored)
 
 
-def test_ingest_keeps_rows_that_arrive_days_late(spark):
-    """Made-up events: the second file is three days older and repeats a row of the first one."""
-    import datetime as dt
+def event_stream_files(spark, folder):
+    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(folder)
+
+
+def test_merged_marks_hold_every_batch_once(spark):
+    """Made-up marks in batches that overlap; three batches share a folder, and one batch is tried again."""
+    for n in range(1, 200):
+        spans = [(last - 3**level, last) for level, last in covering(n, 3)]
+        assert spans[0][1] == n and spans[-1][0] == 0 and all(a[0] == b[1] for a, b in zip(spans, spans[1:], strict=False))
+    report = MarkReport(lambda raw: raw, lambda new: new.groupBy("day").agg(F.count("*").alias("n")))
+    table, marks = MarkTable(spark, tempfile.mkdtemp(prefix="marks-"), merged=3), set()
+    for k in range(10):
+        rows = [(user or None, dt.date(2025, 1, 1 + (user + k) % 3)) for user in range(k, k + 4)]
+        batch = spark.createDataFrame(rows if k != 4 else [], "user_id long, day date")
+        for _ in range(2 if k in (2, 5) else 1):
+            table.add(report, batch, k)
+        marks |= set(rows if k != 4 else [])
+        counts = {r.day: r.n for r in table.counts().groupBy("day").agg(F.sum("n").alias("n")).collect()}
+        assert counts == Counter(day for _, day in marks)
 
-    from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
 
+def test_ingest_keeps_rows_that_arrive_days_late(spark):
+    """Made-up events: the second file is three days older and repeats a row of the first one."""
     def write(name, rows):
         table = spark.createDataFrame(rows, RAW_EVENT_SCHEMA).toPandas()
         pq.write_table(pa.Table.from_pandas(table), f"{source}/{name}.parquet", coerce_timestamps="us")
