@@ -8,10 +8,12 @@ wire together live in ``shoplytics.operators``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.functions.workspace import run_folder
+from shoplytics.functions.workspace import checkpoint_root, run_folder
 from shoplytics.operators import activity, approx, churn, clustering, clv, engagement, experiment, funnel, north_star, quality, retention, revenue, rfm, visits
 from shoplytics.operators import anchor as anchor_ops
 from shoplytics.plans import incremental, reports
@@ -352,6 +354,15 @@ def approx_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stored tables, late batches and reports --------------------------------
 
 
+def event_store(spark: SparkSession, data_dir: str) -> EventStore:
+    """The one store that a session keeps for a data folder, in the session's own part of the shared checkpoint folder.
+
+    Use ``EventStore`` and ``plans.reports`` directly for a store that outlives the session.
+    """
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    return EventStore(spark, f"{checkpoint_root(spark)}/event-store-{name}")
+
+
 def store_events(spark: SparkSession, data_dir: str, root: str | None = None) -> EventStore:
     """Load the raw files under the load rules into a fresh event store."""
     raw = raw_events_of(spark, data_dir)
@@ -364,7 +375,7 @@ def store_events(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def load_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored events and users with the raw files under the load
     rules; returns the stored events."""
-    return store_events(spark, data_dir).events()
+    return store_events(spark, data_dir, event_store(spark, data_dir).root).events()
 
 
 def late_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,12 +396,14 @@ def wpau_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, build) -> DataFrame:
-    """Store the events, run a scheduled report over the stored tables, write all
-    of its tables next to the store and return its main table."""
-    store = store_events(spark, data_dir)
-    report = build(store)
-    report.write(f"{store.root}/reports")
-    return report.main
+    """Run a scheduled report over the stored tables, which are loaded first only if there are none yet, write all
+    of its tables to a folder of this run and return the main one."""
+    store = event_store(spark, data_dir)
+    if not store.exists():
+        store = store_events(spark, data_dir, store.root)
+    report, folder = build(store), run_folder(spark, "reports")
+    report.write(folder)
+    return spark.read.parquet(f"{folder}/{report.name}")
 
 
 def funnel_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:

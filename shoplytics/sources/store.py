@@ -8,6 +8,7 @@ batch appends only rows the table does not yet hold, so a rerun adds nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,17 @@ class EventStore:
     def users_path(self) -> str:
         return f"{self.root}/users"
 
+    def exists(self) -> bool:
+        """Whether both tables are there; the users are written last."""
+        try:
+            self.users()
+            self.events()
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        return True
+
     def replace(self, events: DataFrame, users: DataFrame) -> None:
         """Overwrite both tables. Both inputs are checked before anything is written."""
         require_columns(events, STORED_EVENT_SCHEMA, "stored events")

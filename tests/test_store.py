@@ -23,6 +23,18 @@ def test_load_event_store(spark, data_dir):
     assert_same(jobs.load_event_store(spark, data_dir), LOAD_EVENT_STORE_SQL, data_dir)
 
 
+def test_reports_read_the_one_store(spark, monkeypatch):
+    d = f"{data_root()}/sf0.001"
+    store = jobs.event_store(spark, d)
+    assert not store.exists()
+    first = jobs.north_star_report(spark, d).collect()
+    assert store.exists()
+    stored = jobs.load_event_store(spark, d).count()
+    assert jobs.load_event_store(spark, d).count() == stored == store.events().count()
+    monkeypatch.setattr(jobs, "store_events", lambda *_: 1 / 0)
+    assert jobs.north_star_report(spark, d).collect() == first == jobs.wpau_recent(spark, d).collect()
+
+
 def test_late_merge_and_rerun(spark, data_dir):
     store = jobs.store_events(spark, data_dir, tempfile.mkdtemp(prefix="store-"))
     late = jobs.read_raw_events(spark, f"{data_dir}/late_events.parquet")
