@@ -189,14 +189,13 @@ def _packed(sets: dict[int, np.ndarray], slices: int) -> pd.DataFrame:
     owner = np.repeat(np.arange(len(ids)), sizes)
     part = ((shingles >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
     order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(slices + 1, dtype=np.uint64))
+    # Only slices that get shingles have a row, so rows grow with the texts and not with the number of slices.
+    filled, begins = np.unique(part[order], return_index=True)
     rows = []
-    for k in range(slices):
-        chosen = order[ends[k] : ends[k + 1]]
-        counts = np.bincount(owner[chosen], minlength=len(ids)).astype(np.int32)
-        some = counts > 0
-        arrays = (ids[some], sizes[some], counts[some], shingles[chosen])
-        rows.append((k, *(a.tobytes() for a in arrays)))
+    for k, chosen in zip(filled, np.split(order, begins[1:]), strict=True):
+        some, counts = np.unique(owner[chosen], return_counts=True)
+        arrays = (ids[some], sizes[some], counts.astype(np.int32), shingles[chosen])
+        rows.append((int(k), *(a.tobytes() for a in arrays)))
     return pd.DataFrame(rows, columns=["slice", "ids", "sizes", "counts", "shingles"])
 
 
