@@ -72,17 +72,3 @@ def ntz_literal(value) -> Column:
 
 def date_literal(value) -> Column:
     return F.lit(value.isoformat()).cast("date")
-
-
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def ntz_micros(name: str) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` column, with no time
-    zone involved."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, `{name}`)")
-
-
-def micros_to_ntz(name: str) -> Column:
-    """Inverse of :func:`ntz_micros`."""
-    return F.expr(f"timestampadd(MICROSECOND, `{name}`, {_EPOCH_NTZ})")

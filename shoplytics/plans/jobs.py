@@ -28,9 +28,9 @@ from shoplytics.sources.events import (
     table_path,
 )
 from shoplytics.sources.store import EventStore, merge_late_batch
-from shoplytics.streaming import ingest, maintained
+from shoplytics.streaming import ingest, maintained, steps
 from shoplytics.streaming.marks import MarkReport, maintain
-from shoplytics.streaming.source import event_stream, run_to_end, write_changes
+from shoplytics.streaming.source import event_stream, run_to_end
 
 
 def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +462,5 @@ def retention_stream_censored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_stages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "funnel-stages-stream")
-    updates = maintained.funnel_stage_updates(event_stream(spark, data_dir, _EVENTS_FILE))
-    run_to_end(write_changes(updates, f"{root}/table", f"{root}/_checkpoint"))
-    return maintained.read_funnel_stages(spark, f"{root}/table")
+    run_to_end(steps.maintain_funnel(event_stream(spark, data_dir, _EVENTS_FILE), f"{root}/table", f"{root}/_checkpoint"))
+    return steps.read_funnel_stages(spark, f"{root}/table")

@@ -90,8 +90,10 @@ def new_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct rows of ``batch`` (already under the load rules) that equal no row
     of ``stored``, comparing all five columns with null equal to null."""
     batch = batch.select(*STORED_EVENT_COLUMNS).distinct()
-    # Repeated stored rows collapse map-side first, so a row stored very many
-    # times does not load one task of the anti-join.
+    # Only stored rows of a user and time of the batch can repeat it; Spark finds them without a shuffle of the
+    # stored rows while the batch is small. Repeated ones collapse map-side, so a row stored very many times
+    # does not load one task of the anti-join.
+    stored = stored.select(*STORED_EVENT_COLUMNS).join(batch.select("user_id", "event_time"), ["user_id", "event_time"], "left_semi")
     stored = stored.select(*STORED_EVENT_COLUMNS).distinct()
     stored = stored.select(*[F.col(c).alias(f"_s_{c}") for c in STORED_EVENT_COLUMNS])
     same = [batch[c].eqNullSafe(stored[f"_s_{c}"]) for c in STORED_EVENT_COLUMNS]

@@ -2,8 +2,8 @@
 
 Accepted rows (non-null ``user_id`` and ``event_time``, null revenue read as 0)
 are stored once: a repeated delivery is the same row received at the same
-instant. Every micro-batch is compared with the stored rows of the same
-``received_at`` dates, so rows may arrive in any order and however late, and no
+instant. Every micro-batch is compared with the stored rows received in
+the same span of the same dates, so rows may arrive in any order and however late, and no
 state has to be kept in memory. A batch has a folder of its own, which a retry
 replaces. Rejected rows go, with all columns and a reason, to a quarantine table.
 """
@@ -55,11 +55,14 @@ def store_batch(paths: IngestPaths, batch: DataFrame, batch_id: int) -> None:
     """Write the distinct rows of a micro-batch that no other batch has stored."""
     spark = batch.sparkSession
     rows = batch.distinct().withColumn(RECEIVED_DATE, F.to_date("received_at"))
-    dates = [r[0] for r in rows.select(RECEIVED_DATE).distinct().collect()]
+    received = F.col("received_at")
+    spans = rows.groupBy(RECEIVED_DATE).agg(F.min(received).cast("string"), F.max(received).cast("string")).collect()
     if batch_id:
         stored = spark.read.schema(rows.schema.add("batch", "long")).parquet(paths.events)
-        same_dates = F.col(RECEIVED_DATE).isin([d for d in dates if d]) | F.col(RECEIVED_DATE).isNull()
-        stored = stored.filter((F.col("batch") != batch_id) & same_dates).select(*INGEST_KEY)
+        same_dates = F.col(RECEIVED_DATE).isin([day for day, *_ in spans if day]) | F.col(RECEIVED_DATE).isNull()
+        bounds = [received.between(*[F.lit(t).cast("timestamp_ntz") for t in span]) for day, *span in spans if day]
+        same_span = reduce(Column.__or__, bounds, received.isNull())
+        stored = stored.filter((F.col("batch") != batch_id) & same_dates & same_span).select(*INGEST_KEY)
         stored = stored.withColumnsRenamed({c: f"_stored_{c}" for c in INGEST_KEY})
         same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in INGEST_KEY]
         rows = rows.join(stored, reduce(Column.__and__, same), "left_anti")

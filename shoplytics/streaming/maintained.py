@@ -2,28 +2,17 @@
 
 Daily and weekly counts of users are counts of distinct marks (see ``marks``): late rows add to the groups of their own dates,
 and nothing is held in memory between batches.
-
-Funnel stages need per-user state: the earliest view and the step times that a
-later-arriving earlier view could still bring into its window (those before
-the current window's end), kept in ``applyInPandasWithState``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplytics.functions.columns import CART, CHECKOUT, PURCHASE, VIEW, event_date, micros_to_ntz, ntz_micros, week_start
+from shoplytics.functions.columns import PURCHASE, event_date, week_start
 from shoplytics.operators.retention import cell_shares, observed_cells, signup_cohorts
 from shoplytics.sources.events import is_accepted
 from shoplytics.streaming.marks import MarkReport, MarkTable
-from shoplytics.streaming.source import read_changes
-
-DAY_MICROS = 86_400_000_000
 
 # DuckDB statement of the DAU table the stream leaves after the whole stream.
 DAU_STREAM_SQL = """
@@ -108,72 +97,3 @@ def read_retention_censored(spark: SparkSession, table: str, users: DataFrame, w
     """Retention of the cells whose whole week lies on or before the latest date seen; later rows still count in them."""
     counts = MarkTable(spark, table).counts()
     return observed_cells(_cells(counts), users, counts.agg(F.max("latest_date")).first()[0], weeks)
-
-
-_STAGE_STATE = "viewed long, carts array<long>, checkouts array<long>, purchases array<long>"
-_STAGE_OUT = "user_id long, viewed long, carted long, checkout long, purchased long"
-_STEP_INDEX = {CART: 1, CHECKOUT: 2, PURCHASE: 3}
-
-
-def _first_in(times: list, lo: int, hi: int):
-    inside = [t for t in times if lo <= t < hi]
-    return min(inside) if inside else None
-
-
-def _stage_update(window_micros: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            viewed, carts, checkouts, purchases = state.get
-            steps = [None, list(carts), list(checkouts), list(purchases)]
-        else:
-            viewed, steps = None, [None, [], [], []]
-        for pdf in batches:
-            views = pdf.loc[pdf["event_name"] == VIEW, "t"]
-            if len(views):
-                first = int(views.min())
-                viewed = first if viewed is None else min(viewed, first)
-            # Views only move earlier, so step times at or after the current
-            # window's end can never enter a window again; pruning after every
-            # Arrow chunk keeps a busy account's memory to the times that matter.
-            for name, idx in _STEP_INDEX.items():
-                times = set(steps[idx]) | {int(t) for t in pdf.loc[pdf["event_name"] == name, "t"]}
-                if viewed is not None:
-                    times = {t for t in times if t < viewed + window_micros}
-                steps[idx] = sorted(times)
-        state.update((viewed, steps[1], steps[2], steps[3]))
-        if viewed is not None:
-            hi = viewed + window_micros
-            yield pd.DataFrame(
-                {
-                    "user_id": [key[0]],
-                    "viewed": [viewed],
-                    "carted": [_first_in(steps[1], viewed, hi)],
-                    "checkout": [_first_in(steps[2], viewed, hi)],
-                    "purchased": [_first_in(steps[3], viewed, hi)],
-                }
-            ).astype({"carted": "Int64", "checkout": "Int64", "purchased": "Int64"})
-
-    return update
-
-
-def funnel_stage_updates(raw: DataFrame, window_hours: int = 24) -> DataFrame:
-    """Streaming per-user funnel stages (update mode), times as microseconds."""
-    steps = (
-        _kept(raw)
-        .filter(F.col("event_name").isin(VIEW, CART, CHECKOUT, PURCHASE))
-        .select("user_id", "event_name", ntz_micros("event_time").alias("t"))
-    )
-    return steps.groupBy("user_id").applyInPandasWithState(
-        _stage_update(window_hours * DAY_MICROS // 24), _STAGE_OUT, _STAGE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def read_funnel_stages(spark: SparkSession, table: str) -> DataFrame:
-    cur = read_changes(spark, table, ["user_id"], ["viewed", "carted", "checkout", "purchased"])
-    return cur.select(
-        "user_id",
-        micros_to_ntz("viewed").alias("viewed_at"),
-        micros_to_ntz("carted").alias("carted_at"),
-        micros_to_ntz("checkout").alias("checkout_at"),
-        micros_to_ntz("purchased").alias("purchased_at"),
-    )

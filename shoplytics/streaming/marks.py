@@ -24,7 +24,7 @@ MARKS = "user_id long, part string, day date"
 
 @dataclass
 class MarkReport:
-    """``marks`` makes ``day`` and ``user_id`` (null allowed) from raw events; ``counts`` turns new marks into numbers to add up."""
+    """``marks`` makes ``day`` and ``user_id`` (null allowed) from the user, name and time of raw events; ``counts`` turns new marks into numbers to add up."""
 
     marks: Callable[[DataFrame], DataFrame]
     counts: Callable[[DataFrame], DataFrame]
@@ -89,5 +89,6 @@ def maintain(raw: DataFrame, report: MarkReport, root: str, checkpoint: str, *,
     def add(batch: DataFrame, batch_id: int) -> None:
         MarkTable(batch.sparkSession, root).add(report, batch, batch_id)
 
-    writer = raw.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    # A batch is read with these columns only, not with the long client descriptions.
+    writer = raw.select("user_id", "event_name", "event_time").writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start()

@@ -1,25 +1,12 @@
-"""The raw event log as a stream, and tables maintained from a stream.
-
-Files dropped into a folder (in ``received_at`` order) are read as a file
-stream with the declared raw schema. Maintained results are written as a
-change log: each micro-batch writes only the keys it changed, under its own
-batch folder, replacing that folder on a retry, so a restart after a failure
-never stores a batch twice. Reading a maintained table takes, per key, the row
-of the latest batch.
-"""
+"""The raw event log as a stream: files dropped into a folder, read with the declared raw schema."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
 
-BATCH = "batch_id"
-
 
 def event_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -31,24 +18,6 @@ def event_stream(
     return reader.parquet(folder)
 
 
-def write_changes(updates: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Maintain ``table`` from a streaming aggregate in update mode."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_changes(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current state of a change-log table: per key, the values of the latest batch."""
-    log = spark.read.parquet(table)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH)).alias("_latest")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
-
-
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for available-now queries to finish; re-raise a query's failure."""
     for q in queries:

@@ -15,13 +15,14 @@ from helpers import assert_same
 from pyspark.sql import functions as F
 from shop_data import data_root
 
-from shoplytics.operators import activity, retention
+from shoplytics.operators import activity, funnel, retention
 from shoplytics.plans import jobs
 from shoplytics.sources.events import apply_load_rules
 from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
 from shoplytics.streaming import ingest, maintained
 from shoplytics.streaming.marks import MarkReport, MarkTable, covering, maintain
-from shoplytics.streaming.source import event_stream, run_to_end, write_changes
+from shoplytics.streaming.source import event_stream, run_to_end
+from shoplytics.streaming.steps import StepTable, funnel_steps, maintain_funnel, read_funnel_stages
 
 DAU_SQL = f"SELECT activity_date, dau FROM ({activity.DAILY_KPIS_SQL}) ORDER BY activity_date"
 
@@ -73,7 +74,7 @@ def test_ingest_survives_stop_and_restart(spark, chunks):
     [
         (partial(maintain, report=maintained.dau_report()), maintained.read_dau, jobs.daily_kpis),
         (partial(maintain, report=maintained.wpau_report()), maintained.read_wpau, jobs.wpau_daily),
-        (lambda raw, root, checkpoint: write_changes(maintained.funnel_stage_updates(raw), root, checkpoint), maintained.read_funnel_stages, jobs.funnel_user_stages),
+        (maintain_funnel, read_funnel_stages, jobs.funnel_user_stages),
     ],
     ids=["dau", "wpau", "funnel_stages"],
 )
@@ -105,15 +106,14 @@ def test_funnel_stream_reanchors_on_an_earlier_view(spark):
     second = batch([(1, "view_product", d(1, 10)), (1, "purchase", d(3, 9))])
     pq.write_table(pa.Table.from_pandas(first.toPandas()), f"{source}/b1.parquet", coerce_timestamps="us")
     def run():
-        updates = maintained.funnel_stage_updates(event_stream(spark, source, "*.parquet"))
-        run_to_end(write_changes(updates, f"{root}/t", f"{root}/c"))
+        run_to_end(maintain_funnel(event_stream(spark, source, "*.parquet"), f"{root}/t", f"{root}/c"))
 
     run()
-    after_first = maintained.read_funnel_stages(spark, f"{root}/t").first()
+    after_first = read_funnel_stages(spark, f"{root}/t").first()
     assert (after_first.viewed_at, after_first.carted_at, after_first.checkout_at) == (d(2, 10), None, d(2, 11))
     pq.write_table(pa.Table.from_pandas(second.toPandas()), f"{source}/b2.parquet", coerce_timestamps="us")
     run()
-    row = maintained.read_funnel_stages(spark, f"{root}/t").first()
+    row = read_funnel_stages(spark, f"{root}/t").first()
     # The earlier view moves the window to [01-01 10:00, 01-02 10:00): the cart
     # enters it, the checkout and the purchase fall outside.
     assert (row.viewed_at, row.carted_at, row.checkout_at, row.purchased_at) == (d(1, 10), d(1, 10, 5), None, None)
@@ -179,3 +179,22 @@ def test_ingest_keeps_rows_that_arrive_days_late(spark):
     again = spark.createDataFrame(events[2:], RAW_EVENT_SCHEMA)
     ingest.store_batch(paths, ingest.accepted_rows(again), 1)
     assert sorted(r.user_id for r in spark.read.parquet(paths.events).collect()) == [0, 1, 2]
+
+
+def test_merged_steps_give_the_stages_of_all_rows(spark):
+    """Made-up events of few users in many small batches, views late and early; every third batch is tried twice."""
+    rng = np.random.default_rng(8)
+    names = ["view_product", "add_to_cart", "checkout", "purchase", "search"]
+    start, seen = dt.datetime(2025, 1, 1), []
+    table = StepTable(spark, tempfile.mkdtemp(prefix="steps-"), merged=2)
+    for k in range(7):
+        times = [start + dt.timedelta(hours=int(h)) for h in rng.integers(0, 120, 12)]
+        rows = [(int(rng.integers(1, 5)), names[rng.integers(0, 5)], t, 1, 0, t, None) for t in times]
+        batch = spark.createDataFrame(rows, RAW_EVENT_SCHEMA)
+        for _ in range(2 if k % 3 == 0 else 1):
+            table.add(funnel_steps(batch), k)
+        seen += rows
+        expected = funnel.funnel_user_stages(apply_load_rules(spark.createDataFrame(seen, RAW_EVENT_SCHEMA)))
+        assert sorted(map(str, read_funnel_stages(spark, table.root).collect())) == sorted(map(str, expected.collect()))
+    stored = {(r.user_id, r.event_name, r.event_time) for r in table.steps().collect()}
+    assert len(stored) < len({row[:3] for row in seen if row[1] != "search"})
