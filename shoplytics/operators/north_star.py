@@ -28,7 +28,7 @@ def report_dates(events: DataFrame) -> DataFrame:
     return events.select(event_date().alias("report_date")).distinct()
 
 
-def _buyer_changes(purchases: DataFrame, days: int) -> DataFrame:
+def buyer_changes(purchases: DataFrame, days: int) -> DataFrame:
     """How the number of distinct buyers in the trailing ``days`` dates changes at each ``report_date``.
 
     ``purchases`` has ``user_id`` and the purchase date ``d``; a user has at most one row per date in the window.
@@ -42,7 +42,7 @@ def _buyer_changes(purchases: DataFrame, days: int) -> DataFrame:
     return stays.select(F.explode(changes).alias("c")).select("c.*")
 
 
-def _running_sums(events: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def running_sums(events: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``report_date`` and the sum of all changes up to it, for every date with activity."""
     dates = report_dates(events).withColumn("_reported", F.lit(True))
     per_date = changes.unionByName(dates, allowMissingColumns=True).groupBy("report_date").agg(
@@ -64,14 +64,14 @@ def wpau_revenue_weighted_daily(events: DataFrame, days: int = 7) -> DataFrame:
     revenue = cents.select(F.col("d").alias("report_date"), F.col("cents").alias("weekly_revenue_cents")).union(
         cents.select(F.date_add("d", days), -F.col("cents"))
     )
-    changes = _buyer_changes(purchases, days).unionByName(revenue, allowMissingColumns=True)
-    return _running_sums(events, changes, ["wpau", "weekly_revenue_cents"])
+    changes = buyer_changes(purchases, days).unionByName(revenue, allowMissingColumns=True)
+    return running_sums(events, changes, ["wpau", "weekly_revenue_cents"])
 
 
 def wpau_daily(events: DataFrame, days: int = 7) -> DataFrame:
     """Distinct buyers in the trailing ``days`` dates, for every date with activity."""
     purchases = events.filter(F.col("event_name") == PURCHASE).select("user_id", event_date().alias("d"))
-    return _running_sums(events, _buyer_changes(purchases, days), ["wpau"])
+    return running_sums(events, buyer_changes(purchases, days), ["wpau"])
 
 
 def latest_rows(series: DataFrame, n: int = 14, order_col: str = "report_date") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.workspace import checkpoint_root, run_folder
-from shoplytics.operators import activity, approx, churn, clustering, clv, engagement, experiment, funnel, north_star, quality, retention, revenue, rfm, visits
+from shoplytics.operators import activity, approx, churn, clustering, clv, engagement, experiment, funnel, guardrails, north_star, quality, retention, revenue, rfm, visits
 from shoplytics.operators import anchor as anchor_ops
 from shoplytics.plans import incremental, reports
 from shoplytics.sources.events import (
@@ -219,6 +219,20 @@ def wpau_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return north_star.wpau_revenue_correlation(north_star.wpau_revenue_weighted_daily(events_of(spark, data_dir)))
 
 
+def north_star_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guardrails.north_star_review(events_of(spark, data_dir))
+
+
+def north_star_gaming_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guardrails.gaming_alerts(events_of(spark, data_dir))
+
+
+def refund_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the tables ``orders`` and ``lineitem`` of the folder."""
+    tables = [spark.read.parquet(table_path(data_dir, name)) for name in ("orders", "lineitem")]
+    return guardrails.refund_guardrail(*tables)
+
+
 # --- RFM and revenue --------------------------------------------------------
 
 
