@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.columns import PURCHASE, VIEW, date_literal, event_date
+from shoplytics.functions.columns import PURCHASE, STEP_NAMES, VIEW, date_literal, event_date
 from shoplytics.operators.anchor import anchor_date
 
 SESSION_GAP = "90 minutes"
@@ -49,6 +49,48 @@ def user_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     )
 
 
+def visit_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """How often each action follows another within a visit, its share of all that follows, and the mean seconds between them.
+
+    A null ``from_event`` is the start of a visit, a null ``to_event`` its end. Repeated rows of ``events`` count
+    once. At the same instant the funnel steps come first, in funnel order, then other actions by name.
+
+    Events are put in order within stretches of ``gap`` only; then the last event of each stretch meets the first one of
+    the user's next stretch. So no task sorts all events of a busy account.
+    """
+    steps = F.array(*[F.lit(name) for name in STEP_NAMES])
+    place = F.coalesce(F.nullif(F.array_position(steps, F.col("event_name")), F.lit(0)), F.lit(len(STEP_NAMES) + 1))
+    rows = events.distinct().select(
+        "user_id",
+        F.window("event_time", gap)["start"].alias("stretch"),
+        F.struct(F.col("event_time").alias("time"), place.alias("place"), F.col("event_name").alias("name")).alias("event"),
+    )
+    following = F.lead("event").over(Window.partitionBy("user_id", "stretch").orderBy("event"))
+    inside = rows.select(F.col("event").alias("a"), following.alias("b")).filter("b IS NOT NULL")
+
+    stretches = rows.groupBy("user_id", "stretch").agg(F.min("event").alias("first"), F.max("event").alias("last"))
+    in_time = Window.partitionBy("user_id").orderBy("stretch")
+    edges = stretches.select("first", "last", F.lag("last").over(in_time).alias("before"), F.lead("first").over(in_time).alias("after"))
+
+    def pauses(earlier: str, later: str) -> Column:
+        return F.col(earlier).isNull() | F.col(later).isNull() | (F.col(f"{later}.time") > F.col(f"{earlier}.time") + F.expr(f"INTERVAL {gap}"))
+
+    across = edges.select(F.when(~pauses("before", "first"), F.col("before")).alias("a"), F.col("first").alias("b"))
+    ends = edges.filter(pauses("last", "after")).select(F.col("last").alias("a"), F.lit(None).alias("b"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("a.time"), F.col("b.time"))
+    pairs = inside.union(across).union(ends).groupBy(F.col("a.name").alias("from_event"), F.col("b.name").alias("to_event"))
+    counted = pairs.agg(F.count("*").alias("transitions"), F.sum(micros).alias("micros"))
+    # One row per pair of actions, so the totals are over a small table.
+    total = F.sum("transitions").over(Window.partitionBy("from_event"))
+    return counted.select(
+        "from_event",
+        "to_event",
+        "transitions",
+        (100 * F.col("transitions") / total).alias("share_pct"),
+        (F.col("micros") / F.col("transitions") / 1_000_000).alias("mean_seconds"),
+    )
+
+
 def purchase_gap_trend(events: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Per buyer: purchase days, the mean gap between them, and whether gaps grow or shrink.
 

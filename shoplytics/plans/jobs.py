@@ -22,6 +22,7 @@ from shoplytics.sources.events import (
     LATE_EVENTS_TABLE,
     USERS_TABLE,
     apply_load_rules,
+    is_accepted,
     read_events,
     read_raw_events,
     read_users,
@@ -101,6 +102,11 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.user_sessions(events_of(spark, data_dir))
 
 
+def visit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works on the raw log: only rows that are equal in every column are repeated deliveries."""
+    return visits.visit_transitions(raw_events_of(spark, data_dir).filter(is_accepted()))
+
+
 def purchase_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.purchase_gap_trend(events_of(spark, data_dir))
 

@@ -1,7 +1,7 @@
 """Funnels by product, times to purchase, visits and purchase gaps against results worked out in plain Python."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from plain_results import STEPS, Log, monday
@@ -144,3 +144,32 @@ def test_empty_log(spark):
     assert visits.user_sessions(events).count() == visits.purchase_gap_trend(events).count() == 0
     expected = [("mobile", 0, None, 0, None), ("desktop", 0, None, 0, None)]
     assert [tuple(r) for r in funnel.mobile_gap_adjusted(stages, users).collect()] == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_visit_transitions(spark, name):
+    """Against a walk through each user's events in order."""
+    folder = f"{data_root()}/{name}"
+    kept = "SELECT DISTINCT * FROM shop_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL"
+    by_user = defaultdict(list)
+    for user, action, time in duck(folder).sql(f"SELECT user_id, event_name, event_time FROM ({kept})").fetchall():
+        by_user[user].append((time, STEPS.index(action) if action in STEPS else len(STEPS), action))
+    seconds = defaultdict(list)
+    for events in by_user.values():
+        before = None
+        for time, _, action in sorted(events):
+            if before and time - before[0] > dt.timedelta(minutes=90):
+                seconds[before[1], None].append(None)
+                before = None
+            seconds[(before[1] if before else None), action].append((time - before[0]).total_seconds() if before else None)
+            before = time, action
+        seconds[before[1], None].append(None)
+    totals = Counter()
+    for (action, _), times in seconds.items():
+        totals[action] += len(times)
+    got = {(r.from_event, r.to_event): r[2:] for r in jobs.visit_transitions(spark, folder).collect()}
+    assert got.keys() == seconds.keys()
+    for pair, times in seconds.items():
+        count, share, mean = got[pair]
+        assert count == len(times) and share == pytest.approx(100 * count / totals[pair[0]])
+        assert mean is None if None in pair else mean == pytest.approx(sum(times) / count)
