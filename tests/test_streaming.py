@@ -18,7 +18,7 @@ from shop_data import data_root
 from shoplytics.operators import activity, funnel, retention
 from shoplytics.plans import jobs
 from shoplytics.sources.events import apply_load_rules
-from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
+from shoplytics.sources.schemas import RAW_EVENT_SCHEMA, USER_SCHEMA
 from shoplytics.streaming import ingest, maintained
 from shoplytics.streaming.marks import MarkReport, MarkTable, covering, maintain
 from shoplytics.streaming.source import event_stream, run_to_end
@@ -40,6 +40,32 @@ def test_stream_job_matches_batch(spark, job, sql):
     assert_same(job(spark, d), sql, d)
 
 
+@pytest.fixture(scope="module")
+def several_files(spark):
+    """A data folder whose tables are folders of Parquet files, with made-up events: a repeat, a late row and rows without a user or time."""
+    root, day = tempfile.mkdtemp(prefix="several-files-"), dt.datetime(2025, 1, 6, 9)
+    names = ["view_product", "add_to_cart", "checkout", "purchase"]
+    times = [day + dt.timedelta(hours=13 * k) for k in range(40)]
+    rows = [(k % 5 + 1, names[k // 5 % 4], t, 1, 100 * k, t, "app") for k, t in enumerate(times)]
+    rows += [rows[3], (2, "purchase", day, 1, None, times[-1], None), (None, "search", day, 1, 0, day, "app"), (3, "search", None, 1, 0, day, "app")]
+    spark.createDataFrame(rows, RAW_EVENT_SCHEMA).repartition(3).write.parquet(f"{root}/shop_events.parquet")
+    users = [(user, dt.date(2025, 1, 6 + user), "DE", "ios") for user in range(1, 6)]
+    spark.createDataFrame(users, USER_SCHEMA).write.parquet(f"{root}/shop_users.parquet")
+    return root
+
+
+@pytest.mark.parametrize(
+    "job,batch_job",
+    [
+        (jobs.dau_stream, jobs.daily_kpis),
+    ],
+)
+def test_stream_jobs_read_tables_of_several_files(spark, several_files, job, batch_job):
+    result = job(spark, several_files)
+    expected = batch_job(spark, several_files).select(*result.columns)
+    assert sorted(map(str, result.collect())) == sorted(map(str, expected.collect())) != []
+
+
 def _write_chunks(folder, table, chunks, start):
     """Write chunks as files whose modification times follow arrival order."""
     for i in chunks:
