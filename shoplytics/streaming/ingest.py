@@ -79,8 +79,12 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the accepted-rows and quarantine streams."""
-    raw = event_stream(spark, source_folder, file_glob, max_files_per_trigger)
+    """Start the accepted-rows and quarantine streams of the files in a folder."""
+    return ingest(event_stream(spark, source_folder, file_glob, max_files_per_trigger), paths, available_now=available_now)
+
+
+def ingest(raw: DataFrame, paths: IngestPaths, *, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the accepted-rows and quarantine streams of raw events."""
 
     def start(writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", paths.checkpoint(name))

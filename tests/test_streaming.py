@@ -54,10 +54,15 @@ def several_files(spark):
     return root
 
 
+def stored_once(spark, folder):
+    return ingest.accepted_rows(jobs.raw_events_of(spark, folder)).distinct()
+
+
 @pytest.mark.parametrize(
     "job,batch_job",
     [
         (jobs.dau_stream, jobs.daily_kpis),
+        (jobs.events_stream_ingest, stored_once),
     ],
 )
 def test_stream_jobs_read_tables_of_several_files(spark, several_files, job, batch_job):
