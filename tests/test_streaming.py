@@ -66,6 +66,7 @@ def stored_once(spark, folder):
         (jobs.funnel_stages_stream, jobs.funnel_user_stages),
         (jobs.retention_stream, jobs.retention_weekly),
         (jobs.retention_stream_censored, jobs.retention_weekly_censored),
+        (jobs.wpau_stream, jobs.wpau_daily),
     ],
 )
 def test_stream_jobs_read_tables_of_several_files(spark, several_files, job, batch_job):
