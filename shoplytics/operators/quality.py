@@ -1,9 +1,9 @@
 """Health checks of a raw event delivery: quarantine, repeated deliveries,
 misspelt step names, a one-row summary and accounts missing from the user table.
 
-Repeats are found by grouping on all seven raw columns (null equals null,
-strings compare byte for byte); the grouping partial-aggregates inside each map
-task, so a row delivered very many times does not load one task.
+Repeats are rows that are equal in all seven raw columns (null equals null,
+strings compare byte for byte). Only rows that may have copies are grouped, partly
+inside each map task, so a row delivered very many times does not load one task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import PURCHASE, STEP_NAMES, normalized_name
+from shoplytics.functions.repeats import split_repeats
 from shoplytics.sources.events import split_events
 from shoplytics.sources.schemas import RAW_EVENT_COLUMNS
 
@@ -106,30 +107,29 @@ def event_quality_summary(raw: DataFrame) -> DataFrame:
     """One row of counts: nulls, repeats, step and variant names, late arrivals
     and purchases without revenue; all zero for an empty delivery.
 
-    Rows are first collapsed to distinct rows with their copy counts, then to one
-    row per event name, so name checks (white-space trimming) run once per name.
+    Rows are first counted per event name, so name checks (white-space trimming) run
+    once per name. Only rows that may have copies are compared with each other.
     """
-    name, n = F.col("event_name"), F.col("copies")
-
-    def copies_where(cond: F.Column) -> F.Column:
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+    name = F.col("event_name")
 
     late = F.col("event_time").isNotNull() & (
         F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 24 HOURS")
     )
-    per_name = dedupe_events(raw).groupBy("event_name").agg(
-        F.sum(n).alias("total"),
-        copies_where(F.col("user_id").isNull()).alias("null_user"),
-        copies_where(F.col("event_time").isNull()).alias("null_time"),
-        F.sum(n - 1).alias("repeated"),
-        copies_where(late).alias("late"),
-        copies_where(F.col("revenue_cents").isNull()).alias("null_revenue"),
+    per_name = raw.groupBy("event_name").agg(
+        F.count("*").alias("total"),
+        F.count_if(F.col("user_id").isNull()).alias("null_user"),
+        F.count_if(F.col("event_time").isNull()).alias("null_time"),
+        F.count_if(late).alias("late"),
+        F.count_if(F.col("revenue_cents").isNull()).alias("null_revenue"),
     )
+    _, others = split_repeats(raw.select(*RAW_EVENT_COLUMNS))
+    repeated = others.groupBy(*RAW_EVENT_COLUMNS).agg((F.count("*") - 1).alias("repeated"))
+    counts = per_name.unionByName(repeated.agg(F.sum("repeated").alias("repeated")), allowMissingColumns=True)
 
     def total(c) -> F.Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
-    return per_name.agg(
+    return counts.agg(
         total("total").alias("total_rows"),
         total("null_user").alias("null_user_id_rows"),
         total("null_time").alias("null_event_time_rows"),
