@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import PURCHASE, STEP_NAMES, normalized_name
-from shoplytics.functions.repeats import split_repeats
+from shoplytics.functions.repeats import count_copies, split_repeats
 from shoplytics.sources.events import split_events
 from shoplytics.sources.schemas import RAW_EVENT_COLUMNS
 
@@ -81,7 +81,7 @@ def write_validated(raw: DataFrame, folder: str) -> tuple[str, str]:
 
 def dedupe_events(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row with the number of copies received."""
-    return raw.groupBy(*RAW_EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return count_copies(raw.select(*RAW_EVENT_COLUMNS))
 
 
 def _is_step(name: F.Column) -> F.Column:

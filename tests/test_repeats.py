@@ -41,6 +41,7 @@ def deliveries(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "report,distinct_rows",
     [
+        (quality.dedupe_events, lambda found: len(found) if sum(r.copies for r in found) == 659 else None),
         (quality.event_quality_summary, lambda found: found[0].total_rows - found[0].repeated_rows),
     ],
 )
