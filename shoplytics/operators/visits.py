@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import PURCHASE, STEP_NAMES, VIEW, date_literal, event_date
+from shoplytics.functions.repeats import drop_copies
 from shoplytics.operators.anchor import anchor_date
 
 SESSION_GAP = "90 minutes"
@@ -60,11 +61,13 @@ def visit_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """
     steps = F.array(*[F.lit(name) for name in STEP_NAMES])
     place = F.coalesce(F.nullif(F.array_position(steps, F.col("event_name")), F.lit(0)), F.lit(len(STEP_NAMES) + 1))
-    rows = events.distinct().select(
+    rows = drop_copies(events).select(
         "user_id",
         F.window("event_time", gap)["start"].alias("stretch"),
         F.struct(F.col("event_time").alias("time"), place.alias("place"), F.col("event_name").alias("name")).alias("event"),
     )
+    # Both steps below need the rows of a stretch together, so they are moved once.
+    rows = rows.repartition("user_id", "stretch")
     following = F.lead("event").over(Window.partitionBy("user_id", "stretch").orderBy("event"))
     inside = rows.select(F.col("event").alias("a"), following.alias("b")).filter("b IS NOT NULL")
 

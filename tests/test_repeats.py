@@ -7,7 +7,7 @@ import pytest
 
 from shoplytics.functions import repeats
 from shoplytics.functions.repeats import split_repeats
-from shoplytics.operators import quality
+from shoplytics.operators import quality, visits
 from shoplytics.sources.schemas import RAW_EVENT_SCHEMA
 
 
@@ -41,6 +41,7 @@ def deliveries(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "report,distinct_rows",
     [
+        (visits.visit_transitions, lambda found: sum(r.transitions for r in found if r.to_event)),
         (quality.dedupe_events, lambda found: len(found) if sum(r.copies for r in found) == 659 else None),
         (quality.event_quality_summary, lambda found: found[0].total_rows - found[0].repeated_rows),
     ],
