@@ -30,6 +30,8 @@ from shoplytics.llm.shingles import shingle_hashes, words_by_text
 SIMILARITY_PERCENT = 75
 # Shingles that one counting task holds in memory.
 SLICE_SHINGLES = 3_000_000
+# Parts of these that it counts one after the other.
+COUNTED_PARTS = 16
 # Members of a shingle's list that the others are compared with after the first one.
 EXTRA_PIVOTS = 6
 SUFFIX_PARTS = 16
@@ -200,23 +202,39 @@ def _packed(sets: dict[int, np.ndarray], slices: int) -> pd.DataFrame:
 
 
 def _shared_shingles(part: pd.DataFrame) -> pd.DataFrame:
-    """Of one slice, every shingle that several sets hold, as a number that sorts from rare to frequent."""
-    ids, sizes, counts, shingles = (
-        np.frombuffer(b"".join(part[name]), kind)
-        for name, kind in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32), ("shingles", np.uint64))
-    )
+    """Of one slice, every shingle that several sets hold, as a number that sorts from rare to frequent.
+
+    The shingles are counted in ``COUNTED_PARTS`` parts by value, one after the other, so little is held besides the slice.
+    """
+    ids, sizes = (np.frombuffer(b"".join(part[name]), kind) for name, kind in (("ids", np.int64), ("sizes", np.int32)))
     _, firsts = np.unique(ids, return_index=True)
     first = np.zeros(len(ids), bool)
     first[firsts] = True
-    shingles = shingles[np.repeat(first, counts)]
-    ids, sizes, counts = ids[first], sizes[first], counts[first]
+    found = [_shared_of_part(*_part_of_slice(part, first, k)) for k in range(COUNTED_PARTS)]
+    owner, grams = (np.concatenate(arrays) for arrays in zip(*found, strict=True))
+    return pd.DataFrame({"node": ids[owner], "n": sizes[owner], "gram": grams})
+
+
+def _part_of_slice(part: pd.DataFrame, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of part ``k`` of a slice and the places of their sets, of equal sets only those of the ``first``."""
+    owners, chosen, begin = [], [], 0
+    for counts, shingles in zip(part["counts"], part["shingles"], strict=True):
+        counts, shingles = np.frombuffer(counts, np.int32), np.frombuffer(shingles, np.uint64)
+        owner = np.repeat(np.arange(begin, begin + len(counts), dtype=np.int32), counts)
+        here = first[owner] & (shingles % np.uint64(COUNTED_PARTS) == k)
+        owners.append(owner[here])
+        chosen.append(shingles[here])
+        begin += len(counts)
+    return np.concatenate(owners), np.concatenate(chosen)
+
+
+def _shared_of_part(owner: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     _, place, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     holders = holders[place]
     several = holders > 1
     rarity = np.minimum(8 * np.log2(holders[several]), 255).astype(np.uint64)
     ordered = (rarity << np.uint64(_HASH_BITS)) | (shingles[several] & np.uint64((1 << _HASH_BITS) - 1))
-    owner = np.repeat(np.arange(len(ids)), counts)[several]
-    return pd.DataFrame({"node": ids[owner], "n": sizes[owner], "gram": ordered.astype(np.int64)})
+    return owner[several], ordered.astype(np.int64)
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
